@@ -155,10 +155,11 @@ def prepare_links(
     source holds more than about a quarter of a task's fair share."""
     spark = edges.sparkSession
     parts = partitions or _default_partitions(spark)
-    e = distinct_edges(edges)
+    # the distinct edges feed the degree total and the links; keep them once
+    e = distinct_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     if edges_per_task is None:
-        total = deg.agg(F.sum("deg")).first()[0] or 0
+        total = e.count()
         edges_per_task = max(1000, math.ceil(total / (4 * parts)))
     salts = deg.select(
         "src", "deg", F.greatest(F.lit(1), F.ceil(F.col("deg") / F.lit(edges_per_task))).cast("int").alias("salts")
@@ -177,6 +178,8 @@ def prepare_links(
         .repartition(parts, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    links.count()
+    e.unpersist()
     return LinkTable(links, parts, salts.select(F.col("src").alias("id"), "salts"))
 
 
@@ -192,7 +195,9 @@ def salted_step(lt: LinkTable, ranks: DataFrame, damping: float = 0.85) -> DataF
     contribution is replicated to every salt of its target before the partial
     aggregation, so the aggregation already yields the next round's ranks in
     the links' partitioning, one copy per salt of each vertex."""
-    r = ranks.select(F.col("id").alias("src"), "salt", "rank")
+    # the rank side is the per-partition hash table; the links stream past it
+    # without sorting, in the partitioning they were persisted with
+    r = ranks.select(F.col("id").alias("src"), "salt", "rank").hint("shuffle_hash")
     contrib = lt.links.join(r, ["src", "salt"]).select(
         "dst",
         F.explode(F.sequence(F.lit(0), F.col("dst_salts") - 1)).alias("salt"),

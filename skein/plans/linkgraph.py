@@ -30,7 +30,7 @@ SWEEP_PARTITIONS = (1, 3, 6, 9, 12, 24, 36, 72)
 
 def link_lines(spark: SparkSession, root: str) -> DataFrame:
     lines = load_table(spark, root, "link_lines").select("crawl_file", "line_no", "line")
-    return spread_small_scan(lines)
+    return spread_small_scan(lines, ["crawl_file", "line_no"])
 
 
 def classified_lines(spark: SparkSession, root: str) -> DataFrame:
