@@ -174,3 +174,11 @@ KEYED_SCAN_NUMERIC_SQL = _EDITED_SQL + "\nSELECT * FROM numeric_scan"
 KEYED_SCAN_BINARY_SQL = _EDITED_SQL + "\nSELECT * FROM binary_scan"
 KEYED_DELETE_ROWS_SQL = _EDITED_SQL + "\nSELECT * FROM edited WHERE row_key NOT IN (SELECT row_key FROM binary_scan)"
 KEYED_TABLE_SESSION_SQL = _EDITED_SQL + "\nSELECT * FROM edited WHERE row_key NOT IN (SELECT row_key FROM numeric_scan)"
+
+NGRAM_QUARANTINE_SQL = """
+SELECT source_file, line_no, bgram, year, match_count, volume_count FROM ngram_rows
+WHERE bgram IS NULL OR year IS NULL OR match_count IS NULL OR volume_count IS NULL"""
+
+PUT_QUARANTINE_SQL = """
+SELECT seq, row_key, column_name, value FROM cell_puts
+WHERE column_name NOT IN ('bgram', 'year', 'match_count', 'volume_count') OR value IS NULL"""

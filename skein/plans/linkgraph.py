@@ -47,6 +47,11 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     return G.rejected_lines(classified_lines(spark, root)).select("crawl_file", "line_no", "line", "reason")
 
 
+def edge_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed (non-comment) lines with file, line number, text and reason."""
+    return quarantined_lines(spark, root)
+
+
 def edge_list_parse(spark: SparkSession, root: str) -> DataFrame:
     return parsed_edges(spark, root)
 
@@ -246,3 +251,17 @@ SELECT
   (SELECT count(*) FROM v WHERE has_in = 0)::BIGINT AS no_in_link,
   (SELECT count(*) FROM v WHERE has_out = 0)::BIGINT AS no_out_link
 """
+
+EDGE_QUARANTINE_SQL = r"""
+WITH parsed AS (
+  SELECT crawl_file, line_no, line, string_split(line, chr(9)) AS parts FROM link_lines
+  WHERE NOT starts_with(line, '#')
+), fields AS (
+  SELECT crawl_file, line_no, line, len(parts) AS nf,
+         regexp_replace(parts[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS src,
+         regexp_replace(coalesce(parts[2], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS dst
+  FROM parsed
+)
+SELECT crawl_file, line_no, line,
+       CASE WHEN nf < 2 THEN 'no separator' WHEN src = '' THEN 'empty source' ELSE 'empty target' END AS reason
+FROM fields WHERE nf < 2 OR src = '' OR dst = ''"""

@@ -146,3 +146,10 @@ FROM clean JOIN (SELECT movie_id, avg(rating) AS m FROM clean GROUP BY movie_id)
 
 ALS_CANDIDATE_PAIRS_SQL = "WITH clean AS (" + RATINGS_PARSE_SQL + """)
 SELECT CAST(u AS BIGINT) AS user_id, movie_id FROM (SELECT DISTINCT movie_id FROM clean), (VALUES (1), (1001), (10001)) t(u)"""
+
+RATING_QUARANTINE_SQL = """
+SELECT movie_id, user_id, rating, rated_at,
+       CASE WHEN movie_id NOT IN (SELECT movie_id FROM movies) THEN 'unknown movie'
+            ELSE 'rating missing or out of range' END AS reason
+FROM ratings
+WHERE movie_id NOT IN (SELECT movie_id FROM movies) OR rating IS NULL OR rating NOT BETWEEN 0.5 AND 5.0"""
