@@ -55,3 +55,9 @@ def space_tokens(col: Column) -> Column:
 def hashtags(col: Column, prefix: str = "#") -> Column:
     """The tokens that start with ``prefix``, in order, repeats kept."""
     return F.filter(space_tokens(col), lambda t: t.startswith(prefix))
+
+
+def utc_year(col: Column) -> Column:
+    """Calendar year of a timestamp in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int")
+    return F.year(F.date_from_unix_date(days))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.functions.text import utc_year
 from skein.operators import tabular as T
 from skein.sources.files import write_delimited
 from skein.sources.tables import load_table
@@ -73,7 +74,7 @@ def offense_shift_modes_2013(spark: SparkSession, root: str) -> DataFrame:
 def gun_share_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Each report year's share of all 'GUN' incidents (over all years)."""
     guns = incidents(spark, root).where(F.col("method") == "GUN")
-    counts = T.count_by_keys(guns.select(F.year("report_dat").alias("year")), "year")
+    counts = T.count_by_keys(guns.select(utc_year(F.col("report_dat")).alias("year")), "year")
     return T.share_of_total(counts, "n", "fraction").orderBy("year")
 
 
@@ -93,7 +94,7 @@ def offense_max_shift_count(spark: SparkSession, root: str) -> DataFrame:
 def method_reported_by_year(spark: SparkSession, root: str) -> DataFrame:
     return (
         incidents(spark, root)
-        .groupBy(F.year("report_dat").alias("year"))
+        .groupBy(utc_year(F.col("report_dat")).alias("year"))
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count("method").alias("n_method"))
     )
 

@@ -33,6 +33,15 @@ def link_lines(spark: SparkSession, root: str) -> DataFrame:
     return spread_small_scan(lines, ["crawl_file", "line_no"])
 
 
+def read_edge_files(spark: SparkSession, paths, sep: str = "\t") -> DataFrame:
+    """Raw tab-separated link files (local, HDFS, gzip) classified line by line:
+    file, line number, the line, kind, src, dst and rejection reason."""
+    from skein.sources.files import read_numbered_lines
+
+    lines = read_numbered_lines(spark, paths, file_col="crawl_file")
+    return G.classify_edge_lines(lines, sep=sep)
+
+
 def classified_lines(spark: SparkSession, root: str) -> DataFrame:
     return G.classify_edge_lines(link_lines(spark, root))
 

@@ -61,7 +61,8 @@ def ratings_summary_approx(spark: SparkSession, root: str, rsd: float = 0.005) -
 
 
 def trained_model(spark: SparkSession, root: str):
-    clean = ratings_parse(spark, root).persist()
+    # ALS caches its own rating blocks, so the clean ratings are not cached here
+    clean = ratings_parse(spark, root)
     return R.train_als(clean, RANK, ITERATIONS, REG, SEED), clean
 
 
