@@ -219,6 +219,32 @@ def unsalted(ranks: DataFrame) -> DataFrame:
     return ranks.where(F.col("salt") == 0).select("id", "rank")
 
 
+def encode_vertex_ids(edges: DataFrame, force_dense: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Replace text vertex ids by 64-bit numbers for the iteration.
+
+    The number is a 64-bit hash of the id when no two distinct ids of the
+    graph share a hash (checked on the data, one aggregation over the
+    vertices); otherwise it is the id's dense position, which is always
+    exact.  Returns (edges with numeric src/dst, vertices ``id, vid``)."""
+    e = edges.select("src", "dst")
+    vertices = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct()
+    hashed = vertices.withColumn("vid", F.xxhash64("id"))
+    collision = force_dense or (
+        hashed.groupBy("vid").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1).limit(1).count() > 0
+    )
+    if not collision:
+        return e.select(F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst")), hashed
+    from skein.operators.keyed import dense_positions
+
+    mapping = dense_positions(vertices, ["id"], "vid")
+    enc = (
+        e.join(mapping.select(F.col("id").alias("src"), F.col("vid").alias("_s")), "src")
+        .join(mapping.select(F.col("id").alias("dst"), F.col("vid").alias("_d")), "dst")
+        .select(F.col("_s").alias("src"), F.col("_d").alias("dst"))
+    )
+    return enc, mapping
+
+
 def _round_dir(state_dir: str, i: int) -> str:
     return f"{state_dir.rstrip('/')}/round={i:04d}"
 
@@ -263,6 +289,7 @@ def pagerank_ranks(
     resume: bool = True,
     stop_after: int | None = None,
     edges_per_task: int | None = None,
+    dense_ids: bool = False,
 ) -> DataFrame:
     """Ranks of every vertex that holds one after ``iterations`` rounds.
 
@@ -273,12 +300,19 @@ def pagerank_ranks(
     rounds.  With ``resume`` the run continues from the latest committed round
     of ``state_dir`` instead of round 0.  ``stop_after`` ends the run after
     that round (saving it), as a stop that a later call resumes; the returned
-    frame then holds that round's ranks.
+    frame then holds that round's ranks.  Text ids are numbered for the
+    iteration (``dense_ids`` forces positions instead of hashes) and the
+    result carries the original ids.
     """
     from skein.session import scratch_path
 
+    from pyspark.sql.types import StringType
+
     spark = edges.sparkSession
     state = state_dir or scratch_path(spark, "pagerank")
+    vertices = None
+    if isinstance(edges.schema["src"].dataType, StringType):
+        edges, vertices = encode_vertex_ids(edges, force_dense=dense_ids)
     lt = prepare_links(edges, partitions, edges_per_task)
     start = latest_saved_round(spark, state) if resume else None
     if start is not None and start > iterations:
@@ -302,7 +336,13 @@ def pagerank_ranks(
             unsalted(ranks).write.mode("overwrite").parquet(_round_dir(state, 0))
     finally:
         lt.links.unpersist()
-    return spark.read.parquet(_round_dir(state, done))
+    ranks = spark.read.parquet(_round_dir(state, done))
+    if vertices is None:
+        return ranks
+    out = f"{state.rstrip('/')}/decoded={done:04d}"
+    ranks.join(vertices, ranks["id"] == vertices["vid"]).select(vertices["id"], ranks["rank"]) \
+        .write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:

@@ -89,3 +89,12 @@ def test_malformed_lines(spark):
     assert c[3][0] == c[4][0] == c[5][0] == "rejected"
     assert c[6] == ("edge", "01", "1")
     assert c[7] == ("edge", "# not a comment", "x")
+
+
+def test_dense_id_fallback_equals_hashed_ids(spark):
+    edges = spark.createDataFrame(HAND + [("01", "1"), ("1", "a")], "src string, dst string")
+    hashed = {r["id"]: r["rank"] for r in G.pagerank_ranks(edges, iterations=7).collect()}
+    dense = {r["id"]: r["rank"] for r in G.pagerank_ranks(edges, iterations=7, dense_ids=True).collect()}
+    assert hashed.keys() == dense.keys()
+    for k in hashed:
+        assert dense[k] == pytest.approx(hashed[k], rel=1e-12)
