@@ -139,7 +139,10 @@ class LinkTable:
 
 
 def _default_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """About three link partitions per core (never fewer than the session's
+    shuffle partitions): with skewed degrees, several smaller tasks per core
+    keep every core busy until the end of each round."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
 
 
 def prepare_links(
