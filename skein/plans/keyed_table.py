@@ -48,6 +48,19 @@ def ngram_row_keys(spark: SparkSession, root: str) -> DataFrame:
     return pos.select("source_file", "line_no", F.col("pos").cast("string").alias("row_key"))
 
 
+def row_keys_for_files(spark: SparkSession, paths, start: int = 0) -> DataFrame:
+    """Raw 1-gram TSV files (gzip read directly) as keyed rows: each line's
+    position over all files in name order, plus ``start``, is its row key.
+    Lines missing a field keep their key but have NULL cells."""
+    from skein.sources.files import read_numbered_lines
+
+    lines = read_numbered_lines(spark, paths, file_col="source_file")
+    parts = F.split(F.col("line"), "\t", -1)
+    fields = lines.select("source_file", "line_no", *[F.get(parts, i).alias(c) for i, c in enumerate(CELLS)])
+    keyed = K.dense_positions(fields, ["source_file", "line_no"])
+    return keyed.select((F.col("pos") + F.lit(start)).cast("string").alias("row_key"), "source_file", "line_no", *CELLS)
+
+
 def ngram_bulk_load(spark: SparkSession, root: str) -> DataFrame:
     """Good lines keyed by row_key, in 12 key ranges sorted by key.
 

@@ -84,3 +84,24 @@ def test_positions_do_not_depend_on_split(spark):
     b = {(r["f"], r["n"]): r["pos"] for r in K.dense_positions(df.repartition(11), ["f", "n"], parts=17).collect()}
     assert a == b
     assert sorted(a.values()) == list(range(5000))
+
+
+def test_row_keys_from_raw_files_in_name_order(spark, tmp_path):
+    import gzip
+
+    for name, words in (("b.tsv.gz", ["bee", "bog"]), ("a.tsv.gz", ["ant", "ape", "arc"])):
+        with gzip.open(tmp_path / name, "wt") as f:
+            for w in words:
+                f.write(f"{w}\t1671\t5\t2\n")
+    got = [(r["row_key"], r["bgram"]) for r in KT.row_keys_for_files(spark, str(tmp_path), start=10)
+           .orderBy(F.col("row_key").cast("int")).collect()]
+    assert got == [("10", "ant"), ("11", "ape"), ("12", "arc"), ("13", "bee"), ("14", "bog")]
+
+
+def test_later_load_wins_each_non_null_cell(spark):
+    first = spark.createDataFrame([("1", "ant", "1671", "5", "2"), ("2", "bee", "1672", "6", "3")],
+                                  "row_key string, bgram string, year string, match_count string, volume_count string")
+    second = spark.createDataFrame([("1", None, "1700", None, "9"), ("3", "cat", None, None, None)],
+                                   "row_key string, bgram string, year string, match_count string, volume_count string")
+    got = {r["row_key"]: tuple(r[c] for c in COLS) for r in K.latest_cells([first, second], COLS).collect()}
+    assert got == {"1": ("ant", "1700", "5", "9"), "2": ("bee", "1672", "6", "3"), "3": ("cat", None, None, None)}
