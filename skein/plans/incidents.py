@@ -40,7 +40,7 @@ def check_same_header(df: DataFrame, expected=INCIDENT_COLUMNS, file_col: str =
 
 
 def with_file_year(df: DataFrame, file_col: str = "source_file") -> DataFrame:
-    return df.withColumn("file_year", F.regexp_extract(F.col(file_col), YEARLY_FILE_PATTERN, 1).cast("int"))
+    return df.withColumn("file_year", F.regexp_extract(F.col(file_col), YEARLY_FILE_PATTERN, 1).try_cast("int"))
 
 
 def incidents(spark: SparkSession, root: str) -> DataFrame:
