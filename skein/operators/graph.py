@@ -138,11 +138,14 @@ class LinkTable:
     vertex_salts: DataFrame
 
 
-def _default_partitions(spark: SparkSession) -> int:
-    """About three link partitions per core (never fewer than the session's
-    shuffle partitions): with skewed degrees, several smaller tasks per core
+EDGES_PER_PARTITION = 5_000_000
+
+
+def _default_partitions(spark: SparkSession, edges: int) -> int:
+    """One link partition per ``EDGES_PER_PARTITION`` distinct edges, and at
+    least three per core: with skewed degrees, several smaller tasks per core
     keep every core busy until the end of each round."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
+    return max(3 * spark.sparkContext.defaultParallelism, math.ceil(edges / EDGES_PER_PARTITION))
 
 
 def prepare_links(
@@ -151,18 +154,18 @@ def prepare_links(
     edges_per_task: int | None = None,
 ) -> LinkTable:
     """Distinct edges with degrees and salts, hash-partitioned by (src, salt)
-    into ``partitions`` parts and persisted.
+    into ``partitions`` parts (by default sized from the edge count) and persisted.
 
     ``edges_per_task`` bounds the edges of one source in one salt bucket; by
     default it is a quarter of the average edges per partition, so that no
     source holds more than about a quarter of a task's fair share."""
     spark = edges.sparkSession
-    parts = partitions or _default_partitions(spark)
-    # the distinct edges feed the degree total and the links; keep them once
+    # the distinct edges feed the edge total, the degrees and the links; keep them once
     e = distinct_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    total = e.count()
+    parts = partitions or _default_partitions(spark, total)
     if edges_per_task is None:
-        total = e.count()
         edges_per_task = max(1000, math.ceil(total / (4 * parts)))
     salts = deg.select(
         "src", "deg", F.greatest(F.lit(1), F.ceil(F.col("deg") / F.lit(edges_per_task))).cast("int").alias("salts")
