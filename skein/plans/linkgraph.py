@@ -161,13 +161,13 @@ def link_graph_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("has_in") == 0, 1)).alias("no_in_link"),
         F.count(F.when(F.col("has_out") == 0, 1)).alias("no_out_link"),
     )
+    # each stats frame is one scalar subquery returning a struct of its counts
+    e_row = edge_stats.select(F.struct(*[F.col(c).cast("bigint").alias(c) for c in edge_stats.columns])).scalar()
+    v_row = vertex_stats.select(F.struct(*[F.col(c).cast("bigint").alias(c) for c in vertex_stats.columns])).scalar()
     return line_stats.select(
         *[F.col(c).cast("bigint") for c in line_stats.columns],
-        edge_stats.select(F.col("distinct_edges").cast("bigint")).scalar().alias("distinct_edges"),
-        edge_stats.select(F.col("self_loops").cast("bigint")).scalar().alias("self_loops"),
-        vertex_stats.select(F.col("vertices").cast("bigint")).scalar().alias("vertices"),
-        vertex_stats.select(F.col("no_in_link").cast("bigint")).scalar().alias("no_in_link"),
-        vertex_stats.select(F.col("no_out_link").cast("bigint")).scalar().alias("no_out_link"),
+        *[e_row.getField(c).alias(c) for c in edge_stats.columns],
+        *[v_row.getField(c).alias(c) for c in vertex_stats.columns],
     )
 
 
