@@ -87,9 +87,18 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     n = blocks or spark.sparkContext.defaultParallelism
     us = F.unix_micros(F.col(order_col))
     probs = [i / n for i in range(1, n)]
-    bounds = sorted(set(df.select(us.cast("double").alias("_us")).approxQuantile("_us", probs, 0.001))) if n > 1 else []
-    bounds_arr = F.array(*[F.lit(int(b)) for b in bounds]) if bounds else F.array().cast("array<bigint>")
-    blocked = df.withColumn("_block", F.size(F.filter(bounds_arr, lambda b: b <= us)))
+    keyed = df.withColumn("_us", us.cast("double"))
+    bounds = sorted(set(keyed.approxQuantile("_us", probs, 0.001))) if n > 1 else []
+    # block = number of bounds at or below the row's order value (binary search in the JVM)
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf"), *bounds, float("inf")]
+    blocked = (
+        Bucketizer(splits=splits, inputCol="_us", outputCol="_bucket", handleInvalid="keep")
+        .transform(keyed)
+        .withColumn("_block", F.col("_bucket").cast("int"))
+        .drop("_bucket", "_us")
+    )
     block_max = blocked.groupBy("_block").agg(F.max(value_col).alias("_bmax"))
     before = block_max.select(
         "_block",
