@@ -1,6 +1,6 @@
 """Command line: ``python -m skein JOB --input TABLES_DIR --output OUT_DIR``.
 
-Jobs: pagerank, incidents, keyed, recommend, trending.  The session comes
+Jobs: pagerank, incidents, keyed, recommend, tune, trending.  The session comes
 from ``spark-submit`` (or a local one when run directly); set
 ``spark.checkpoint.dir`` to a shared folder on a cluster.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="skein")
-    ap.add_argument("job", choices=["pagerank", "incidents", "keyed", "recommend", "trending"])
+    ap.add_argument("job", choices=["pagerank", "incidents", "keyed", "recommend", "tune", "trending"])
     ap.add_argument("--input", required=True, help="folder holding the <table>.parquet inputs")
     ap.add_argument("--output", required=True, help="folder for the job's outputs")
     ap.add_argument("--partitions", type=int, default=None, help="PageRank link partitions")
@@ -39,6 +39,10 @@ def main(argv=None) -> None:
         from skein.plans.ratings import run_recommendations
 
         run_recommendations(spark, args.input, args.output)
+    elif args.job == "tune":
+        from skein.plans.ratings import run_tuning
+
+        run_tuning(spark, args.input, args.output)
     else:
         from skein.sources.tables import table_path
         from skein.streaming.posts import start_trending_stream

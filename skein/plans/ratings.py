@@ -128,9 +128,24 @@ def run_recommendations(spark: SparkSession, root: str, out_dir: str) -> DataFra
     ratings_summary(spark, root).write.mode("overwrite").parquet(f"{out_dir}/summary")
     top = movie_recommend_top10(spark, root)
     write_delimited(top, f"{out_dir}/top10")
+    recommend_all_users(spark, root).write.mode("overwrite").parquet(f"{out_dir}/recommendations")
     return top
 
 
+def run_tuning(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """The tuning job: cross-validate the grid, refit the best setting on all
+    clean ratings and write the grid table and the training predictions."""
+    clean = ratings_parse(spark, root)
+    clean.write.mode("overwrite").parquet(f"{out_dir}/clean_ratings")
+    clean = spark.read.parquet(f"{out_dir}/clean_ratings")
+    cv_model, table = R.cross_validate(clean, REG_GRID, folds=2, parallelism=2, seed=SEED)
+    table.write.mode("overwrite").parquet(f"{out_dir}/grid")
+    scored = cv_model.bestModel.transform(R.as_int_ids(clean.select("user_id", "movie_id", "rating")))
+    scored.select(F.col("user_id").cast("bigint").alias("user_id"), F.col("movie_id").cast("bigint").alias("movie_id"),
+                  "rating", "prediction").write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    return spark.read.parquet(f"{out_dir}/predictions")
+
+
 # ---- reference SQL (DuckDB) over the stored tables -------------------------
 
 RATINGS_PARSE_SQL = """

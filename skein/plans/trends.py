@@ -72,7 +72,8 @@ def distinct_tags_per_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trend_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    return P.report_lines(trending_hashtags_stream(spark, root))
+    """The text report lines the stream wrote once per closed window."""
+    return P.read_output(spark, _streamed(spark, root), "report_lines", P.LINES_SCHEMA)
 
 
 def late_posts_dropped(spark: SparkSession, root: str) -> DataFrame:

@@ -261,7 +261,10 @@ def process_batch(
         else:
             done, still_open = counts.limit(0), counts
         done.write.mode("overwrite").parquet(st.part("window_counts", batch_id))
-        trend_report(done, k).write.mode("overwrite").parquet(st.part("report", batch_id))
+        report = trend_report(done, k).persist(StorageLevel.MEMORY_AND_DISK)
+        report.write.mode("overwrite").parquet(st.part("report", batch_id))
+        report_lines(report).write.mode("overwrite").parquet(st.part("report_lines", batch_id))
+        report.unpersist()
         still_open.write.mode("overwrite").parquet(st.part("state_open", batch_id))
         spark.createDataFrame([(max_ts,)], "max_ts TIMESTAMP").write.mode("overwrite").parquet(
             st.part("state_meta", batch_id))
@@ -303,4 +306,5 @@ REPORT_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, rank INT, tag ST
                  "distinct_tags BIGINT")
 COUNTS_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, tag STRING, n BIGINT"
 LATE_SCHEMA = "post_id BIGINT, ts TIMESTAMP, arrived_at TIMESTAMP, watermark_lag_s DOUBLE"
+LINES_SCHEMA = "window_end TIMESTAMP, line_no INT, line STRING"
 INGEST_SCHEMA = "post_id BIGINT, ts TIMESTAMP, arrived_at TIMESTAMP, author STRING, lang STRING, text STRING"
