@@ -157,8 +157,9 @@ def prepare_links(
     into ``partitions`` parts (by default sized from the edge count) and persisted.
 
     ``edges_per_task`` bounds the edges of one source in one salt bucket; by
-    default it is a quarter of the average edges per partition, so that no
-    source holds more than about a quarter of a task's fair share."""
+    default it is the average edges per partition, so that a hub is spread
+    over as many tasks as its share of the edges and no task carries more
+    than about twice its fair share."""
     spark = edges.sparkSession
     # the distinct edges feed the edge total, the degrees and the links; keep them once
     e = distinct_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
@@ -166,7 +167,7 @@ def prepare_links(
     total = e.count()
     parts = partitions or _default_partitions(spark, total)
     if edges_per_task is None:
-        edges_per_task = max(1000, math.ceil(total / (4 * parts)))
+        edges_per_task = max(1000, math.ceil(total / parts))
     salts = deg.select(
         "src", "deg", F.greatest(F.lit(1), F.ceil(F.col("deg") / F.lit(edges_per_task))).cast("int").alias("salts")
     )
