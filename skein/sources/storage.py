@@ -31,13 +31,6 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the same run."""
-    fs, jpath = _fs_and_path(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
