@@ -221,6 +221,14 @@ def _latest_state(spark: SparkSession, st: TrendState, batch_id: int):
     before ``batch_id``; (None, None) before the first batch."""
     from skein.sources.storage import is_committed, list_subdirs
 
+    def load(b):
+        meta = spark.read.parquet(st.part("state_meta", b)).first()
+        return spark.read.parquet(st.part("state_open", b)), meta["max_ts"]
+
+    # batch ids are consecutive, so the previous batch is normally the one to read;
+    # listing the folder is only the fallback
+    if batch_id > 0 and is_committed(spark, st.part("state_meta", batch_id - 1)):
+        return load(batch_id - 1)
     ids = []
     for name in list_subdirs(spark, st.table("state_meta")):
         if name.startswith("batch=") and name[6:].isdigit():
@@ -229,9 +237,7 @@ def _latest_state(spark: SparkSession, st: TrendState, batch_id: int):
                 ids.append(b)
     if not ids:
         return None, None
-    b = max(ids)
-    meta = spark.read.parquet(st.part("state_meta", b)).first()
-    return spark.read.parquet(st.part("state_open", b)), meta["max_ts"]
+    return load(max(ids))
 
 
 def process_batch(
