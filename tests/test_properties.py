@@ -64,3 +64,25 @@ def test_deleted_and_remaining_make_the_table(spark):
     assert left.count() + gone.count() == t.count()
     assert left.join(gone, "row_key").count() == 0
     assert K.delete_rows(left, gone).count() == left.count()
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_upsert_matches_brute_force(spark, seed):
+    rng = random.Random(seed)
+    cols = ("bgram", "year", "match_count", "volume_count")
+    table = {str(k): [f"w{k}", "1671", str(k), "1"] for k in range(30)}
+    puts = []
+    for seq in rng.sample(range(10_000), 300):
+        col = rng.choice(cols + ("Year", "CF:year"))
+        value = rng.choice([None, str(rng.randint(0, 999))]) if rng.random() < 0.1 else str(rng.randint(0, 999))
+        puts.append((seq, str(rng.randint(0, 45)), col, value))
+    puts += puts[:20]  # repeated put rows act once
+    expected = {k: list(v) for k, v in table.items()}
+    for seq, key, col, value in sorted(set(puts)):
+        if col in cols and value is not None:
+            expected.setdefault(key, [None] * 4)[cols.index(col)] = value
+    t = spark.createDataFrame([(k, *v) for k, v in table.items()],
+                              "row_key string, bgram string, year string, match_count string, volume_count string")
+    p = spark.createDataFrame(puts, "seq bigint, row_key string, column_name string, value string")
+    got = {r["row_key"]: [r[c] for c in cols] for r in K.upsert_cells(t, p, cols, parts=4).collect()}
+    assert got == expected

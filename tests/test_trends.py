@@ -110,3 +110,18 @@ def test_batch_boundaries_do_not_matter(spark, tmp_path):
     one = _report(spark, TR.run_stream(spark, src, str(tmp_path / "a")))
     many = _report(spark, TR.run_stream(spark, src, str(tmp_path / "b"), max_files_per_trigger=1))
     assert one == many
+
+
+def test_first_arrival_wins_within_one_batch(spark, tmp_path):
+    # made-up posts: post 7 is stored first with a later arrival, then its earlier first arrival
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    rows = [(7, _t(0, 1), _t(0, 5), "u", "en", "lunar #second"), (7, _t(0, 1), _t(0, 2), "u", "en", "lunar #first"),
+            (8, _t(1, 0), _t(1, 0, 1), "u", "en", "lunar #end")]
+    spark.createDataFrame(rows, P.INGEST_SCHEMA).toPandas().to_parquet(os.path.join(src, "p.parquet"), index=False,
+                                                                        coerce_timestamps="us")
+    out = TR.run_stream(spark, src, str(tmp_path / "out"))
+    ingest = {r["post_id"]: (r["arrived_at"], r["text"]) for r in P.read_output(spark, out, "ingest", P.INGEST_SCHEMA).collect()}
+    assert ingest[7] == (_t(0, 2), "lunar #first")
+    tags = {r["tag"] for r in P.read_output(spark, out, "window_counts", P.COUNTS_SCHEMA).collect()}
+    assert tags == {"#first"}
