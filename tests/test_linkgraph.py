@@ -96,3 +96,12 @@ def test_dense_id_fallback_equals_hashed_ids(spark):
     assert hashed.keys() == dense.keys()
     for k in hashed:
         assert dense[k] == pytest.approx(hashed[k], rel=1e-12)
+
+
+def test_partition_sweep_reports_each_count_with_same_answer(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    rows = L.pagerank_partition_sweep(spark, root, partitions=(1, 4)).collect()
+    assert [r["partitions"] for r in rows] == [1, 4]
+    assert all(r["seconds"] > 0 for r in rows)
+    assert len({r["top_id"] for r in rows}) == 1
+    assert rows[0]["top_rank"] == pytest.approx(rows[1]["top_rank"], rel=1e-9)
