@@ -272,17 +272,26 @@ def latest_saved_round(spark: SparkSession, state_dir: str) -> int | None:
 class _ShufflePartitions:
     """Run a block with ``spark.sql.shuffle.partitions`` equal to the links'
     partition count, so each round's aggregation lands in the links'
-    partitioning and the join needs no second shuffle."""
+    partitioning and the join needs no second shuffle.
 
-    def __init__(self, spark: SparkSession, n: int):
-        self.spark, self.n, self.old = spark, n, None
+    With ``adaptive=False`` adaptive execution is off inside the block: the
+    rounds must keep the links' partition count (no coalescing), skew is
+    handled by the salts and the join strategy is fixed, so re-planning the
+    chained rounds after every stage would only add driver time."""
+
+    def __init__(self, spark: SparkSession, n: int, adaptive: bool = True):
+        self.spark, self.n, self.adaptive, self.old = spark, n, adaptive, None
 
     def __enter__(self):
-        self.old = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.old = (self.spark.conf.get("spark.sql.shuffle.partitions"),
+                    self.spark.conf.get("spark.sql.adaptive.enabled"))
         self.spark.conf.set("spark.sql.shuffle.partitions", str(self.n))
+        if not self.adaptive:
+            self.spark.conf.set("spark.sql.adaptive.enabled", "false")
 
     def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.shuffle.partitions", self.old)
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.old[0])
+        self.spark.conf.set("spark.sql.adaptive.enabled", self.old[1])
         return False
 
 
@@ -297,6 +306,7 @@ def pagerank_ranks(
     stop_after: int | None = None,
     edges_per_task: int | None = None,
     dense_ids: bool = False,
+    adaptive: bool = True,
 ) -> DataFrame:
     """Ranks of every vertex that holds one after ``iterations`` rounds.
 
@@ -328,7 +338,7 @@ def pagerank_ranks(
     done = start or 0
     last = iterations if stop_after is None else min(stop_after, iterations)
     try:
-        with _ShufflePartitions(spark, lt.partitions):
+        with _ShufflePartitions(spark, lt.partitions, adaptive):
             for i in range(done + 1, last + 1):
                 # each round reads the previous ranks once, so rounds between
                 # saves are planned as one job without caching
