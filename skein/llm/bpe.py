@@ -29,7 +29,7 @@ from skein.sources.tables import load_table
 #: How byte-level BPE cuts text into words: English contractions, then runs of
 #: letters, numbers or other signs with at most one space before, then space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 _NEVER = 1 << 32
 
 
@@ -103,7 +103,7 @@ class TrieEncoder:
                 before, left = left, self.halves[left][1]
             else:
                 result = True
-        if len(self.apart) >= 4 * KNOWN_WORDS:
+        if len(self.apart) >= KNOWN_WORDS:
             self.apart.clear()
         self.apart[pair] = result
         return result
@@ -166,7 +166,7 @@ def encode_column(spark: SparkSession, text: Column, tokenizer_path: str) -> Col
         encoder = TrieEncoder(vocabulary.value)
         for column in batches:
             packed = []
-            for _, data, offsets in text_slices(column, 1 << 20):
+            for _, data, offsets in text_slices(column):
                 raw, cuts = data.tobytes(), offsets.tolist()
                 packed += encoder.encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])])
             yield pa.array(packed, pa.binary())

@@ -33,10 +33,10 @@ from skein.sources.tables import load_table
 #: Words whose counts are sent to every task: 16 bytes each.
 FREQUENT_WORDS = 300_000
 #: Distinct words that a task counts before it hands them on.
-COUNTED_WORDS = 1_000_000
+COUNTED_WORDS = 500_000
 #: How many counted pieces the vocabulary's own ranking weighs as much as.
 RANK_WEIGHT = 1_000
-SLICE = 8 << 20
+SLICE = 2 << 20
 
 
 class Pieces(NamedTuple):

@@ -33,7 +33,7 @@ from skein.sources.tables import load_table
 SIMILAR_PERCENT = 85
 COLLECTIONS, MINIMA = 12, 3
 #: Shingles of all documents of a block together.
-BLOCK_SHINGLES = 300_000
+BLOCK_SHINGLES = 200_000
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, COLLECTIONS * MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = "n_shingles long, fingerprint binary, collections array<long>"
