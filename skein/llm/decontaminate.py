@@ -29,14 +29,14 @@ def shingle_hashes(text: Column, size: int = SHINGLE_WORDS) -> Column:
     """Hashes of the lower-cased ``size``-word windows of a text, in order and
     with repeats.  A shorter text has one: its whole word sequence.  A text
     without words, or NULL, has none."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[\t-\r]", " ")), " +")
+    words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\t-\r]", " ")), " +")
 
     def windows(w: Column) -> Column:
         of = lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(size)))
         starts = F.sequence(F.lit(0), F.greatest(F.size(w) - size, F.lit(0)))
         return F.when(F.get(w, F.lit(0)) == "", F.array().cast("array<bigint>")).otherwise(F.transform(starts, of))
 
-    return F.coalesce(F.transform(F.array(words), windows)[0], F.array().cast("array<bigint>"))
+    return F.transform(F.array(words), windows)[0]
 
 
 def _size_class(n: Column) -> Column:

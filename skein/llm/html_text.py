@@ -140,7 +140,8 @@ def subtree_digests(root: _Element) -> dict[int, int]:
 
 def main_text(root: _Element, templates: set[int]) -> str:
     """The text of the article elements, or of the whole page if it has none,
-    without the template subtrees.  Blocks are joined by one space."""
+    without the template subtrees.  Words that are only set apart inside a
+    block, as by <b>, always stay.  Blocks are joined by one space."""
     digests = subtree_digests(root) if templates else {}
     parts: list[str] = []
 
@@ -150,7 +151,7 @@ def main_text(root: _Element, templates: set[int]) -> str:
             e = stack.pop()
             if isinstance(e, str):
                 parts.append(e)
-            elif digests.get(id(e)) not in templates or e.holds_main or e is root:
+            elif e.tag in _INLINE or digests.get(id(e)) not in templates or e.holds_main or e is root:
                 inside = [x for x in e.parts if isinstance(x, _Element) or e.main or not only_main]
                 gap = [] if e.tag in _INLINE or not e.tag else [" "]
                 stack += [*gap, *reversed(inside), *gap]

@@ -67,6 +67,8 @@ def _per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _repeated_lines(data: np.ndarray, offsets: np.ndarray, first_word: np.ndarray) -> np.ndarray:
     """Per row, lines that hold a word and equal an earlier line."""
+    if not len(data):
+        return np.zeros(len(offsets) - 1, np.int64)
     breaks = np.flatnonzero(data == 10)
     starts = np.unique(np.concatenate((offsets[:-1], breaks + 1)))
     starts = starts[starts < len(data)]
