@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.text import numeral_value
@@ -18,6 +18,23 @@ from skein.functions.text import numeral_value
 _IDX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
+def file_positions(lines: DataFrame, file: str, line: str, name: str = "pos") -> DataFrame:
+    """Adds each line's 0-based position over all files in name order: the
+    lines of earlier files plus its own number less one.
+
+    Only one row per file is sorted.  Fails if a file's lines aren't numbered
+    from 1 without gaps or repeats."""
+    files = lines.groupBy(file).agg(
+        F.count(F.lit(1)).alias("_lines"), F.min(line).alias("_first"), F.max(line).alias("_last"),
+        F.sum(F.col(line).cast("decimal(38,0)")).alias("_sum"))
+    n = F.col("_lines")
+    dense = (F.col("_first") == 1) & (F.col("_last") == n) & (2 * F.col("_sum") == n.cast("decimal(19,0)") * (n + 1))
+    failure = F.raise_error(F.concat(F.lit("lines aren't numbered from 1 without gaps: "), F.col(file)))
+    before = F.sum("_lines").over(Window.orderBy(file)) - n
+    offsets = files.select(file, F.when(dense, before).otherwise(failure.cast("bigint")).alias("_before"))
+    return lines.join(offsets, file).withColumn(name, F.col("_before") + F.col(line) - 1).drop("_before")
+
+
 def dense_positions(df: DataFrame, order: Sequence[str], name: str = "pos", parts: int | None = None) -> DataFrame:
     """Adds the 0-based position of each row in ``order`` (a total order).
 
@@ -42,8 +59,6 @@ def dense_positions(df: DataFrame, order: Sequence[str], name: str = "pos", part
     checkpoint_root(spark)
     numbered = numbered.checkpoint(eager=True)
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
     # offsets has one row per range, a bound set by ``n``
     return (

@@ -53,8 +53,7 @@ def file_2013(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_files_merge(spark: SparkSession, root: str) -> DataFrame:
     """Every row of every yearly file, unchanged, with the file's year."""
-    df = incidents(spark, root).select(*INCIDENT_COLUMNS, "source_file")
-    return with_file_year(check_same_header(df))
+    return with_file_year(check_same_header(incidents(spark, root)).select(*INCIDENT_COLUMNS, "source_file"))
 
 
 def offense_counts_2013(spark: SparkSession, root: str) -> DataFrame:

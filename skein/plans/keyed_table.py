@@ -44,7 +44,7 @@ def ngram_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def ngram_row_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every line's 0-based position over all files in name order, as text."""
-    pos = K.dense_positions(ngram_rows(spark, root).select("source_file", "line_no"), ["source_file", "line_no"])
+    pos = K.file_positions(ngram_rows(spark, root).select("source_file", "line_no"), "source_file", "line_no")
     return pos.select("source_file", "line_no", F.col("pos").cast("string").alias("row_key"))
 
 
@@ -67,7 +67,7 @@ def ngram_bulk_load(spark: SparkSession, root: str) -> DataFrame:
     Each source file is one load; a later file (in name order) would win a
     repeated cell.  Keys are unique here, so every good line appears once."""
     rows = ngram_rows(spark, root)
-    keyed = K.dense_positions(rows, ["source_file", "line_no"]).withColumn("row_key", F.col("pos").cast("string"))
+    keyed = K.file_positions(rows, "source_file", "line_no").withColumn("row_key", F.col("pos").cast("string"))
     good = keyed.where(~bad_line(keyed))
     # the load order is the file name order, so the name itself breaks ties
     cells = good.select("row_key", *CELLS, F.col("source_file").alias("_order"))

@@ -97,12 +97,12 @@ def recommend_all_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mean_rating_baseline_mse(spark: SparkSession, root: str) -> DataFrame:
-    return R.mean_squared_error(R.item_mean_predictions(ratings_parse(spark, root)))
+    return R.item_mean_error(ratings_parse(spark, root))
 
 
 def als_training_mse(spark: SparkSession, root: str) -> DataFrame:
     model, clean = trained_model(spark, root)
-    return R.mean_squared_error(R.score_pairs(model, clean).join(clean, ["user_id", "movie_id"]))
+    return R.mean_squared_error(R.score_ratings(model, clean))
 
 
 def als_cross_validate(spark: SparkSession, root: str) -> DataFrame:
@@ -114,9 +114,7 @@ def als_predict_training(spark: SparkSession, root: str) -> DataFrame:
     """Tune, refit the best regularisation on all clean ratings, score every clean rating."""
     clean = ratings_parse(spark, root).persist()
     cv_model, _ = R.cross_validate(clean, REG_GRID, folds=2, parallelism=2, seed=SEED)
-    scored = cv_model.bestModel.transform(R.as_int_ids(clean.select("user_id", "movie_id", "rating")))
-    return scored.select(F.col("user_id").cast("bigint").alias("user_id"),
-                         F.col("movie_id").cast("bigint").alias("movie_id"), "rating", "prediction")
+    return R.score_ratings(cv_model.bestModel, clean.select("user_id", "movie_id", "rating"))
 
 
 def run_recommendations(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -140,9 +138,8 @@ def run_tuning(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     clean = spark.read.parquet(f"{out_dir}/clean_ratings")
     cv_model, table = R.cross_validate(clean, REG_GRID, folds=2, parallelism=2, seed=SEED)
     table.write.mode("overwrite").parquet(f"{out_dir}/grid")
-    scored = cv_model.bestModel.transform(R.as_int_ids(clean.select("user_id", "movie_id", "rating")))
-    scored.select(F.col("user_id").cast("bigint").alias("user_id"), F.col("movie_id").cast("bigint").alias("movie_id"),
-                  "rating", "prediction").write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    scored = R.score_ratings(cv_model.bestModel, clean.select("user_id", "movie_id", "rating"))
+    scored.write.mode("overwrite").parquet(f"{out_dir}/predictions")
     return spark.read.parquet(f"{out_dir}/predictions")
 
 

@@ -84,8 +84,8 @@ def post_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return P.read_output(spark, _streamed(spark, root), "ingest", P.INGEST_SCHEMA)
 
 
-def distinct_tags_per_window_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct tags per closed window (HyperLogLog++), over the
+def distinct_tags_per_window_approx(spark: SparkSession, root: str, bits: int = 14) -> DataFrame:
+    """Estimated distinct tags per closed window (a HyperLogLog sketch of 2**bits registers), over the
     kept posts of the arrival-ordered late rule."""
     marked = P.mark_late(first_keyword_posts(spark, root))
     kept = marked.where(~F.col("late"))
@@ -93,7 +93,7 @@ def distinct_tags_per_window_approx(spark: SparkSession, root: str, rsd: float =
     tags = P.hashtag_occurrences(kept)
     est = (
         tags.groupBy(F.window("ts", P.WINDOW, P.SLIDE).alias("w"))
-        .agg(F.approx_count_distinct("tag", rsd).alias("distinct_tags_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("tag", bits)).alias("distinct_tags_est"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "distinct_tags_est")
     )
     if max_ts is None:

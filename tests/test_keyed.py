@@ -105,3 +105,14 @@ def test_later_load_wins_each_non_null_cell(spark):
                                    "row_key string, bgram string, year string, match_count string, volume_count string")
     got = {r["row_key"]: tuple(r[c] for c in COLS) for r in K.latest_cells([first, second], COLS).collect()}
     assert got == {"1": ("ant", "1700", "5", "9"), "2": ("bee", "1672", "6", "3"), "3": ("cat", None, None, None)}
+
+
+def test_file_positions_fail_on_a_gap(spark):
+    from pyspark.errors import PySparkException
+
+    lines = [("b", 1), ("a", 2), ("a", 1), ("b", 2), ("b", 3)]
+    df = spark.createDataFrame(lines, "f string, n bigint")
+    assert {(r.f, r.n): r.pos for r in K.file_positions(df, "f", "n").collect()} == {
+        ("a", 1): 0, ("a", 2): 1, ("b", 1): 2, ("b", 2): 3, ("b", 3): 4}
+    with pytest.raises(PySparkException, match="without gaps"):
+        K.file_positions(df.where("n <> 2"), "f", "n").collect()

@@ -80,3 +80,15 @@ def test_cross_validation_picks_small_reg_on_planted_data(spark):
     assert all(np.isfinite(m) for m, _ in res.values())
     assert res[0.01][1] and not res[50.0][1] and not res[10.0][1]
     assert res[0.01][0] < res[10.0][0] and res[0.01][0] < res[50.0][0]
+
+
+def test_large_ids_fail_training_and_are_unknown_in_scoring(spark):
+    from pyspark.errors import PySparkException
+
+    rows = [(u, m, float(1 + (u + m) % 5)) for u in range(6) for m in range(6)]
+    schema = "user_id bigint, movie_id bigint, rating double"
+    model = R.train_als(spark.createDataFrame(rows, schema), rank=2, iterations=2)
+    pairs = spark.createDataFrame([(1, 1), (2**40, 1)], "user_id bigint, movie_id bigint")
+    assert [r.user_id for r in R.score_pairs(model, pairs).collect()] == [1]
+    with pytest.raises(PySparkException, match="32 bits"):
+        R.train_als(spark.createDataFrame([*rows, (2**40, 1, 3.0)], schema), rank=2, iterations=2)

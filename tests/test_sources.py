@@ -78,3 +78,14 @@ def test_utc_year_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert df.select(utc_year(F.col("ts"))).first()[0] == 2013
+
+
+def test_text_fields_survive_reading_and_writing(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.tsv").write_text('"w\t1671\t\t3\nshort\t1700\n')
+    rows = [tuple(r) for r in read_keyed_tsv(spark, str(tmp_path / "in"), ["w", "y", "m", "v"]).collect()]
+    assert rows == [('"w', "1671", "", "3"), ("short", "1700", None, None)]
+    write_delimited(spark.createDataFrame([(" GUN ", 1)], "a string, b int"), str(tmp_path / "out"), header=False)
+    assert spark.read.text(str(tmp_path / "out")).first()[0] == " GUN \t1"
+    (tmp_path / "r.csv").write_text("1,2,3.5,9,extra\n")
+    assert tuple(read_ratings_csv(spark, str(tmp_path / "r.csv")).first()) == (1, 2, 3.5, 9)
