@@ -152,10 +152,18 @@ def delete_rows(table: DataFrame, keys: DataFrame, key: str = "row_key") -> Data
     return table.join(keys.select(key).distinct(), key, "left_anti")
 
 
-def key_ranges(table: DataFrame, parts: int = 12, key: str = "row_key") -> DataFrame:
-    """Split into ``parts`` contiguous key ranges, boundaries sampled from the
-    data, and describe each range: part, first_key, last_key, rows."""
-    ranged = table.select(key).repartitionByRange(parts, key).withColumn("part", F.spark_partition_id())
-    return ranged.groupBy("part").agg(
+def store_key_ranges(table: DataFrame, path: str, ranges: int, tasks: int, key: str = "row_key") -> DataFrame:
+    """Write a table that lies in ``tasks`` key ranges, as ``reduce_cells``
+    leaves it, as ``ranges`` wider ones: folders ``part=0`` and up in key
+    order, their files and rows sorted by key.  Returns the stored table."""
+    part = F.floor(F.spark_partition_id() * ranges / tasks).cast("int")
+    ranged = table.withColumn("part", part).sortWithinPartitions("part", key)
+    ranged.write.partitionBy("part").parquet(path)
+    return table.sparkSession.read.schema(ranged.schema).parquet(path)
+
+
+def describe_key_ranges(stored: DataFrame, key: str = "row_key") -> DataFrame:
+    """Smallest key, largest key and rows of every stored range."""
+    return stored.groupBy("part").agg(
         F.min(key).alias("first_key"), F.max(key).alias("last_key"), F.count(F.lit(1)).alias("rows")
     )

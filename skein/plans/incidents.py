@@ -56,6 +56,13 @@ def incident_files_merge(spark: SparkSession, root: str) -> DataFrame:
     return with_file_year(check_same_header(incidents(spark, root)).select(*INCIDENT_COLUMNS, "source_file"))
 
 
+def incident_extract_2013(spark: SparkSession, root: str) -> DataFrame:
+    """The 2013 file cut down to what its reports use; prints the columns' types."""
+    extract = file_2013(spark, root).select("ccn", "report_dat", "offense", "method", "end_date", "district")
+    extract.printSchema()
+    return extract
+
+
 def offense_counts_2013(spark: SparkSession, root: str) -> DataFrame:
     return T.frequency_table(file_2013(spark, root), "offense")
 
@@ -132,6 +139,9 @@ SELECT ccn, report_dat, shift, method, offense, block, ward, district, psa, star
        CAST(regexp_extract(source_file, 'incidents_([0-9]{4})\\.csv', 1) AS INTEGER) AS file_year
 FROM incidents"""
 
+INCIDENT_EXTRACT_2013_SQL = """
+SELECT ccn, report_dat, offense, method, end_date, district FROM incidents WHERE source_file = 'incidents_2013.csv'"""
+
 OFFENSE_COUNTS_2013_SQL = """
 SELECT offense, count(*) AS n FROM incidents WHERE source_file = 'incidents_2013.csv'
 GROUP BY offense ORDER BY n DESC, offense ASC NULLS LAST"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.functions.text import numeral_value
 from skein.operators import keyed as K
 from skein.sources.tables import load_table
 
@@ -20,6 +21,12 @@ SCAN_YEAR = 1671
 SCAN_MIN_MATCHES = 100
 
 
+def load_tasks(spark: SparkSession) -> int:
+    """Tasks that load or edit the table: the session's shuffle partitions,
+    rounded up to the same number for each range."""
+    return RANGES * -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // RANGES)
+
+
 def ngram_rows(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "ngram_rows").select("source_file", "line_no", *CELLS)
 
@@ -48,6 +55,26 @@ def ngram_row_keys(spark: SparkSession, root: str) -> DataFrame:
     return pos.select("source_file", "line_no", F.col("pos").cast("string").alias("row_key"))
 
 
+def word_usage_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per word: first and last year in use, occurrences, and the (earliest)
+    year in which it had its largest share of all words, with that share.
+
+    Lines count if their year is a whole number and their match count a whole
+    number above 0; '120.0' is 120."""
+    whole = lambda c: F.when(F.floor(numeral_value(F.col(c))) == numeral_value(F.col(c)), numeral_value(F.col(c)).cast("bigint"))
+    lines = ngram_tsv_parse(spark, root).select("bgram", whole("year").cast("int").alias("year"), whole("match_count").alias("n"))
+    yearly = lines.where("year is not null and n > 0").groupBy("bgram", "year").agg(F.sum("n").alias("n"))
+    totals = yearly.groupBy("year").agg(F.sum("n").alias("all_words"))
+    share = F.struct((F.col("n") / F.col("all_words")).alias("share"), (-F.col("year")).alias("minus_year"))
+    return (
+        yearly.join(totals, "year").groupBy("bgram")
+        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.sum("n").alias("matches"),
+             F.max(share).alias("peak"))
+        .select("bgram", "first_year", "last_year", "matches", (-F.col("peak.minus_year")).alias("peak_year"),
+                F.col("peak.share").alias("peak_share"))
+    )
+
+
 def row_keys_for_files(spark: SparkSession, paths, start: int = 0) -> DataFrame:
     """Raw 1-gram TSV files (gzip read directly) as keyed rows: each line's
     position over all files in name order, plus ``start``, is its row key.
@@ -62,7 +89,7 @@ def row_keys_for_files(spark: SparkSession, paths, start: int = 0) -> DataFrame:
 
 
 def ngram_bulk_load(spark: SparkSession, root: str) -> DataFrame:
-    """Good lines keyed by row_key, in 12 key ranges sorted by key.
+    """Good lines keyed by row_key, in key ranges sorted by key.
 
     Each source file is one load; a later file (in name order) would win a
     repeated cell.  Keys are unique here, so every good line appears once."""
@@ -71,11 +98,16 @@ def ngram_bulk_load(spark: SparkSession, root: str) -> DataFrame:
     good = keyed.where(~bad_line(keyed))
     # the load order is the file name order, so the name itself breaks ties
     cells = good.select("row_key", *CELLS, F.col("source_file").alias("_order"))
-    return K.reduce_cells(cells, CELLS, "row_key", "_order", RANGES)
+    return K.reduce_cells(cells, CELLS, "row_key", "_order", load_tasks(spark))
 
 
 def keyed_range_partition(spark: SparkSession, root: str) -> DataFrame:
-    return K.key_ranges(ngram_bulk_load(spark, root), RANGES).orderBy("part")
+    """Stores the loaded table in 12 key ranges, each apart, and describes them."""
+    from skein.session import scratch_path
+
+    path = scratch_path(spark, "key-ranges")
+    stored = K.store_key_ranges(ngram_bulk_load(spark, root), path, RANGES, load_tasks(spark))
+    return K.describe_key_ranges(stored).orderBy("part")
 
 
 def cell_puts(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +115,7 @@ def cell_puts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return K.upsert_cells(ngram_bulk_load(spark, root), cell_puts(spark, root), CELLS, parts=RANGES)
+    return K.upsert_cells(ngram_bulk_load(spark, root), cell_puts(spark, root), CELLS, parts=load_tasks(spark))
 
 
 def put_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +154,7 @@ def keyed_table_session(spark: SparkSession, root: str, out_dir: str | None = No
     puts = cell_puts(spark, root)
     K.invalid_puts(puts, CELLS).write.mode("overwrite").parquet(f"{base}/quarantine/puts")
     edited_v = f"{base}/table/v=0002"
-    K.upsert_cells(loaded, puts, CELLS, parts=RANGES).write.mode("overwrite").parquet(edited_v)
+    K.upsert_cells(loaded, puts, CELLS, parts=load_tasks(spark)).write.mode("overwrite").parquet(edited_v)
     edited = spark.read.parquet(edited_v)
 
     K.get_rows(edited, puts).write.mode("overwrite").parquet(f"{base}/reports/get")
@@ -130,7 +162,7 @@ def keyed_table_session(spark: SparkSession, root: str, out_dir: str | None = No
     found.write.mode("overwrite").parquet(f"{base}/reports/scan")
     found = spark.read.parquet(f"{base}/reports/scan")
     final_v = f"{base}/table/v=0003"
-    K.delete_rows(edited, found).repartitionByRange(RANGES, "row_key").sortWithinPartitions("row_key") \
+    K.delete_rows(edited, found).repartitionByRange(load_tasks(spark), "row_key").sortWithinPartitions("row_key") \
         .write.mode("overwrite").parquet(final_v)
     return spark.read.parquet(final_v)
 
@@ -149,6 +181,18 @@ NGRAM_TSV_PARSE_SQL = """
 SELECT source_file, line_no, bgram, year, match_count, volume_count FROM ngram_rows
 WHERE bgram IS NOT NULL AND year IS NOT NULL AND match_count IS NOT NULL AND volume_count IS NOT NULL"""
 
+WORD_USAGE_HISTORY_SQL = """
+WITH numbers AS (
+  SELECT bgram, TRY_CAST(trim(year) AS DOUBLE) AS y, TRY_CAST(trim(match_count) AS DOUBLE) AS m FROM ngram_rows
+  WHERE bgram IS NOT NULL AND volume_count IS NOT NULL
+), yearly AS (
+  SELECT bgram, CAST(y AS INTEGER) AS year, CAST(sum(m) AS BIGINT) AS n FROM numbers
+  WHERE y = floor(y) AND m = floor(m) AND m > 0 GROUP BY 1, 2
+), shares AS (SELECT *, n / sum(n) OVER (PARTITION BY year) AS share FROM yearly)
+SELECT bgram, min(year) AS first_year, max(year) AS last_year, CAST(sum(n) AS BIGINT) AS matches,
+       first(year ORDER BY share DESC, year) AS peak_year, max(share) AS peak_share
+FROM shares GROUP BY bgram"""
+
 NGRAM_ROW_KEYS_SQL = _KEYS_SQL + "\nSELECT source_file, line_no, row_key FROM keyed"
 
 NGRAM_BULK_LOAD_SQL = _KEYS_SQL + "\nSELECT * FROM loaded"

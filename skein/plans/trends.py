@@ -67,6 +67,11 @@ def window_tag_counts(spark: SparkSession, root: str) -> DataFrame:
     return P.read_output(spark, _streamed(spark, root), "window_counts", P.COUNTS_SCHEMA)
 
 
+def trending_hashtags_by_lang(spark: SparkSession, root: str) -> DataFrame:
+    """Top tags per closed window and post language; lateness is judged over all languages."""
+    return P.read_output(spark, _streamed(spark, root), "language_report", P.LANGUAGE_REPORT_SCHEMA)
+
+
 def distinct_tags_per_window(spark: SparkSession, root: str) -> DataFrame:
     return P.distinct_tags(window_tag_counts(spark, root))
 
@@ -89,7 +94,7 @@ def distinct_tags_per_window_approx(spark: SparkSession, root: str, bits: int =
     kept posts of the arrival-ordered late rule."""
     marked = P.mark_late(first_keyword_posts(spark, root))
     kept = marked.where(~F.col("late"))
-    max_ts = kept.agg(F.max("ts")).first()[0]
+    max_ts = kept.agg(F.max(F.unix_micros("ts"))).first()[0]
     tags = P.hashtag_occurrences(kept)
     est = (
         tags.groupBy(F.window("ts", P.WINDOW, P.SLIDE).alias("w"))
@@ -98,7 +103,7 @@ def distinct_tags_per_window_approx(spark: SparkSession, root: str, bits: int =
     )
     if max_ts is None:
         return est.limit(0)
-    return est.where(P.closed(est, max_ts))
+    return est.where(P.closed(max_ts))
 
 
 # ---- reference SQL (DuckDB) over the stored tables -------------------------
@@ -159,6 +164,20 @@ SELECT window_start, window_end, rank, tag, n, distinct_tags FROM ranked WHERE r
 DISTINCT_TAGS_PER_WINDOW_SQL = _KEPT_SQL + _WINDOWED_SQL.format(src="tags", where=_CLOSED) + """
 SELECT DISTINCT window_start, window_end, distinct_tags FROM ranked"""
 
+TRENDING_HASHTAGS_BY_LANG_SQL = _KEPT_SQL + f""",
+spoken AS (
+  SELECT make_timestamp((epoch_us(t.ts) // 120000000 - k) * 120000000) AS window_start, t.tag, f.lang
+  FROM tags t JOIN (SELECT post_id, arg_min(lang, arrived_at) AS lang FROM posts GROUP BY post_id) f
+    ON t.post_id = f.post_id, range(5) AS slides(k)
+), counts AS (
+  SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, lang, tag, count(*) AS n
+  FROM spoken GROUP BY window_start, lang, tag
+)
+SELECT window_start, window_end, lang,
+       CAST(row_number() OVER (PARTITION BY window_start, lang ORDER BY n DESC, tag) AS INTEGER) AS rank, tag, n,
+       count(*) OVER (PARTITION BY window_start, lang) AS distinct_tags
+FROM counts {_CLOSED} QUALIFY rank <= 10"""
+
 LATE_POSTS_DROPPED_SQL = _KEPT_SQL + """
 SELECT post_id, ts, arrived_at, (epoch_us(wm_ts) - epoch_us(ts)) / 1e6 AS watermark_lag_s FROM late"""
 

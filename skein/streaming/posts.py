@@ -26,6 +26,7 @@ a replayed batch overwrites its own output and a restart resumes exactly.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -64,12 +65,13 @@ def keyword_posts(posts: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataF
     return posts.where(contains_any_keyword(F.col("text"), list(keywords)))
 
 
-def hashtag_occurrences(posts: DataFrame) -> DataFrame:
-    """One row per '#' token: post_id, ts, token_index (0-based among all tokens), tag."""
+def hashtag_occurrences(posts: DataFrame, *kept: str) -> DataFrame:
+    """One row per '#' token: post_id, ts, token_index (0-based among all tokens), tag,
+    and the post's columns named in ``kept``."""
     return (
-        posts.select("post_id", "ts", F.posexplode(space_tokens(F.col("text"))).alias("token_index", "tag"))
+        posts.select("post_id", "ts", *kept, F.posexplode(space_tokens(F.col("text"))).alias("token_index", "tag"))
         .where(F.col("tag").startswith("#"))
-        .select("post_id", "ts", F.col("token_index").cast("int").alias("token_index"), "tag")
+        .select("post_id", "ts", F.col("token_index").cast("int").alias("token_index"), "tag", *kept)
     )
 
 
@@ -113,16 +115,48 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     )
 
 
-def mark_late(posts: DataFrame, prior_max=None, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """Adds ``wm_ts`` (largest earlier on-topic ts, including ``prior_max``
-    from earlier batches) and ``late``."""
+class Progress(NamedTuple):
+    """How far the on-topic posts of all earlier batches reach, in microseconds
+    since the epoch (so that no time zone can shift them)."""
+
+    max_ts: int | None = None
+    last_arrival: int | None = None
+    #: Largest ts of the posts that arrived before ``last_arrival``: what a
+    #: post of the next batch with that same arrival time is compared with.
+    max_ts_before: int | None = None
+
+
+PROGRESS_SCHEMA = "max_ts BIGINT, last_arrival BIGINT, max_ts_before BIGINT"
+
+
+def _instant(micros: int | None) -> F.Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def mark_late(posts: DataFrame, prior: Progress = Progress(), lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """Adds ``wm_ts`` (largest ts of the on-topic posts that arrived strictly
+    earlier, those of earlier batches included) and ``late``."""
     df = running_max_before(posts, "arrived_at", "ts", "wm_ts")
-    if prior_max is not None:
-        df = df.withColumn("wm_ts", F.greatest(F.col("wm_ts"), F.lit(prior_max).cast("timestamp")))
+    if prior.last_arrival is not None:
+        later = F.col("arrived_at") > _instant(prior.last_arrival)
+        earlier = F.when(later, _instant(prior.max_ts)).otherwise(_instant(prior.max_ts_before))
+        df = df.withColumn("wm_ts", F.greatest("wm_ts", earlier))
     late = F.coalesce(F.col("ts") < F.col("wm_ts") - F.expr(f"INTERVAL {lateness_seconds} SECONDS"), F.lit(False))
     return df.withColumn("late", late)
 
 
+def progress_after(marked: DataFrame, prior: Progress) -> Progress:
+    """``prior`` moved on by a batch that ``mark_late`` has marked."""
+    arrival = F.unix_micros("arrived_at")
+    batch = Progress(*marked.agg(
+        F.max(F.unix_micros("ts")), F.max(arrival), F.max_by(F.unix_micros("wm_ts"), arrival)
+    ).first())
+    largest = lambda *values: max((v for v in values if v is not None), default=None)
+    last = largest(prior.last_arrival, batch.last_arrival)
+    before = batch.max_ts_before if last == batch.last_arrival else largest(prior.max_ts_before, batch.max_ts)
+    return Progress(largest(prior.max_ts, batch.max_ts), last, before)
+
+
 def late_rows(marked: DataFrame) -> DataFrame:
     return marked.where("late").select(
         "post_id", "ts", "arrived_at",
@@ -130,17 +164,23 @@ def late_rows(marked: DataFrame) -> DataFrame:
     )
 
 
-def window_counts(tags: DataFrame) -> DataFrame:
-    """Occurrences per (sliding window, tag)."""
+def window_counts(tags: DataFrame, *keys: str) -> DataFrame:
+    """Occurrences per (sliding window, further ``keys``, tag)."""
     return (
-        tags.groupBy(F.window("ts", WINDOW, SLIDE).alias("w"), "tag")
+        tags.groupBy(F.window("ts", WINDOW, SLIDE).alias("w"), *keys, "tag")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n")
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "tag", "n")
     )
 
 
-def closed(counts: DataFrame, max_ts, lateness_seconds: int = LATENESS_SECONDS) -> F.Column:
-    return F.col("window_end") <= F.lit(max_ts).cast("timestamp") - F.expr(f"INTERVAL {lateness_seconds} SECONDS")
+def over_languages(counts: DataFrame) -> DataFrame:
+    """Counts per (window, tag) from counts per (window, lang, tag)."""
+    return counts.groupBy("window_start", "window_end", "tag").agg(F.sum("n").alias("n"))
+
+
+def closed(max_ts: int, lateness_seconds: int = LATENESS_SECONDS) -> F.Column:
+    """Whether a window ends early enough before ``max_ts`` (microseconds)."""
+    return F.col("window_end") <= _instant(max_ts - lateness_seconds * 1_000_000)
 
 
 def distinct_tags(counts: DataFrame) -> DataFrame:
@@ -155,6 +195,14 @@ def trend_report(counts: DataFrame, k: int = TOP) -> DataFrame:
     )
 
 
+def language_report(counts: DataFrame, k: int = TOP) -> DataFrame:
+    """Top-k tags per window and language, with the number of different tags there."""
+    group = ["window_start", "window_end", "lang"]
+    distinct = counts.withColumn("distinct_tags", F.count(F.lit(1)).over(Window.partitionBy(*group)))
+    top = top_k_per_group(distinct, group, [F.col("n").desc(), F.col("tag").asc()], k)
+    return top.select(*group, F.col("rank").cast("int").alias("rank"), "tag", "n", "distinct_tags")
+
+
 def report_lines(report: DataFrame) -> DataFrame:
     """Header line 0 and one line per rank, per window."""
     header = report.select("window_end", "distinct_tags").distinct().select(
@@ -217,13 +265,13 @@ class TrendState:
 
 
 def _latest_state(spark: SparkSession, st: TrendState, batch_id: int):
-    """(open window counts, max kept ts) saved by the latest committed batch
-    before ``batch_id``; (None, None) before the first batch."""
+    """(open window counts, progress) saved by the latest committed batch
+    before ``batch_id``; (None, Progress()) before the first batch."""
     from skein.sources.storage import is_committed, list_subdirs
 
     def load(b):
-        meta = spark.read.parquet(st.part("state_meta", b)).first()
-        return spark.read.parquet(st.part("state_open", b)), meta["max_ts"]
+        meta = spark.read.schema(PROGRESS_SCHEMA).parquet(st.part("state_meta", b)).first()
+        return spark.read.parquet(st.part("state_open", b)), Progress(*meta)
 
     # batch ids are consecutive, so the previous batch is normally the one to read;
     # listing the folder is only the fallback
@@ -236,7 +284,7 @@ def _latest_state(spark: SparkSession, st: TrendState, batch_id: int):
             if b < batch_id and is_committed(spark, st.part("state_meta", b)):
                 ids.append(b)
     if not ids:
-        return None, None
+        return None, Progress()
     return load(max(ids))
 
 
@@ -249,30 +297,30 @@ def process_batch(
     new = batch.where("_new").drop("_new").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new.write.mode("overwrite").parquet(st.part("ingest", batch_id))
-        open_counts, prior_max = _latest_state(spark, st, batch_id)
-        marked = mark_late(keyword_posts(new, keywords), prior_max, lateness_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+        open_counts, prior = _latest_state(spark, st, batch_id)
+        marked = mark_late(keyword_posts(new, keywords), prior, lateness_seconds).persist(StorageLevel.MEMORY_AND_DISK)
         late_rows(marked).write.mode("overwrite").parquet(st.part("late", batch_id))
         kept = marked.where(~F.col("late"))
-        batch_max = kept.agg(F.max("ts")).first()[0]
-        maxes = [m for m in (prior_max, batch_max) if m is not None]
-        max_ts = max(maxes) if maxes else None
-        counts = window_counts(hashtag_occurrences(kept))
+        progress = progress_after(marked, prior)
+        counts = window_counts(hashtag_occurrences(kept, "lang"), "lang")
         if open_counts is not None:
-            counts = counts.unionByName(open_counts).groupBy("window_start", "window_end", "tag").agg(
+            counts = counts.unionByName(open_counts).groupBy("window_start", "window_end", "lang", "tag").agg(
                 F.sum("n").alias("n"))
         counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-        if max_ts is not None:
-            is_closed = closed(counts, max_ts, lateness_seconds)
+        if progress.max_ts is not None:
+            is_closed = closed(progress.max_ts, lateness_seconds)
             done, still_open = counts.where(is_closed), counts.where(~is_closed)
         else:
             done, still_open = counts.limit(0), counts
+        language_report(done, k).write.mode("overwrite").parquet(st.part("language_report", batch_id))
+        done = over_languages(done)
         done.write.mode("overwrite").parquet(st.part("window_counts", batch_id))
         report = trend_report(done, k).persist(StorageLevel.MEMORY_AND_DISK)
         report.write.mode("overwrite").parquet(st.part("report", batch_id))
         report_lines(report).write.mode("overwrite").parquet(st.part("report_lines", batch_id))
         report.unpersist()
         still_open.write.mode("overwrite").parquet(st.part("state_open", batch_id))
-        spark.createDataFrame([(max_ts,)], "max_ts TIMESTAMP").write.mode("overwrite").parquet(
+        spark.createDataFrame([progress], PROGRESS_SCHEMA).write.mode("overwrite").parquet(
             st.part("state_meta", batch_id))
         counts.unpersist()
         marked.unpersist()
@@ -310,6 +358,8 @@ def read_output(spark: SparkSession, out_dir: str, table: str, schema: str) -> D
 
 REPORT_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, rank INT, tag STRING, n BIGINT, "
                  "distinct_tags BIGINT")
+LANGUAGE_REPORT_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, lang STRING, rank INT, tag STRING, "
+                          "n BIGINT, distinct_tags BIGINT")
 COUNTS_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, tag STRING, n BIGINT"
 LATE_SCHEMA = "post_id BIGINT, ts TIMESTAMP, arrived_at TIMESTAMP, watermark_lag_s DOUBLE"
 LINES_SCHEMA = "window_end TIMESTAMP, line_no INT, line STRING"

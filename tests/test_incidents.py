@@ -5,6 +5,7 @@ from tests.oracle import assert_same_rows, duck
 
 CASES = [
     (I.incident_files_merge, I.INCIDENT_FILES_MERGE_SQL, False),
+    (I.incident_extract_2013, I.INCIDENT_EXTRACT_2013_SQL, False),
     (I.offense_counts_2013, I.OFFENSE_COUNTS_2013_SQL, True),
     (I.busiest_shift_2013, I.BUSIEST_SHIFT_2013_SQL, True),
     (I.offense_shift_modes_2013, I.OFFENSE_SHIFT_MODES_2013_SQL, True),

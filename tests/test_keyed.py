@@ -15,9 +15,9 @@ CASES = [
     (KT.keyed_scan_binary, KT.KEYED_SCAN_BINARY_SQL),
     (KT.keyed_delete_rows, KT.KEYED_DELETE_ROWS_SQL),
     (KT.keyed_table_session, KT.KEYED_TABLE_SESSION_SQL),
+    (KT.word_usage_history, KT.WORD_USAGE_HISTORY_SQL),
 ]
 
-
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, fn, sql, which):
@@ -35,6 +35,20 @@ def test_range_partition_laws(spark, sf001):
     assert all(0 < r["rows"] <= 2 * total / 12 for r in ranges)
 
 
+@pytest.mark.parametrize("tasks_per_range", [1, 3])
+def test_each_range_is_stored_apart_and_sorted(spark, tmp_path, tasks_per_range):
+    keys = spark.range(3000).select(F.col("id").cast("string").alias("row_key"), F.col("id").alias("v"))
+    table = K.reduce_cells(keys.withColumn("o", F.lit(1)), ["v"], "row_key", "o", 12 * tasks_per_range)
+    stored = K.store_key_ranges(table, str(tmp_path / "t"), 12, 12 * tasks_per_range)
+    ranges = K.describe_key_ranges(stored).orderBy("part").collect()
+    assert [r["part"] for r in ranges] == list(range(12)) and sum(r["rows"] for r in ranges) == 3000
+    assert all(a["last_key"] < b["first_key"] for a, b in zip(ranges, ranges[1:]))
+    for part in range(12):
+        files = sorted((tmp_path / "t" / f"part={part}").glob("*.parquet"))
+        read = [r["row_key"] for f in files for r in spark.read.parquet(str(f)).collect()]
+        assert len(files) == tasks_per_range and read == sorted(read)
+
+
 COLS = ("bgram", "year", "match_count", "volume_count")
 TABLE = [("0", "ant", "1671", "99", "3"), ("1", "ape", "1671", "100", "4"), ("2", "arc", "1671", "101", "5"),
          ("3", "bat", "1671", "10", "1"), ("4", "bee", "1672", "500", "9"), ("10", "bog", "1671", None, "2")]

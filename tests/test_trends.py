@@ -21,6 +21,7 @@ STREAMED = [
     (TR.post_stream_ingest, TR.POST_STREAM_INGEST_SQL),
     (TR.distinct_tags_per_window, TR.DISTINCT_TAGS_PER_WINDOW_SQL),
     (TR.trend_report_lines, TR.TREND_REPORT_LINES_SQL),
+    (TR.trending_hashtags_by_lang, TR.TRENDING_HASHTAGS_BY_LANG_SQL),
 ]
 
 
@@ -112,6 +113,31 @@ def test_batch_boundaries_do_not_matter(spark, tmp_path):
     assert one == many
 
 
+def test_equal_arrivals_in_two_batches_are_no_later_than_in_one(spark, tmp_path):
+    # made-up posts: 1 and 2 arrive at the same moment, so neither can make the other late; 3 comes after them
+    src, arrival = str(tmp_path / "src"), _t(2, 0)
+    os.makedirs(src)
+    posts = [(1, _t(1, 0), arrival), (2, _t(0, 1), arrival), (3, _t(0, 2), arrival + dt.timedelta(seconds=1))]
+    for pid, ts, arrived in posts:
+        path = os.path.join(src, f"part-{pid}.parquet")
+        spark.createDataFrame([(pid, ts, arrived, "u", "en", "lunar #x")], P.INGEST_SCHEMA).toPandas().to_parquet(
+            path, index=False, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + pid * 10, 1_700_000_000 + pid * 10))
+    for name, files in (("one", None), ("many", 1)):
+        out = TR.run_stream(spark, src, str(tmp_path / name), max_files_per_trigger=files)
+        late = P.read_output(spark, out, "late", P.LATE_SCHEMA).collect()
+        assert [(r["post_id"], r["watermark_lag_s"]) for r in late] == [(3, 3480.0)]
+
+
+def test_progress_moves_on_with_equal_and_later_arrivals(spark):
+    rows = [(5, 100, None), (7, 100, None), (6, 101, 7)]
+    marked = spark.createDataFrame(rows, "t long, a long, w long").selectExpr(
+        "timestamp_micros(t) ts", "timestamp_micros(a) arrived_at", "timestamp_micros(w) wm_ts")
+    after = P.progress_after(marked, P.Progress())
+    assert after == P.Progress(7, 101, 7)
+    assert P.progress_after(marked.limit(0), after) == after
+
+
 def test_first_arrival_wins_within_one_batch(spark, tmp_path):
     # made-up posts: post 7 is stored first with a later arrival, then its earlier first arrival
     src = str(tmp_path / "src")
