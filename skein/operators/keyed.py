@@ -152,11 +152,15 @@ def delete_rows(table: DataFrame, keys: DataFrame, key: str = "row_key") -> Data
     return table.join(keys.select(key).distinct(), key, "left_anti")
 
 
-def store_key_ranges(table: DataFrame, path: str, ranges: int, tasks: int, key: str = "row_key") -> DataFrame:
-    """Write a table that lies in ``tasks`` key ranges, as ``reduce_cells``
-    leaves it, as ``ranges`` wider ones: folders ``part=0`` and up in key
-    order, their files and rows sorted by key.  Returns the stored table."""
-    part = F.floor(F.spark_partition_id() * ranges / tasks).cast("int")
+def store_key_ranges(table: DataFrame, path: str, ranges: int, key: str = "row_key") -> DataFrame:
+    """Write a table that lies in many key ranges, as ``reduce_cells`` leaves
+    it, as ``ranges`` wider ones: folders ``part=0`` and up in key order, their
+    files and rows sorted by key.  Returns the stored table.
+
+    A table with fewer keys than tasks fills only the first tasks, so the ones
+    in use are counted first."""
+    used = (table.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()[0] or 0) + 1
+    part = F.least(F.floor(F.spark_partition_id() * ranges / used), F.lit(ranges - 1)).cast("int")
     ranged = table.withColumn("part", part).sortWithinPartitions("part", key)
     ranged.write.partitionBy("part").parquet(path)
     return table.sparkSession.read.schema(ranged.schema).parquet(path)

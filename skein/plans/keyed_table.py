@@ -106,7 +106,7 @@ def keyed_range_partition(spark: SparkSession, root: str) -> DataFrame:
     from skein.session import scratch_path
 
     path = scratch_path(spark, "key-ranges")
-    stored = K.store_key_ranges(ngram_bulk_load(spark, root), path, RANGES, load_tasks(spark))
+    stored = K.store_key_ranges(ngram_bulk_load(spark, root), path, RANGES)
     return K.describe_key_ranges(stored).orderBy("part")
 
 

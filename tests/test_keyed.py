@@ -39,7 +39,7 @@ def test_range_partition_laws(spark, sf001):
 def test_each_range_is_stored_apart_and_sorted(spark, tmp_path, tasks_per_range):
     keys = spark.range(3000).select(F.col("id").cast("string").alias("row_key"), F.col("id").alias("v"))
     table = K.reduce_cells(keys.withColumn("o", F.lit(1)), ["v"], "row_key", "o", 12 * tasks_per_range)
-    stored = K.store_key_ranges(table, str(tmp_path / "t"), 12, 12 * tasks_per_range)
+    stored = K.store_key_ranges(table, str(tmp_path / "t"), 12)
     ranges = K.describe_key_ranges(stored).orderBy("part").collect()
     assert [r["part"] for r in ranges] == list(range(12)) and sum(r["rows"] for r in ranges) == 3000
     assert all(a["last_key"] < b["first_key"] for a, b in zip(ranges, ranges[1:]))
@@ -49,6 +49,15 @@ def test_each_range_is_stored_apart_and_sorted(spark, tmp_path, tasks_per_range)
         assert len(files) == tasks_per_range and read == sorted(read)
 
 
+def test_few_keys_over_many_tasks_still_fill_every_range(spark, tmp_path):
+    keys = spark.range(50).select(F.col("id").cast("string").alias("row_key"), F.col("id").alias("v"), F.lit(1).alias("o"))
+    table = K.reduce_cells(keys, ["v"], "row_key", "o", 204)
+    ranges = K.describe_key_ranges(K.store_key_ranges(table, str(tmp_path / "t"), 12)).collect()
+    assert len(ranges) == 12 and sum(r["rows"] for r in ranges) == 50 and max(r["rows"] for r in ranges) <= 2 * 50 / 12
+    none = K.store_key_ranges(table.limit(0), str(tmp_path / "none"), 12)
+    assert K.describe_key_ranges(none).count() == 0
+
+
 COLS = ("bgram", "year", "match_count", "volume_count")
 TABLE = [("0", "ant", "1671", "99", "3"), ("1", "ape", "1671", "100", "4"), ("2", "arc", "1671", "101", "5"),
          ("3", "bat", "1671", "10", "1"), ("4", "bee", "1672", "500", "9"), ("10", "bog", "1671", None, "2")]
