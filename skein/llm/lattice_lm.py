@@ -7,6 +7,11 @@ sum over all ways to put it together from pieces, worked out by a forward
 recursion in log space.  The vocabulary's own ranking gives every piece a
 first weight, and the pieces counted in the training documents sharpen it.
 
+Words of the training documents are pieces too: the lattice of such a word has
+one more edge that spans all of it, weighted by the word's count.  The share
+of training tokens that occur once estimates how often a text brings a new
+word, and is what the edges of the vocabulary get.
+
 As a yardstick the same pass scores texts with add-one smoothed word counts.
 The counts of the most frequent words travel to the tasks; those of the many
 rare words are joined to the documents by Spark, so neither side is cut.
@@ -157,15 +162,20 @@ def score_documents(documents: DataFrame, training: DataFrame, model: bytes) ->
 
     Words are lower-cased in A-Z; the end counts as one token.  An empty or
     NULL text is its end alone.  Without training texts every count is 0.
-    Rows with the same id and text give one row."""
+    Repeated rows are scored each."""
     spark = documents.sparkSession
     counts = staged(count_training(training, model), "word-counts")
     words = counts.where("kind = 'word'").select("key", "count")
-    totals = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("count").alias("n"), F.count("*").alias("v")).collect()}
+    per_kind = counts.groupBy("kind").agg(
+        F.sum("count").alias("n"), F.count("*").alias("v"), F.count_if(F.col("count") == 1).alias("once")
+    )
+    totals = {r["kind"]: r for r in per_kind.collect()}
     ends = totals["end"]["n"] if "end" in totals else 0
     n = ends + (totals["word"]["n"] if "word" in totals else 0)
     v = (ends > 0) + (totals["word"]["v"] if "word" in totals else 0)
     pieces = weigh_pieces(model, {r["key"]: r["count"] for r in counts.where("kind = 'piece'").collect()}, ends)
+    unseen = ((totals["word"]["once"] if "word" in totals else 0) + 1) / (n + 1)
+    per_count = (1 - unseen) / max(n, 1)
     top = words.orderBy(F.desc("count"), "key").limit(FREQUENT_WORDS).toArrow().sort_by("key")
     shared = spark.sparkContext.broadcast((pieces, top["key"].to_numpy(), top["count"].to_numpy()))
 
@@ -187,39 +197,51 @@ def score_documents(documents: DataFrame, training: DataFrame, model: bytes) ->
                 lattice = np.fromiter(map(known.__getitem__, names), float, len(names))
                 at = np.minimum(np.searchsorted(frequent, keys), max(0, len(frequent) - 1))
                 hit = frequent[at] == keys if len(frequent) else np.zeros(len(keys), bool)
-                smooth = np.log10(np.where(hit, frequent_counts[at] if len(frequent) else 0, 0) + 1)
+                trained = np.where(hit, frequent_counts[at] if len(frequent) else 0, 0)
+                smooth = np.log10(trained + 1)
                 rows = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
                 total = lambda x: np.bincount(rows, x, minlength=len(offsets) - 1)
+                with np.errstate(divide="ignore"):
+                    weight = np.logaddexp(np.log(trained * per_count), lattice + log(unseen))
                 rare = ~hit[place]
                 rare_cuts = np.concatenate(([0], np.cumsum(np.bincount(rows[rare], minlength=len(offsets) - 1))))
                 results.append(pa.StructArray.from_arrays(
                     [pa.array(np.diff(first)), pa.array(total(hit[place]).astype(np.int64)),
-                     pa.array(total(smooth[place])), pa.array(total(lattice[place])),
-                     pa.ListArray.from_arrays(pa.array(rare_cuts, pa.int32()), pa.array(hashes[rare]))],
-                    ["words", "known", "smooth", "lattice", "rare"],
+                     pa.array(total(smooth[place])), pa.array(total(weight[place])),
+                     pa.ListArray.from_arrays(
+                         pa.array(rare_cuts, pa.int32()),
+                         pa.StructArray.from_arrays([pa.array(hashes[rare]), pa.array(weight[place][rare])], ["key", "weight"]),
+                     )],
+                    ["words", "known", "smooth", "weight", "rare"],
                 ))
             yield pa.concat_arrays(results)
 
-    kinds = "words long, known long, smooth double, lattice double, rare array<long>"
+    kinds = "words long, known long, smooth double, weight double, rare array<struct<key: long, weight: double>>"
     measured = staged(
-        documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.arrow_udf(measure, kinds)("text").alias("m"))
+        documents.select("doc_id", F.monotonically_increasing_id().alias("row_key"), F.arrow_udf(measure, kinds)("text").alias("m"))
         .select("doc_id", "row_key", "m.*"),
         "word-scores",
     )
+    # What a counted word adds to a logarithm w: log(exp(w) + exp(c)) - w, without leaving the range of doubles.
+    gap = F.log(F.col("count") * per_count) - F.col("weight")
     rare = (
-        measured.select("row_key", F.explode("rare").alias("key")).join(words, "key")
-        .groupBy("row_key").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_smooth"))
+        measured.select("row_key", F.explode("rare").alias("r")).select("row_key", "r.*").join(words, "key")
+        .groupBy("row_key").agg(
+            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_smooth"),
+            F.sum(F.greatest(gap, F.lit(0.0)) + F.log1p(F.exp(-F.abs(gap)))).alias("rare_weight"),
+        )
     )
+    end = log(per_count * ends + unseen * exp(pieces.end))
     filled = lambda c: F.coalesce(c, F.lit(0))
     tokens = F.col("words") + 1
     smooth = F.col("smooth") + filled("rare_smooth") + F.lit(float(np.log10(ends + 1)))
-    return measured.drop("rare").dropDuplicates(["row_key"]).join(rare, "row_key", "left").select(
+    return measured.drop("rare").join(rare, "row_key", "left").select(
         "doc_id",
         tokens.alias("n_tokens"),
         (F.col("known") + filled("rare_known") + F.lit(int(ends > 0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (smooth - tokens * F.lit(float(np.log10(n + v + 1)))).alias("base_score"),
-        ((F.col("lattice") + F.lit(pieces.end)) / F.lit(log(10))).alias("score"),
+        ((F.col("weight") + filled("rare_weight") + F.lit(end)) / F.lit(log(10))).alias("score"),
     )
 
 

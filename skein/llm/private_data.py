@@ -130,13 +130,13 @@ def _row_key() -> Column:
 
 
 def find_private(documents: DataFrame) -> DataFrame:
-    """One row per distinct (doc_id, text) with its ``row_key`` (a hash of
-    both) and ``spans``: (start, end, kind) in code points, by start, then by
+    """One row per document with its ``row_key`` (a hash of id and text) and
+    ``spans``: (start, end, kind) in code points, by start, then by
     kind as in BASE_KINDS, keys and identifiers last.  Needs doc_id and text;
     a NULL text has no spans."""
     found = staged(
-        documents.select("doc_id", _row_key().alias("row_key"), F.arrow_udf(_find, _FOUND)("text").alias("found"))
-        .dropDuplicates(["row_key"]), "private-found"
+        documents.select("doc_id", _row_key().alias("row_key"), F.arrow_udf(_find, _FOUND)("text").alias("found")),
+        "private-found",
     )
     each = found.select("row_key", F.explode("found").alias("f")).select("row_key", "f.*")
     patterns = trusted_patterns(each)
@@ -174,7 +174,9 @@ def mask_private(documents: DataFrame) -> DataFrame:
     """The documents with every private span replaced by its kind, as in
     ``<email>``; overlapping spans take the name of the first.  All columns
     and rows stay; a NULL text stays NULL."""
-    spans = staged(find_private(documents).where(F.size("spans") > 0).select("row_key", "spans"), "private-spans")
+    spans = staged(
+        find_private(documents).where(F.size("spans") > 0).select("row_key", "spans").dropDuplicates(["row_key"]), "private-spans"
+    )
     joined = documents.withColumn("row_key_", _row_key()).join(
         broadcast_if_small(spans.withColumnsRenamed({"row_key": "row_key_", "spans": "spans_"}), 200_000), "row_key_", "left"
     )

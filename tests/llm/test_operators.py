@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from skein.llm import (
@@ -154,6 +155,8 @@ def test_private_data_by_format_and_context(spark):
     assert found[11] == [("phone", "+49 30 1234567")] and not any(found[i] for i in range(12, len(texts)))
     masked = {r.doc_id: r.text for r in private_data.mask_private(table(spark, texts)).collect()}
     assert masked[11] == "ü <phone>" and masked[12] is None and len(masked) == len(texts)
+    twice = table(spark, texts).union(table(spark, texts))
+    assert private_data.find_private(twice).count() == private_data.mask_private(twice).count() == 2 * len(texts)
 
 
 def test_classifier_learns_and_scores_empty_texts(spark):
@@ -185,10 +188,16 @@ def test_word_counts_join_exactly(spark, monkeypatch):
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for t in texts]
     counts = Counter(w for t in tokens[:8] for w in t)
     n, v = sum(counts.values()), len(counts)
+    pieces = Counter(i for w in counts.elements() if w for i in sentencepiece.SentencePieceProcessor(model_proto=model).encode(w))
+    pieces = lattice_lm.weigh_pieces(model, pieces, 8)
+    new = (sum(c == 1 for c in counts.values()) + 1) / (n + 1)
+    spelled = lambda w: next(lattice_lm.lattice_scores([w.encode()], pieces)) if w else pieces.end
+    log = lambda w: np.logaddexp(np.log((1 - new) * counts[w] / n) if counts[w] else -np.inf, np.log(new) + spelled(w))
     for r in lattice_lm.score_documents(docs, docs.where("doc_id < 8"), model).collect():
         own = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), n)
-        assert np.isclose(r.base_score, sum(np.log10((counts[w] + 1) / (n + v + 1)) for w in own)) and r.score < 0
+        assert np.isclose(r.base_score, sum(np.log10((counts[w] + 1) / (n + v + 1)) for w in own))
+        assert np.isclose(r.score, sum(map(log, own)) / np.log(10))
 
 
 def test_template_goes_and_articles_stay(spark):
