@@ -47,7 +47,8 @@ def _sketch(column: pa.Array) -> pa.Array:
         sizes.append(len(shingles))
         digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
         if len(shingles):
-            minima[row] = (shingles[None, :] * _FACTORS[:, None]).min(axis=1)
+            parts = np.array_split(shingles, len(shingles) // 8192 + 1)
+            minima[row] = np.min([(p[None, :] * _FACTORS[:, None]).min(axis=1) for p in parts], axis=0)
     hashes = np.zeros((len(column), COLLECTIONS), np.uint64)
     for k in range(MINIMA):
         hashes = mix(hashes + minima[:, k::MINIMA])

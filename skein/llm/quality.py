@@ -45,10 +45,7 @@ _CLASS[0xC2:0xCB] = 6
 _CLASS[128:0xC0] = 8  # continuation bytes, not counted
 _SYMBOL = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 
-_FEATURES = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " characters array<int>, common array<int>"
-)
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _word_hash(word: str) -> int:
@@ -121,23 +118,29 @@ def _measure(column: pa.Array, listed: np.ndarray, order: np.ndarray) -> Iterato
         ]
 
 
-def measure(text: Column) -> Column:
+def measure(text: Column, references: dict[str, tuple[np.ndarray, np.ndarray]] | None = None) -> Column:
     """Counts of a text column as one struct: n_words, word_chars (code points
-    in words), n_symbols (of ``#*$%&|<>``), n_dup_lines, n_repeat_words, and
-    the histograms ``characters`` and ``common``.  NULL counts as empty."""
+    in words), n_symbols (of ``#*$%&|<>``), n_dup_lines and n_repeat_words.
+    NULL counts as empty.
+
+    With ``references`` it adds the distances to the closest language,
+    character_distance and word_distance, and without them the histograms
+    ``characters`` and ``common``."""
     hashes = np.array([_word_hash(w) for w in _listed_words()], np.uint64)
     order = np.argsort(hashes)
+    further, kind = (("characters", "common"), "array<int>") if references is None else (("character_distance", "word_distance"), "double")
 
-    @F.arrow_udf(_FEATURES)
+    @F.arrow_udf(", ".join([f"{c} long" for c in _COUNTS] + [f"{c} {kind}" for c in further]))
     def counts(column: pa.Array) -> pa.Array:
         parts = [np.concatenate(p) for p in zip(*_measure(column, hashes[order], order))]
-        flat = [pa.array(p, pa.int64()) for p in parts[:5]]
-        lists = [
-            pa.FixedSizeListArray.from_arrays(pa.array(p.ravel(), pa.int32()), p.shape[1]).cast(pa.list_(pa.int32()))
-            for p in parts[5:]
-        ]
-        names = [f.split()[0] for f in _FEATURES.split(", ")]
-        return pa.StructArray.from_arrays(flat + lists, names)
+        if references is None:
+            last = [
+                pa.FixedSizeListArray.from_arrays(pa.array(p.ravel(), pa.int32()), p.shape[1]).cast(pa.list_(pa.int32()))
+                for p in parts[5:]
+            ]
+        else:
+            last = _divergence(parts[0], *parts[5:], references)
+        return pa.StructArray.from_arrays([pa.array(p, pa.int64()) for p in parts[:5]] + last, [*_COUNTS, *further])
 
     return counts(text)
 
@@ -186,28 +189,21 @@ def _rest(common: np.ndarray, total: np.ndarray) -> np.ndarray:
     return np.column_stack((common, np.maximum(total - common.sum(axis=1), 0)))
 
 
-def divergence(counts: Column, references: dict[str, tuple[np.ndarray, np.ndarray]]) -> Column:
-    """Distances of measured texts to the closest language, as a struct
-    (character_distance, word_distance); NULL where a text is too short to
-    judge or no reference exists."""
-    listed = len(_listed_words())
-
-    @F.arrow_udf("character_distance double, word_distance double")
-    def distances(n_words: pa.Array, characters: pa.Array, common: pa.Array) -> pa.Array:
-        total = np.asarray(n_words, dtype=np.int64)
-        characters = np.asarray(characters.flatten(), dtype=np.int64).reshape(-1, 8)
-        common = _rest(np.asarray(common.flatten(), dtype=np.int64).reshape(-1, listed), total)
-        found = []
-        for shares, k, judged in (
-            (characters, 0, characters.sum(axis=1) >= MIN_CHARACTERS_JUDGED),
-            (common, 1, total >= MIN_WORDS_JUDGED),
-        ):
-            usual = [r[k] if k == 0 else _rest(r[k][None], np.ones(1))[0] for r in references.values()]
-            nearest = np.min([js_distance(shares, u) for u in usual], axis=0) if usual else np.zeros(len(total))
-            found.append(pa.array(nearest, mask=~judged | (not usual)))
-        return pa.StructArray.from_arrays(found, ["character_distance", "word_distance"])
-
-    return distances(counts["n_words"], counts["characters"], counts["common"])
+def _divergence(
+    total: np.ndarray, characters: np.ndarray, common: np.ndarray, references: dict[str, tuple[np.ndarray, np.ndarray]]
+) -> list[pa.Array]:
+    """Distances of measured texts to the closest language, by characters and
+    by common words; NULL where a text is too short to judge or no reference
+    exists."""
+    found = []
+    for shares, k, judged in (
+        (characters, 0, characters.sum(axis=1) >= MIN_CHARACTERS_JUDGED),
+        (_rest(common, total), 1, total >= MIN_WORDS_JUDGED),
+    ):
+        usual = [r[k] if k == 0 else _rest(r[k][None], np.ones(1))[0] for r in references.values()]
+        nearest = np.min([js_distance(shares, u) for u in usual], axis=0) if usual else np.zeros(len(total))
+        found.append(pa.array(nearest, mask=~judged | (not usual)))
+    return found
 
 
 def judge(documents: DataFrame) -> DataFrame:
@@ -219,23 +215,22 @@ def judge(documents: DataFrame) -> DataFrame:
     named ``quality`` is replaced.  Texts of any or no language are compared
     with every reference, and the nearest counts."""
     references = language_references(documents)
-    counts, distance = F.col("_counts"), F.col("_distance")
-    within = lambda name, limit: F.coalesce(distance[name] <= limit, F.lit(True))
+    counts = F.col("_counts")
+    within = lambda name, limit: F.coalesce(counts[name] <= limit, F.lit(True))
     usual = within("character_distance", MAX_CHARACTER_DISTANCE) & within("word_distance", MAX_WORD_DISTANCE)
     return (
-        documents.withColumn("_counts", measure(F.col("text")))
-        .withColumn("_distance", divergence(counts, references))
+        documents.withColumn("_counts", measure(F.col("text"), references))
         .withColumn(
             "quality",
             F.struct(
-                *(counts[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+                *(counts[c].alias(c) for c in _COUNTS),
                 _base_failed(counts).alias("base_failed"),
                 (~_base_failed(counts) & usual).alias("kept"),
-                distance["character_distance"].alias("character_distance"),
-                distance["word_distance"].alias("word_distance"),
+                counts["character_distance"].alias("character_distance"),
+                counts["word_distance"].alias("word_distance"),
             ),
         )
-        .drop("_counts", "_distance")
+        .drop("_counts")
     )
 
 

@@ -2,8 +2,8 @@
 
 A word is a maximal run of bytes other than space, tab, newline, vertical tab,
 form feed and carriage return.  Everything here works on one bounded slice of
-a column at a time with numpy, so a task never holds more than about a million
-bytes of text besides its longest single document.
+a column at a time with numpy, so that the many arrays per byte of text stay
+small, unless a single document is longer than a slice.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
