@@ -117,6 +117,44 @@ def als_predict_training(spark: SparkSession, root: str) -> DataFrame:
     return R.score_ratings(cv_model.bestModel, clean.select("user_id", "movie_id", "rating"))
 
 
+def split_latest(clean: DataFrame) -> DataFrame:
+    """The clean ratings with ``held_out``: true for the latest rating (ties:
+    the larger movie) of every user with two or more."""
+    latest = clean.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("rated_at", "movie_id")).alias("latest"))
+    held_out = (F.col("n") > 1) & (F.col("movie_id") == F.col("latest.movie_id"))
+    return clean.join(latest, "user_id").select(*clean.columns, held_out.alias("held_out"))
+
+
+def recommender_holdout(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Errors of two factor models and of each movie's mean on ratings that
+    none of them has seen.
+
+    Writes the rejected ratings and the split to ``out_dir``, by default a new
+    folder in the checkpoint folder.  A held-out rating is scored if its movie
+    has a training rating; then its user has one too, so every prediction
+    exists."""
+    from skein.session import scratch_path
+
+    base = out_dir or scratch_path(spark, "holdout")
+    rating_quarantine(spark, root).write.parquet(f"{base}/quarantine")
+    split_latest(ratings_parse(spark, root)).write.parquet(f"{base}/split")
+    split = spark.read.parquet(f"{base}/split")
+    training = split.where(~F.col("held_out"))
+
+    means = training.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
+    scored = split.where("held_out").select("user_id", "movie_id", "rating").join(means, "movie_id")
+    for rank in (RANK, 10):
+        model = R.train_als(training, rank, ITERATIONS, REG, SEED)
+        scored = R.score_ratings(model, scored).withColumnRenamed("prediction", f"rank{rank}")
+    error = lambda c: F.avg(F.pow(F.col("rating") - F.col(c), 2)).alias(f"{c}_mse")
+    sizes = split.agg(F.count_if(~F.col("held_out")).alias("training"), F.count_if("held_out").alias("heldout")).first()
+    return scored.agg(
+        F.lit(sizes["training"]).cast("bigint").alias("training_ratings"),
+        F.lit(sizes["heldout"]).cast("bigint").alias("heldout_ratings"),
+        F.count(F.lit(1)).alias("scored_ratings"), error("movie_mean"), error(f"rank{RANK}"), error("rank10"))
+
+
 def run_recommendations(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """The recommendation job: validate, report counts, train, write the top 10s."""
     from skein.sources.files import write_delimited
@@ -166,3 +204,14 @@ SELECT movie_id, user_id, rating, rated_at,
             ELSE 'rating missing or out of range' END AS reason
 FROM ratings
 WHERE movie_id NOT IN (SELECT movie_id FROM movies) OR rating IS NULL OR rating NOT BETWEEN 0.5 AND 5.0"""
+
+HOLDOUT_MEAN_ERROR_SQL = "WITH clean AS (" + RATINGS_PARSE_SQL + """),
+split AS (
+  SELECT *, count(*) OVER (PARTITION BY user_id) > 1
+            AND row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, movie_id DESC) = 1 AS held_out
+  FROM clean
+), means AS (SELECT movie_id, avg(rating) AS m FROM split WHERE NOT held_out GROUP BY movie_id)
+SELECT (SELECT count(*) FROM split WHERE NOT held_out) AS training_ratings,
+       (SELECT count(*) FROM split WHERE held_out) AS heldout_ratings,
+       count(*) AS scored_ratings, avg(power(rating - m, 2)) AS movie_mean_mse
+FROM split JOIN means USING (movie_id) WHERE held_out"""

@@ -82,6 +82,15 @@ def test_cross_validation_picks_small_reg_on_planted_data(spark):
     assert res[0.01][0] < res[10.0][0] and res[0.01][0] < res[50.0][0]
 
 
+def test_holdout_scores_unseen_ratings(spark, sf001, tmp_path):
+    errors = RP.recommender_holdout(spark, sf001, str(tmp_path / "holdout"))
+    assert_same_rows(errors.drop("rank50_mse", "rank10_mse"), duck(sf001, RP.HOLDOUT_MEAN_ERROR_SQL))
+    row = errors.first()
+    for c in ("rank50_mse", "rank10_mse"):
+        assert row["movie_mean_mse"] / 4 <= row[c] <= 3 * row["movie_mean_mse"]
+    assert spark.read.parquet(str(tmp_path / "holdout" / "quarantine")).count() == RP.rating_quarantine(spark, sf001).count()
+
+
 def test_large_ids_fail_training_and_are_unknown_in_scoring(spark):
     from pyspark.errors import PySparkException
 
