@@ -1,16 +1,16 @@
 """Removing long byte strings that occur more than once in a corpus.
 
-Sorting every suffix of every text would move each byte some 200 times.  This
-is a sparse suffix array instead.  Of the 64-byte strings inside any 200 bytes,
-the one with the smallest hash is their anchor, so equal strings have equal
-anchors.  The strings of 200 bytes that share an anchor start next to each
-other and form a stretch, and only one suffix per stretch takes part.
+Counting every 200-byte string of every text would move each byte many times.
+Of the 64-byte strings inside any 200 bytes, the one with the smallest hash is
+their anchor, so equal strings have equal anchors.  The strings of 200 bytes
+that share an anchor start next to each other and form a stretch, and only one
+row per stretch is dealt out.
 
 Stretches whose anchor occurs once can't repeat.  If an anchor always stands
-in the same stretch, all of it repeats.  The others become suffixes that begin
-at their anchor: Spark samples splitters, deals the suffixes to ranges by
-their leading bytes and sorts each range; within a run of equal leading bytes
-the 200-byte strings around the anchor are compared.
+in the same stretch, all of it repeats.  For the others, Spark counts the
+hashes of all their 200-byte strings, and those that occur once are taken out
+again.  Counts are added up before they are dealt, so a passage that stands in
+any number of different surroundings never meets in one task.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,89 +77,51 @@ def _all_stretches(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(find, ", ".join(f"{n} long" for n in names))
 
 
-def _cut(column: pa.Array, wanted: pa.Array, length: int) -> pa.Array:
-    """The bytes of each wanted stretch, before its anchor and from there on."""
-    anchor = min(ANCHOR, length)
-    results = []
-    for text, places in zip(column, wanted.to_pylist()):
-        raw, cut = (text.as_py() or "").encode(), []
-        for p in places:
-            piece = np.frombuffer(raw[p["start"] : p["start"] + p["starts"] - 1 + length], np.uint8)
-            at = np.arange(p["starts"] - 1, len(piece) - anchor + 1)
-            at = int(at[np.argmin(span_hashes(piece, at, at + anchor))])
-            cut.append({"stretch": p["stretch"], "before": piece[:at].tobytes(), "suffix": piece[at:].tobytes()})
-        results.append(cut)
-    return pa.array(results, pa.list_(pa.struct([("stretch", pa.int64()), ("before", pa.binary()), ("suffix", pa.binary())])))
-
-
-def _compare(table: pa.Table, length: int) -> pa.RecordBatch:
-    """Runs of starts, per stretch, whose strings occur in another one."""
-    pieces = [b + s for b, s in zip(table["before"].to_pylist(), table["suffix"].to_pylist())]
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    starts = sizes - length + 1
-    owner = np.repeat(np.arange(len(pieces)), starts)
-    inner = np.arange(len(owner)) - np.repeat(np.cumsum(starts) - starts, starts)
-    at = inner + np.repeat(np.cumsum(sizes) - sizes, starts)
-    hashes = span_hashes(np.frombuffer(b"".join(pieces), np.uint8), at, at + length)
-    _, place, count = np.unique(hashes, return_inverse=True, return_counts=True)
-    repeated = count[place] > 1
-    follows = np.concatenate(([False], repeated[:-1])) & (inner > 0)
-    precedes = np.concatenate((repeated[1:], [False])) & np.concatenate((inner[1:] > 0, [False]))
-    begin, end = np.flatnonzero(repeated & ~follows), np.flatnonzero(repeated & ~precedes)
-    stretch = table["stretch"].to_numpy()[owner[begin]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(stretch), pa.array(inner[begin]), pa.array(inner[end])], ["stretch", "from_start", "to_start"]
-    )
-
-
-def _partly_repeated(texts: DataFrame, mixed: DataFrame, length: int) -> DataFrame:
-    """Rows (stretch, from_start, to_start) for stretches that share an anchor
-    with different ones."""
+def _single_strings(texts: DataFrame, mixed: DataFrame, length: int) -> DataFrame:
+    """Rows (row_key, start) of the strings that occur once, among stretches
+    that share an anchor with different ones."""
     wanted = staged(
-        mixed.groupBy("stretch").agg(F.min(F.struct("row_key", "start", "starts")).alias("p"))
-        .groupBy("p.row_key").agg(F.collect_list(F.struct("p.start", "p.starts", "stretch")).alias("wanted")),
+        mixed.groupBy("stretch").agg(F.count("*").alias("places"), F.min(F.struct("row_key", "start", "starts")).alias("p"))
+        .groupBy("p.row_key").agg(F.collect_list(F.struct("p.start", "p.starts", "places")).alias("wanted")),
         "stretches-wanted",
     )
-    kind = "array<struct<stretch: long, before: binary, suffix: binary>>"
-    cut = F.arrow_udf(lambda text, wanted: _cut(text, wanted, length), kind)
-    suffixes = staged(
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for top, data, offsets in text_slices(batch.column(1)):
+                lists = batch.column(2).slice(top, len(offsets) - 1)
+                row = pc.list_parent_indices(lists).to_numpy()
+                start, starts, places = (pc.struct_field(pc.list_flatten(lists), k).to_numpy() for k in range(3))
+                owner = np.repeat(np.arange(len(row)), starts)
+                at = start[owner] + np.arange(len(owner)) - (np.cumsum(starts) - starts)[owner]
+                begin = at + offsets[row[owner]]
+                columns = [span_hashes(data, begin, begin + length).view(np.int64), places[owner], keys[top + row[owner]], at]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+    names = ["string", "places", "row_key", "start"]
+    strings = (
         texts.dropDuplicates(["row_key"]).join(broadcast_if_small(wanted, 200_000), "row_key")
-        .select(F.explode(cut("text", "wanted")).alias("s")).select("s.*", F.substring("s.suffix", 1, ANCHOR).alias("lead")),
-        "suffixes",
+        .select("row_key", "text", "wanted").mapInArrow(find, ", ".join(f"{n} long" for n in names))
+    )
+    return (
+        strings.groupBy("string").agg(F.sum("places").alias("places"), F.min("row_key").alias("row_key"), F.min("start").alias("start"))
+        .where("places = 1").select("row_key", "start")
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            leads = table["lead"].to_pylist()
-            same = next((k for k in range(len(leads) - 1, -1, -1) if leads[k] != leads[-1]), -1) + 1
-            if held and (same or held[-1]["lead"][-1].as_py() != leads[0]):
-                yield _compare(pa.concat_tables([*held, table[:same]]), length)
-                held = []
-            elif same:
-                yield _compare(table[:same], length)
-            held.append(table[same:])
-        if held:
-            yield _compare(pa.concat_tables(held), length)
-
-    parts = suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = suffixes.repartitionByRange(int(parts), "lead").sortWithinPartitions("lead", "suffix")
-    return ranged.mapInArrow(compare, "stretch long, from_start long, to_start long")
-
-
-def _merge(column: pa.Array) -> pa.Array:
-    """Sorted, disjoint spans with a gap between any two."""
+
+def _merge(runs: pa.Array, single: pa.Array, length: int) -> pa.Array:
+    """Sorted, disjoint spans with a gap between any two, which cover the
+    strings that start in the runs, except the single ones."""
     results = []
-    for spans in column.to_pylist():
-        merged: list[dict] = []
-        for s in sorted(spans, key=lambda s: s["begin"]):
-            if merged and s["begin"] <= merged[-1]["end"]:
-                merged[-1]["end"] = max(merged[-1]["end"], s["end"])
-            else:
-                merged.append(s)
-        results.append(merged)
-    return pa.array(results, column.type)
+    for found, without in zip(runs, single):
+        first, starts = found.values.flatten().to_numpy().reshape(-1, 2).T
+        at = np.repeat(first - np.cumsum(starts) + starts, starts) + np.arange(starts.sum())
+        at = np.setdiff1d(at, without.values.to_numpy())
+        cut = np.flatnonzero(np.diff(at) > length)
+        begin, end = at[np.concatenate(([0], cut + 1))[: len(at)]], at[np.concatenate((cut, [-1]))[: len(at)]] + length
+        results.append([{"begin": b, "end": e} for b, e in zip(begin.tolist(), end.tolist())])
+    return pa.array(results, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -172,16 +135,15 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         "anchors-shared",
     )
     located = staged(found.join(broadcast_if_small(shared, 4_000_000), "anchor").drop("anchor"), "stretches-shared")
-    mixed = located.where("mixed")
-    often = mixed.groupBy("stretch").agg(F.count("*").alias("n")).where("n > 1").select("stretch", F.lit(0).alias("from_start"), F.lit(None).cast("long").alias("to_start"))
-    partly = staged(_partly_repeated(texts, mixed, length).union(often), "stretches-partly")
-    span = lambda a, b: F.struct((F.col("start") + a).alias("begin"), (F.col("start") + b + length).alias("end"))
-    whole = located.where(~F.col("mixed")).select("row_key", span(F.lit(0), F.col("starts") - 1).alias("span"))
-    parts = mixed.join(partly, "stretch").select(
-        "row_key", span(F.col("from_start"), F.coalesce("to_start", F.col("starts") - 1)).alias("span")
+    single = _single_strings(texts, located.where("mixed"), length)
+    no = F.lit(None).cast("long")
+    spans = (
+        located.select("row_key", F.array("start", "starts").alias("run"), no.alias("single"))
+        .union(single.select("row_key", F.lit(None).cast("array<long>"), "start"))
+        .groupBy("row_key").agg(F.collect_list("run").alias("runs"), F.collect_list("single").alias("single"))
     )
-    spans = whole.union(parts).groupBy("row_key").agg(F.collect_list("span").alias("spans"))
-    return spans.select("row_key", F.arrow_udf(_merge, "array<struct<begin: long, end: long>>")("spans").alias("spans"))
+    merge = F.arrow_udf(lambda runs, single: _merge(runs, single, length), "array<struct<begin: long, end: long>>")
+    return staged(spans.select("row_key", merge("runs", "single").alias("spans")), "repeated-spans").where(F.size("spans") > 0)
 
 
 def _remove(column: pa.Array, spans: pa.Array) -> pa.Array:
@@ -202,7 +164,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     character, so the result is binary.  NULL counts as the empty text; equal
     rows count as separate places."""
     keyed = documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    found = staged(repeated_spans(keyed.select("row_key", "text"), length), "repeated-spans")
+    found = repeated_spans(keyed.select("row_key", "text"), length)
     joined = keyed.drop("spans", "kept_bytes").join(broadcast_if_small(found, 400_000), "row_key", "left").drop("row_key")
     return joined.withColumn("kept_bytes", F.arrow_udf(_remove, "binary")("text", "spans"))
 

@@ -106,6 +106,23 @@ def test_repeats_match_a_scan_of_all_strings(spark, length):
     assert {r.doc_id: bytes(r.kept_bytes) for r in rows} == expected
 
 
+def test_a_passage_in_many_surroundings_is_not_gathered(spark, monkeypatch):
+    plans, write = [], repeated_spans.staged
+
+    def staged(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, label)
+
+    monkeypatch.setattr(repeated_spans, "staged", staged)
+    around = [hashlib.sha512(str(k).encode()).hexdigest() for k in range(300)]
+    shared = "one passage that stands in many documents, " * 2
+    texts = [a + shared + a[::-1] for a in around] + [around[0][-60:] + shared + around[0][::-1][:60]]
+    removed = {r.doc_id: len(texts[r.doc_id]) - len(r.kept_bytes) for r in repeated_spans.remove_repeats(table(spark, texts)).collect()}
+    assert removed == {k: 0 for k in range(300)} | {0: 206, 300: 206}
+    assert not any("rangepartitioning" in p for p in plans)
+    assert any("partial_sum(places" in p and "hashpartitioning(string" in p for p in plans)
+
+
 def test_bpe_equals_the_tokenizers_library_and_round_trips(spark):
     from tokenizers import Tokenizer
 
