@@ -4,8 +4,10 @@ A document is compared with what is usual in its language in two histograms:
 its characters by class, and how often it uses the language's most common
 words.  The measure is the Jensen-Shannon distance (base 2, from 0 for equal
 histograms to 1 for disjoint ones).  What is usual is counted over all
-documents that pass the base rules.  Short documents give noisy histograms,
-so each comparison has a minimum length below which it doesn't judge.
+documents that pass the base rules, for every language that occurs; common
+words are only known for some languages, and the others are judged by their
+characters alone.  Short documents give noisy histograms, so each comparison
+has a minimum length below which it doesn't judge.
 """
 
 from __future__ import annotations
@@ -118,12 +120,14 @@ def _measure(column: pa.Array, listed: np.ndarray, order: np.ndarray) -> Iterato
         ]
 
 
-def measure(text: Column, references: dict[str, tuple[np.ndarray, np.ndarray]] | None = None) -> Column:
+def measure(
+    text: Column, lang: Column | None = None, references: dict[str, tuple[np.ndarray, np.ndarray]] | None = None
+) -> Column:
     """Counts of a text column as one struct: n_words, word_chars (code points
     in words), n_symbols (of ``#*$%&|<>``), n_dup_lines and n_repeat_words.
     NULL counts as empty.
 
-    With ``references`` it adds the distances to the closest language,
+    With ``lang`` and ``references`` it adds the distances to what is usual,
     character_distance and word_distance, and without them the histograms
     ``characters`` and ``common``."""
     hashes = np.array([_word_hash(w) for w in _listed_words()], np.uint64)
@@ -131,7 +135,7 @@ def measure(text: Column, references: dict[str, tuple[np.ndarray, np.ndarray]] |
     further, kind = (("characters", "common"), "array<int>") if references is None else (("character_distance", "word_distance"), "double")
 
     @F.arrow_udf(", ".join([f"{c} long" for c in _COUNTS] + [f"{c} {kind}" for c in further]))
-    def counts(column: pa.Array) -> pa.Array:
+    def counts(column: pa.Array, *langs: pa.Array) -> pa.Array:
         parts = [np.concatenate(p) for p in zip(*_measure(column, hashes[order], order))]
         if references is None:
             last = [
@@ -139,10 +143,10 @@ def measure(text: Column, references: dict[str, tuple[np.ndarray, np.ndarray]] |
                 for p in parts[5:]
             ]
         else:
-            last = _divergence(parts[0], *parts[5:], references)
+            last = _divergence(np.array(langs[0].to_pylist(), object), parts[0], *parts[5:], references)
         return pa.StructArray.from_arrays([pa.array(p, pa.int64()) for p in parts[:5]] + last, [*_COUNTS, *further])
 
-    return counts(text)
+    return counts(text) if references is None else counts(text, lang)
 
 
 def _base_failed(counts: Column) -> Column:
@@ -153,13 +157,13 @@ def _base_failed(counts: Column) -> Column:
 
 
 def language_references(documents: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """The usual character and common-word histograms of each listed language:
-    mean shares over its documents that pass the base rules.  One row per
-    language reaches the driver."""
+    """The usual character and common-word histograms of each language: mean
+    shares over its documents that pass the base rules.  One row per language
+    reaches the driver."""
     counts = F.col("counts")
     share = lambda column, k, total: F.avg(counts[column][k] / total)
     rows = (
-        documents.where(F.col("lang").isin(list(COMMON_WORDS)))
+        documents.where(F.col("lang").isNotNull())
         .select("lang", measure(F.col("text")).alias("counts"))
         .where(~_base_failed(counts))
         .withColumn("n_characters", F.aggregate("counts.characters", F.lit(0), lambda a, b: a + b))
@@ -190,20 +194,28 @@ def _rest(common: np.ndarray, total: np.ndarray) -> np.ndarray:
 
 
 def _divergence(
-    total: np.ndarray, characters: np.ndarray, common: np.ndarray, references: dict[str, tuple[np.ndarray, np.ndarray]]
+    langs: np.ndarray, total: np.ndarray, characters: np.ndarray, common: np.ndarray,
+    references: dict[str, tuple[np.ndarray, np.ndarray]],
 ) -> list[pa.Array]:
-    """Distances of measured texts to the closest language, by characters and
-    by common words; NULL where a text is too short to judge or no reference
-    exists."""
-    found = []
-    for shares, k, judged in (
-        (characters, 0, characters.sum(axis=1) >= MIN_CHARACTERS_JUDGED),
-        (_rest(common, total), 1, total >= MIN_WORDS_JUDGED),
-    ):
-        usual = [r[k] if k == 0 else _rest(r[k][None], np.ones(1))[0] for r in references.values()]
-        nearest = np.min([js_distance(shares, u) for u in usual], axis=0) if usual else np.zeros(len(total))
-        found.append(pa.array(nearest, mask=~judged | (not usual)))
-    return found
+    """Distances of measured texts to what is usual, by characters and by
+    common words: to the text's own language or a closer one of those with
+    common words.  NULL where a text is too short to judge or its language has
+    no reference."""
+    listed = [lang for lang in references if lang in COMMON_WORDS]
+    words = _rest(common, total)
+    by_characters, by_words = np.full((2, len(total)), np.inf)
+    for lang in listed:
+        usual, usual_words = references[lang]
+        by_characters = np.minimum(by_characters, js_distance(characters, usual))
+        by_words = np.minimum(by_words, js_distance(words, _rest(usual_words[None], np.ones(1))[0]))
+    for lang in set(langs) & set(references) - set(listed):
+        own = np.flatnonzero(langs == lang)
+        by_characters[own] = np.minimum(by_characters[own], js_distance(characters[own], references[lang][0]))
+    known, spelled = (np.array([lang in r for lang in langs], bool) for r in (references, listed))
+    return [
+        pa.array(by_characters, mask=~known | (characters.sum(axis=1) < MIN_CHARACTERS_JUDGED)),
+        pa.array(by_words, mask=~spelled | (total < MIN_WORDS_JUDGED)),
+    ]
 
 
 def judge(documents: DataFrame) -> DataFrame:
@@ -212,14 +224,14 @@ def judge(documents: DataFrame) -> DataFrame:
     fails or a distance exceeds its limit.
 
     Needs the columns text and lang and passes all others through; a column
-    named ``quality`` is replaced.  Texts of any or no language are compared
-    with every reference, and the nearest counts."""
+    named ``quality`` is replaced.  A distance is NULL, and doesn't count,
+    where the text's language is NULL or has no reference."""
     references = language_references(documents)
     counts = F.col("_counts")
     within = lambda name, limit: F.coalesce(counts[name] <= limit, F.lit(True))
     usual = within("character_distance", MAX_CHARACTER_DISTANCE) & within("word_distance", MAX_WORD_DISTANCE)
     return (
-        documents.withColumn("_counts", measure(F.col("text"), references))
+        documents.withColumn("_counts", measure(F.col("text"), F.col("lang"), references))
         .withColumn(
             "quality",
             F.struct(

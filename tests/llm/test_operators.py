@@ -153,6 +153,18 @@ def test_quality_counts_match_a_plain_count(spark):
         assert q.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
 
 
+def test_clean_texts_of_any_language_are_kept(spark):
+    rng = random.Random(2)
+    write = lambda letters: " ".join("".join(rng.choices(letters, k=rng.randrange(3, 9))) for _ in range(120))
+    latin, cyrillic = "abcdefghilmnoprstu", "абвгдежзиклмнопрст"
+    rows = [(k, write(latin), "en") for k in range(50)] + [(k, write(cyrillic), "ru") for k in range(50, 100)]
+    rows += [(100, write("0123456789#"), "en"), (101, write("0123456789#"), "ru"), (102, write(cyrillic), None)]
+    judged = {r.doc_id: r.quality for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert [k for k, q in judged.items() if not q.kept] == [100, 101]
+    assert all(judged[k].word_distance is None and judged[k].character_distance < 0.2 for k in range(50, 100))
+    assert judged[102].character_distance is None and judged[0].word_distance is not None
+
+
 def test_js_distance_bounds():
     counts = np.array([[5, 5, 0], [0, 0, 7], [1, 1, 0]])
     assert np.allclose(quality.js_distance(counts, np.array([1.0, 1.0, 0.0])), [0, 1, 0])
