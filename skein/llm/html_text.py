@@ -2,10 +2,11 @@
 
 Every element's subtree gets a digest of its tags and text.  Spark counts the
 digests over the pages of each host; subtrees that stand on at least half of a
-host's different pages are template and are deleted.  Elements that never hold
-article text (menus, footers, forms, scripts, adverts, comments and the like)
-are left out by their tags, roles and class names, so that a page of a little
-known host is cleaned as well.
+host's different pages are template and are deleted.  Elements that never hold article text
+(menus, footers, forms, scripts, adverts, comments and the like) are left out
+by their tags, roles and class names, so that a page of a little known host is
+cleaned as well.  Inside an article, where names are often made from headings,
+only names that clearly mark such elements count.
 """
 
 from __future__ import annotations
@@ -31,21 +32,32 @@ _TOKEN = re.compile(
     r"|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-_MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_MARKS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub"
-    " sup time tt u var wbr".split()
+    " sup time tt u var wbr math semantics mrow mi mn mo ms mtext mspace mstyle mpadded msup msub msubsup mfrac msqrt"
+    " mroot mover munder munderover mmultiscripts".split()
 )
-_DROPPED_TAGS = set("head nav footer aside form button select option svg math template object canvas dialog menu".split())
+_DROPPED_TAGS = set("head nav footer aside form button select option svg annotation annotation-xml template object canvas dialog menu".split())
 #: Words in class names, ids and roles that mark what isn't article text.
 _DROPPED_MARKS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent"
     " gdpr notice popup modal newsletter subscribe subscription paywall sidebar menu nav navbar navigation breadcrumb"
     " breadcrumbs footer comment comments disqus share sharing social related recommended widget toolbar search login".split()
 )
+#: Class names, whole or in part, and roles that mark it inside an article too.
+_CLEAR_MARKS = set(
+    "ad ads advert adverts advertisement sponsored promo newsletter paywall sidebar navbar breadcrumb breadcrumbs disqus gdpr".split()
+)
+_CLEAR_CLASSES = set(
+    "comments comment-list comment-form comments-area share-buttons share-bar social-share social-links sharing-buttons"
+    " related-posts related-articles related-stories related-links recommended-articles cookie-notice cookie-banner"
+    " cookie-consent search-form search-box login-form subscribe-form nav-menu".split()
+)
+_CLEAR_ROLES = set("navigation search banner complementary contentinfo dialog alertdialog menu menubar toolbar".split())
 _WHOLE_PAGE = {"html", "body", "article", "main"}
 #: An opening tag ends an open element of these kinds, up to the nearest container.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -66,10 +78,19 @@ def _is_dropped(tag: str, attributes: str, in_main: bool) -> bool:
         return True
     if not attributes or tag in {"html", "body"}:
         return False
-    marks = {w for m in _MARKS.finditer(attributes) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())}
+    named: dict[str, str] = {}
+    for m in _MARKS.finditer(attributes):
+        named.setdefault(m[1].lower(), (m[2] or m[3] or m[4] or "").lower())
+    classes, role = named.get("class", ""), named.get("role", "")
     if tag in _WHOLE_PAGE:
-        return bool(marks & {"comment", "comments", "related", "sponsored"})
-    return not marks.isdisjoint(_DROPPED_MARKS) or ("header" in marks and not in_main)
+        return not {"comment", "comments", "related", "sponsored"}.isdisjoint(_WORD.findall(classes))
+    if in_main:
+        names = set(classes.replace("_", "-").split())
+        return not (
+            _CLEAR_MARKS.isdisjoint(_WORD.findall(classes)) and _CLEAR_CLASSES.isdisjoint(names) and _CLEAR_ROLES.isdisjoint(role.split())
+        )
+    marks = set(_WORD.findall(" ".join(named.values())))
+    return not marks.isdisjoint(_DROPPED_MARKS) or "header" in marks
 
 
 def parse(page: str) -> _Element:

@@ -242,6 +242,16 @@ def test_template_goes_and_articles_stay(spark):
     assert texts == {k: f"Text & {k} of page {k}" for k in range(6)} | {6: "Title a b c", 7: "", 8: "cut"}
 
 
+def test_names_made_from_headings_stay_in_articles():
+    text = lambda page: html_text.main_text(html_text.parse(page), set())
+    assert text(
+        "<article><h2 id='search'>Search</h2><section id='related-work' class='notice'>Earlier <math><mi>x</mi><mo>=</mo><mn>1</mn>"
+        "<annotation>x=1</annotation></math> work</section><div class='ad'>Buy</div><div class='share-buttons'>Share</div>"
+        "<div role='navigation'>Next</div></article>"
+    ) == "Search Earlier x=1 work"
+    assert text("<div id='search'>Find</div><p>Body") == "Body"
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     tree = sharding.even_tree(16)
     rows = sharding.place(spark.range(5000), F.col("id"), tree)
