@@ -1,8 +1,9 @@
 """Main text of web pages, with each site's own template removed.
 
 Every element's subtree gets a digest of its tags and text.  Spark counts the
-digests over the pages of each host; subtrees that stand on at least half of a
-host's different pages are template and are deleted.  Elements that never hold article text
+digests over the pages of each host and of each of its sections (the first
+part of the path); subtrees that stand on at least half of the different pages
+of either are template and are deleted.  Elements that never hold article text
 (menus, footers, forms, scripts, adverts, comments and the like) are left out
 by their tags, roles and class names, so that a page of a little known host is
 cleaned as well.  Inside an article, where names are often made from headings,
@@ -186,28 +187,38 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1), F.lit(""))
 
 
+def section_of(url: Column) -> Column:
+    """First part of a URL's path with its slash; empty without one."""
+    return F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+(/[^/?#]+)", 1), F.lit(""))
+
+
 def site_templates(pages: DataFrame) -> DataFrame:
-    """host and ``templates``: the digests of its recurring subtrees.
+    """host, section and ``templates``: the digests of the subtrees that recur
+    there.  The section '' stands for the whole host.
 
     Copies of a page count once, so that an article published many times isn't
     taken for template.  At most twice as many subtrees as an average page has
-    can stand on half of all pages, which bounds the lists."""
+    can stand on half of the pages, which bounds the lists."""
 
     def digest(column: pa.Array) -> pa.Array:
         trees = (parse(p.as_py() or "") for p in column)
         return pa.array([sorted(set(subtree_digests(t).values())) for t in trees], pa.list_(pa.int64()))
 
     different = staged(
-        pages.select(host_of(F.col("url")).alias("host"), F.arrow_udf(digest, "array<long>")("html").alias("digests"))
-        .where(F.size("digests") > 0).groupBy("host", F.xxhash64("digests").alias("page")).agg(F.first("digests").alias("digests")),
+        pages.select(
+            host_of(F.col("url")).alias("host"), section_of(F.col("url")).alias("section"),
+            F.arrow_udf(digest, "array<long>")("html").alias("digests"),
+        )
+        .where(F.size("digests") > 0).groupBy("host", F.xxhash64("digests").alias("page"))
+        .agg(F.first("digests").alias("digests"), F.collect_set("section").alias("sections")),
         "page-digests",
-    )
-    totals = different.groupBy("host").agg(F.count("*").alias("pages"))
+    ).select("host", F.explode(F.array_union(F.array(F.lit("")), "sections")).alias("section"), "digests")
+    totals = different.groupBy("host", "section").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_TEMPLATE_PAGES)
     return (
-        different.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest").agg(F.count("*").alias("n"))
-        .where(F.col("n") >= MIN_TEMPLATE_PAGES).join(totals, "host")
+        different.select("host", "section", F.explode("digests").alias("digest")).groupBy("host", "section", "digest").agg(F.count("*").alias("n"))
+        .where(F.col("n") >= MIN_TEMPLATE_PAGES).join(totals, ["host", "section"])
         .where(F.col("n") >= MIN_TEMPLATE_SHARE * F.col("pages"))
-        .groupBy("host").agg(F.collect_set("digest").alias("templates"))
+        .groupBy("host", "section").agg(F.collect_set("digest").alias("templates"))
     )
 
 
@@ -215,13 +226,21 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """All columns and rows, plus ``text``, which replaces a column of that
     name.  Needs url and html; a NULL or empty page has the text ''."""
 
-    def extract(column: pa.Array, templates: pa.Array) -> pa.Array:
-        rows = zip(column, templates)
-        return pa.array([main_text(parse(p.as_py() or ""), set(t.as_py() or ())) for p, t in rows], pa.string())
+    def extract(column: pa.Array, of_host: pa.Array, of_section: pa.Array) -> pa.Array:
+        rows = zip(column, of_host, of_section)
+        return pa.array([main_text(parse(p.as_py() or ""), {*(h.as_py() or ()), *(s.as_py() or ())}) for p, h, s in rows], pa.string())
 
-    templates = staged(site_templates(pages), "site-templates").withColumnsRenamed({"host": "host_", "templates": "templates_"})
-    joined = pages.withColumn("host_", host_of(F.col("url"))).join(broadcast_if_small(templates, 50_000), "host_", "left")
-    return joined.withColumn("text", F.arrow_udf(extract, "string")("html", "templates_")).select(
+    templates = staged(site_templates(pages), "site-templates")
+    of_host = templates.where("section = ''").select(F.col("host").alias("host_"), F.col("templates").alias("of_host_"))
+    of_section = templates.where("section <> ''").select(
+        F.col("host").alias("host_"), F.col("section").alias("section_"), F.col("templates").alias("of_section_")
+    )
+    joined = (
+        pages.withColumn("host_", host_of(F.col("url"))).withColumn("section_", section_of(F.col("url")))
+        .join(broadcast_if_small(of_host, 50_000), "host_", "left")
+        .join(broadcast_if_small(of_section, 50_000), ["host_", "section_"], "left")
+    )
+    return joined.withColumn("text", F.arrow_udf(extract, "string")("html", "of_host_", "of_section_")).select(
         *(c for c in pages.columns if c != "text"), "text"
     )
 

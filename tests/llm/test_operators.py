@@ -252,6 +252,15 @@ def test_names_made_from_headings_stay_in_articles():
     assert text("<div id='search'>Find</div><p>Body") == "Body"
 
 
+def test_template_of_one_section_goes(spark):
+    rows = [
+        (k, f"https://site.example/{part}/{k}", f"<body><div>Menu of {part}</div><p>Text {k}</p></body>")
+        for k, part in enumerate(["en", "de", "fr"] * 6)
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {k: f"Text {k}" for k in range(18)}
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     tree = sharding.even_tree(16)
     rows = sharding.place(spark.range(5000), F.col("id"), tree)
