@@ -44,58 +44,71 @@ def _size_class(n: Column) -> Column:
     return F.floor(F.log2(n)).cast("int")
 
 
-def find_leaks(
-    documents: DataFrame, items: DataFrame, containment: float = CONTAINMENT, picks: int = PICKS
-) -> DataFrame:
-    """Pairs (doc_id, item_id) where the document contains the item.
+def document_key() -> Column:
+    """A hash of a document's id and text."""
+    return F.xxhash64("doc_id", "text")
 
-    ``documents`` has doc_id and text, ``items`` has item_id and text; other
-    columns are ignored.  Adds item_shingles, shared_shingles and containment.
-    Items without words match nothing; an item of fewer than five words only
-    matches a document that consists of the same words.  Repeated rows of
-    either table give one pair."""
+
+def _leaks(documents: DataFrame, items: DataFrame, containment: float, picks: int) -> DataFrame:
+    """Every leak with the ``doc_key`` of its document.  Rows are told apart by
+    id and text together, so ids may repeat or be NULL."""
+    documents = documents.select(document_key().alias("doc_key"), "doc_id", "text")
     wanted = staged(
-        items.select("item_id", F.array_distinct(shingle_hashes(F.col("text"))).alias("shingles"))
-        .where(F.size("shingles") > 0)
-        .groupBy("item_id").agg(F.max("shingles").alias("shingles"))
+        items.select(
+            F.xxhash64("item_id", "text").alias("item_key"), "item_id",
+            F.array_distinct(shingle_hashes(F.col("text"))).alias("shingles"),
+        )
+        .where(F.size("shingles") > 0).dropDuplicates(["item_key"])
         .withColumn("item_shingles", F.size("shingles")),
         "leak-items",
     )
     pick = lambda k: F.array_min(F.transform("shingles", lambda s: F.struct(F.xxhash64(s, k).alias("rank"), s.alias("s"))))["s"]
     sketches = staged(
         wanted.select(
-            "item_id",
+            "item_key",
             _size_class(F.col("item_shingles")).alias("size_class"),
             F.explode(F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(picks)), pick))).alias("shingle"),
         ),
         "leak-sketches",
     )
-    hashed = documents.select("doc_id", shingle_hashes(F.col("text")).alias("hashes"))
+    hashed = documents.select("doc_key", shingle_hashes(F.col("text")).alias("hashes"))
     longest = _size_class(F.greatest(F.size("hashes"), F.lit(1)) / F.lit(containment))
     candidates = staged(
-        hashed.select("doc_id", longest.alias("longest"), F.explode("hashes").alias("shingle"))
+        hashed.select("doc_key", longest.alias("longest"), F.explode("hashes").alias("shingle"))
         .join(broadcast_if_small(sketches), "shingle")
         .where(F.col("size_class") <= F.col("longest"))
-        .select("doc_id", "item_id").distinct(),
+        .select("doc_key", "item_key").distinct(),
         "leak-candidates",
     )
-    found = (
-        documents.select("doc_id", "text")
-        .join(broadcast_if_small(candidates), "doc_id")
-        .join(broadcast_if_small(wanted, 10_000), "item_id")
+    return (
+        documents.join(broadcast_if_small(candidates), "doc_key")
+        .join(broadcast_if_small(wanted, 10_000), "item_key")
         .select(
-            "doc_id", "item_id", "item_shingles",
+            "doc_key", "doc_id", "item_id", "item_shingles",
             F.size(F.array_intersect("shingles", shingle_hashes(F.col("text")))).alias("shared_shingles"),
         )
-    )
-    return (
-        found.groupBy("doc_id", "item_id")
-        .agg(F.max("item_shingles").alias("item_shingles"), F.max("shared_shingles").alias("shared_shingles"))
         .withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
         .where(F.col("containment") >= containment)
     )
 
 
+def find_leaks(
+    documents: DataFrame, items: DataFrame, containment: float = CONTAINMENT, picks: int = PICKS
+) -> DataFrame:
+    """Pairs (doc_id, item_id) where the document contains the item.
+
+    ``documents`` has doc_id and text, ``items`` has item_id and text; other
+    columns are ignored.  Adds item_shingles, shared_shingles and containment.
+    Items without words match nothing; an item of fewer than five words only
+    matches a document that consists of the same words.  Rows of either table
+    that share an id are each searched and give one pair, with the figures of
+    the fullest match."""
+    best = F.max(F.struct("containment", "item_shingles", "shared_shingles")).alias("best")
+    return _leaks(documents, items, containment, picks).groupBy("doc_id", "item_id").agg(best).select(
+        "doc_id", "item_id", "best.item_shingles", "best.shared_shingles", "best.containment"
+    )
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in any document, one row per pair."""
     return find_leaks(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"))
@@ -103,5 +116,6 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
-    leaked = staged(find_leaks(documents, items).select("doc_id").distinct(), "leaked-documents")
-    return documents.join(broadcast_if_small(leaked), "doc_id", "left_anti").select(documents.columns)
+    leaked = staged(_leaks(documents, items, CONTAINMENT, PICKS).select("doc_key").distinct(), "leaked-documents")
+    keyed = documents.withColumn("doc_key_", document_key())
+    return keyed.join(broadcast_if_small(leaked.withColumnRenamed("doc_key", "doc_key_")), "doc_key_", "left_anti").select(documents.columns)

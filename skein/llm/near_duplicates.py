@@ -157,11 +157,23 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents without near duplicates of a smaller id, all columns kept.
-    Of rows that share an id, one stays."""
-    groups = staged(group_near_duplicates(documents), "near-groups")
-    dropped = staged(groups.where(~F.col("kept")).select("doc_id").distinct(), "near-dropped")
-    left = documents.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(documents.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return left
-    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).union(left.where("doc_id is null"))
+
+    Rows are told apart by id and text together, so different texts may share
+    an id or have none; an id goes before none.  Of equal rows, one stays."""
+    keyed = documents.withColumn("row_key_", F.xxhash64("doc_id", "text"))
+    groups = staged(group_near_duplicates(keyed.select(F.col("row_key_").alias("doc_id"), "text")), "near-groups")
+    linked = staged(groups.where(~F.col("kept")).select("doc_id", "component_id").distinct(), "near-linked")
+    members = staged(
+        linked.union(linked.select("component_id", "component_id").distinct()).toDF("row_key_", "component"), "near-members"
+    )
+    first = staged(
+        keyed.select("row_key_", "doc_id").join(broadcast_if_small(members), "row_key_")
+        .groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key_")).alias("first"))
+        .select("first.row_key_"),
+        "near-first",
+    )
+    dropped = staged(members.select("row_key_").join(broadcast_if_small(first), "row_key_", "left_anti"), "near-dropped")
+    left = keyed.join(broadcast_if_small(dropped), "row_key_", "left_anti")
+    if not groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        left = left.dropDuplicates(["row_key_"])
+    return left.select(documents.columns)

@@ -91,6 +91,17 @@ def test_leaks_match_set_containment(spark):
     assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected) >= 5
 
 
+def test_rows_that_share_an_id_or_have_none_are_told_apart(spark):
+    a, b, c, d = (" ".join(word_list(seed, 60)) for seed in (21, 22, 23, 24))
+    docs = spark.createDataFrame([(1, a), (1, b), (None, c), (None, d), (2, d), (3, a), (1, b)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, a), (7, b), (None, c)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {(1, 7), (None, None), (3, 7)}
+    assert {tuple(r) for r in decontaminate.clean_documents(docs, items).collect()} == {(None, d), (2, d)}
+    kept = [tuple(r) for r in near_duplicates.one_of_each_group(docs).collect()]
+    assert len(kept) == 4 and set(kept) == {(1, a), (1, b), (None, c), (2, d)}
+
+
 @pytest.mark.parametrize("length", [30, 80])
 def test_repeats_match_a_scan_of_all_strings(spark, length):
     rng = random.Random(3)
