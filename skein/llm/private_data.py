@@ -5,8 +5,10 @@ Emails, network addresses, payment cards, phone numbers and hexadecimal keys
 are found by format.  These seeds then teach the corpus's own phrases: the two
 or three words before a seed form patterns such as ``token = "``, Spark scores
 every pattern by the share of its distinct strings that are known identifiers,
-and strings that follow a trusted pattern become known in turn.  After a few
-rounds, all strings behind trusted patterns are reported as ``identifier``.
+and strings that follow a trusted pattern become known in turn, until no new
+pattern is found.  Then every value behind a trusted pattern is reported as
+``identifier``, also one without digits or in spaced groups, unless ordinary
+words outweigh the identifiers behind that pattern.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from skein.llm.staging import broadcast_if_small, staged
 from skein.sources.tables import load_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 4
 #: A pattern is trusted if this many distinct known identifiers, and this
 #: share of all distinct strings behind it, speak for it.
 MIN_KNOWN, MIN_SHARE = 5, 0.6
@@ -33,8 +34,13 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _KEY = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})(?![0-9A-Za-z])")
 _OTHER = re.compile(r"(?<![0-9A-Za-z_-])(?=[A-Za-z_-]*[0-9])[0-9A-Za-z_-]{6,}")
+_START = re.compile(r"(?<![\w-])[\w-]|(?<!\S)\S")
+_GROUPS = re.compile(r"[A-Za-z]{0,2}[0-9]{2,}(?:[ -][0-9]{2,})+(?![\w-])")
+_QUOTED = {q: re.compile(f"[^{q}\\n]{{1,200}}(?={q})") for q in "\"'`"}
+_PLAIN = re.compile(r"[^\s\"'`<>]+")
 _DIGIT = re.compile(r"[0-9]")
 
+_VALUES = "array<struct<start: int, end: int, value: string, shaped: boolean, fixed: boolean, patterns: array<string>>>"
 _FOUND = "array<struct<kind: string, start: int, end: int, value: string, contexts: array<string>>>"
 
 
@@ -93,7 +99,39 @@ def _find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([candidates(t.as_py() or "") for t in column], kind)
 
 
-def trusted_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def _value_end(text: str, start: int) -> int:
+    """Where the value that starts here ends: at its closing quote, after its
+    last group of digits, or before white space and closing signs."""
+    if start and (quoted := _QUOTED.get(text[start - 1])) and (m := quoted.match(text, start)):
+        return m.end()
+    if m := _GROUPS.match(text, start):
+        return m.end()
+    m = _PLAIN.match(text, start)
+    return start + len(m[0].rstrip(".,;:!?)]}")) if m else start
+
+
+def values_behind(text: str, patterns: set[str], inner: set[str]) -> list[dict]:
+    """Every value that directly follows one of the patterns.  ``inner`` has
+    the last word but one of each pattern."""
+    if inner.isdisjoint(text.lower().split()):
+        return []
+    values, at, known = [], 0, None
+    for m in _START.finditer(text):
+        start = m.start()
+        if start < at or not (behind := [c for c in _contexts(text, start) if c in patterns]):
+            continue
+        if known is None:
+            known = candidates(text)
+        same = next((c for c in known if c["start"] <= start < c["end"] and c["kind"]), None)
+        at = same["end"] if same else _value_end(text, start)
+        if at > start:
+            value = text[start:at].lower()
+            shaped = bool(same or _OTHER.fullmatch(text[start:at]) or _GROUPS.fullmatch(text[start:at]))
+            values.append({"start": start, "end": at, "value": value, "shaped": shaped, "fixed": bool(same), "patterns": behind})
+    return values
+
+
+def trusted_patterns(found: DataFrame) -> DataFrame:
     """Patterns worth trusting, from rows (kind, value, contexts).
 
     Works on the graph of distinct (pattern, string) pairs, so a string that
@@ -104,7 +142,7 @@ def trusted_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         "private-graph",
     )
     trusted, size = None, -1
-    for _ in range(rounds):
+    while True:
         trusted = staged(
             graph.groupBy("pattern").agg(F.sum(F.col("known").cast("int")).alias("known"), F.count("*").alias("strings"))
             .where((F.col("known") >= MIN_KNOWN) & (F.col("known") >= MIN_SHARE * F.col("strings"))).select("pattern"),
@@ -112,7 +150,7 @@ def trusted_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         )
         before, size = size, trusted.count()
         if size == before:
-            break
+            return trusted
         learned = staged(
             graph.join(broadcast_if_small(trusted), "pattern", "left_semi").where(~F.col("known")).select("value").distinct(),
             "private-learned",
@@ -122,7 +160,6 @@ def trusted_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
             .select("pattern", "value", (F.col("known") | F.col("learned").isNotNull()).alias("known")),
             "private-graph",
         )
-    return trusted
 
 
 def _row_key() -> Column:
@@ -139,11 +176,29 @@ def find_private(documents: DataFrame) -> DataFrame:
         "private-found",
     )
     each = found.select("row_key", F.explode("found").alias("f")).select("row_key", "f.*")
-    patterns = trusted_patterns(each)
+    patterns = {r.pattern for r in trusted_patterns(each).collect()}
+    inner = {p.split()[-2] for p in patterns}
+
+    def find(column: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([
+            ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("shaped", pa.bool_()), ("fixed", pa.bool_()),
+            ("patterns", pa.list_(pa.string())),
+        ]))
+        return pa.array([values_behind(t.as_py() or "", patterns, inner) for t in column], kind)
+
+    behind = staged(
+        documents.select(_row_key().alias("row_key"), F.explode(F.arrow_udf(find, _VALUES)("text")).alias("v"))
+        .select("row_key", "v.*").withColumn("pattern", F.explode("patterns")).drop("patterns"),
+        "private-values",
+    )
+    plain = staged(
+        behind.groupBy("pattern", "value").agg(F.max("shaped").alias("shaped"))
+        .groupBy("pattern").agg(F.avg(F.col("shaped").cast("int")).alias("share")).where(F.col("share") >= MIN_SHARE).select("pattern"),
+        "private-plain",
+    )
     learned = (
-        each.where("kind is null").withColumn("pattern", F.explode("contexts"))
-        .join(broadcast_if_small(patterns), "pattern", "left_semi")
-        .groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("learned"))
+        behind.where("shaped").union(behind.where("not shaped").join(broadcast_if_small(plain), "pattern", "left_semi").select(behind.columns))
+        .where("not fixed").groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("learned"))
     )
     span = lambda s, rank, kind: F.struct(s["start"].alias("start"), rank.alias("rank"), s["end"].alias("end"), kind.alias("kind"))
     ranks = F.array(*(F.lit(k) for k in (*BASE_KINDS, "key")))

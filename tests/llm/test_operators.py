@@ -199,6 +199,21 @@ def test_private_data_by_format_and_context(spark):
     assert private_data.find_private(twice).count() == private_data.mask_private(twice).count() == 2 * len(texts)
 
 
+def test_values_of_any_form_behind_learned_phrases(spark):
+    # All keys, passwords and account numbers here are made up for this test.
+    key = lambda k: hashlib.sha1(str(k).encode()).hexdigest()
+    chain = [[f"id{step}x{k}value" for k in range(6)] for step in range(7)]
+    texts = [f"phrase0 is: {key(k)} ok" for k in range(12)] + [f"phrase0 is: {v} ok" for v in chain[0]]
+    for step in range(1, 7):
+        texts += [f"phrase{step} is: {v} ok" for v in chain[step - 1] + chain[step][:3]]
+        chain[step] = chain[step][:3] + chain[step - 1][:3]
+    n = len(texts)
+    texts += ["phrase0 is: swordfish, ok", "phrase0 is: 1234 5678 9012 ok", "phrase0 is: a7 ok", "phrase6 is: id6x0value ok"]
+    rows = private_data.find_private(table(spark, texts)).collect()
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans] for r in rows}
+    assert [found[n + k] for k in range(4)] == [[("identifier", v)] for v in ("swordfish", "1234 5678 9012", "a7", "id6x0value")]
+
+
 def test_classifier_learns_and_scores_empty_texts(spark):
     good, bad = ["the calm sea and sky"] * 30, ["buy ### now ### cheap"] * 30
     texts = table(spark, good + bad + ODD)
