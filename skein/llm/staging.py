@@ -19,6 +19,13 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_light(df: DataFrame, text: str, rows: int = BROADCAST_ROWS, text_bytes: int = 32 << 20) -> DataFrame:
+    """Like broadcast_if_small, for rows with one string column ``text`` whose
+    bytes are limited as well."""
+    size = df.agg(F.count("*").alias("rows"), F.sum(F.octet_length(text)).alias("bytes")).first()
+    return F.broadcast(df) if size.rows <= rows and (size.bytes or 0) <= text_bytes else df.hint("merge")
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast of a staged table of narrow rows if it has at most
     ``limit`` rows; a larger one is left to a shuffled join."""

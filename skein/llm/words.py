@@ -61,13 +61,32 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def text_parts(column: pa.Array, breaks: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Like text_slices, but a text longer than the limit comes in several
+    parts, each cut before a byte that ``breaks`` (256 flags) marks."""
+    for row, data, offsets in text_slices(column, limit):
+        start = 0
+        while len(offsets) == 2 and len(data) - start > 2 * limit:
+            end = start + limit
+            while end < len(data) and not (ahead := breaks[data[end : end + limit]]).any():
+                end += limit
+            end = end + int(ahead.argmax()) if end < len(data) else len(data)
+            yield row, data[start:end], np.array([0, end - start])
+            start = end
+        if start < len(data) or not start:
+            yield row, data[start:], offsets - np.minimum(offsets, start)
+
+
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _WHITE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each row's first word
-    (one more entry than rows, so row r owns words first[r]:first[r+1])."""
+    (one more entry than rows, so row r owns words first[r]:first[r+1]).
+    Words end at the bytes that ``breaks`` marks, by default white space."""
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    inside = ~_WHITE[data]
+    inside = ~breaks[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     before = np.concatenate(([False], inside))
