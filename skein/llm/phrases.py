@@ -25,6 +25,8 @@ from skein.sources.tables import load_table
 
 #: On average every so many words trigger a new chunk, and so many at most.
 CHUNK_WORDS, MOST_CHUNK_WORDS = 12, 256
+#: Size of the bitmap of frequent phrases.
+BITS = 1 << 27
 
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[list(b".,;:!?\n\v\f\r")] = True
@@ -71,16 +73,31 @@ def text_chunks(column: pa.Array, overlap: int) -> Iterator[tuple[np.ndarray, pa
         yield row + np.searchsorted(first, a, "right") - 1, chunks, b - a
 
 
-def chunk_phrases(chunks: pa.Array, owned: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """For every owned word of a chunk, the phrase of ``longest`` words that
-    starts there, shorter at the chunk's end: the chunk's row and the phrase."""
-    for row, data, offsets in text_parts(chunks, np.zeros(256, bool)):
+def chunk_phrases(
+    batch: pa.RecordBatch, size: int, frequent: np.ndarray | None
+) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    """Phrases of ``size`` words that start in the owned words of dictionary
+    rows: for each distinct one in a slice, a row that has its language, the
+    phrase, and its weight.  Leaves out phrases that hold a shorter one
+    without a bit in ``frequent``."""
+    languages, owned = batch["lang"].dictionary_encode().indices.to_numpy(), batch["owned"].to_numpy()
+    times = batch["times"].to_numpy()
+    for row, data, offsets in text_parts(batch["chunk"], np.zeros(256, bool)):
         starts, ends, first = word_spans(data, offsets, _BREAKS)
         of = np.repeat(np.arange(len(first) - 1), np.diff(first))
         word = np.arange(len(starts))
-        mine = word - first[of] < owned[row + of]
-        last = np.minimum(word + longest, first[of + 1]) - 1
-        yield row + of[mine], _cut_out(data, starts[mine], ends[last[mine]])
+        words = span_hashes(data, starts, ends)
+        wanted = (word - first[of] < owned[row + of]) & (word + size <= first[of + 1])
+        if frequent is not None:
+            bit = window_hashes(words, size - 1) % np.uint64(BITS)
+            known = np.append(frequent[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1, np.zeros(size, np.uint8)).astype(bool)
+            wanted &= known[word] & known[word + 1]
+        at = np.flatnonzero(wanted)
+        key = window_hashes(words, size)[at] + languages[row + of[at]].astype(np.uint64)
+        _, one, same = np.unique(key, return_index=True, return_inverse=True)
+        weight = np.bincount(same, times[row + of[at]], len(one)).astype(np.int64)
+        at = at[one]
+        yield row + of[at], _cut_out(data, starts[at], ends[at + size - 1]), weight
 
 
 def _parse(documents: DataFrame, longest: int) -> DataFrame:
@@ -94,27 +111,55 @@ def _parse(documents: DataFrame, longest: int) -> DataFrame:
     return texts.mapInArrow(parse, "lang string, chunk string, owned int").groupBy("lang", "chunk", "owned").agg(F.count("*").alias("times"))
 
 
-def count_phrases(documents: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
-    """How often every phrase of 1 to ``longest`` words occurs per language, if
-    at least ``least`` times: lang, phrase, words and times.
+def _phrase_bits(phrases: DataFrame, words: int) -> np.ndarray:
+    """A bitmap with the bit ``hash % BITS`` of each of these phrases set."""
+    def bit(column: pa.Array) -> pa.Array:
+        found = [np.zeros(0, np.uint64)]
+        for _, data, offsets in text_parts(column, np.zeros(256, bool)):
+            starts, ends, _ = word_spans(data, offsets, _BREAKS)
+            found.append(window_hashes(span_hashes(data, starts, ends), words)[::words] % np.uint64(BITS))
+        return pa.array(np.concatenate(found).astype(np.int64) + 1)
 
-    The empty phrase, with 0 words, stands before every word and so counts all
-    words of the language.  Needs the columns lang and text; a NULL language is
-    ``und``, a NULL text has no words."""
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, phrases in chunk_phrases(batch["chunk"], batch["owned"].to_numpy(), longest):
-                row = pa.array(row)
-                yield pa.record_batch([batch["lang"].take(row), phrases.cast(pa.string()), batch["times"].take(row)], ["lang", "phrase", "times"])
+    bits = phrases.select(F.arrow_udf(bit, "bigint")("phrase").alias("bit"))
+    maps = bits.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    packed = np.zeros((BITS // 32768, 4096), np.uint8)
+    for row in maps.toLocalIterator():
+        packed[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    return packed.reshape(-1)
 
-    starting = _parse(documents, longest).mapInArrow(expand, "lang string, phrase string, times bigint")
-    level = starting.groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
-    counts = []
-    for words in range(longest, 0, -1):
-        shorter = F.substring_index("phrase", " ", words - 1)
-        counts.append(level.where((F.col("times") >= least) & (F.col("phrase") != shorter)).select("lang", "phrase", F.lit(words).alias("words"), "times"))
-        level = level.groupBy("lang", shorter.alias("phrase")).agg(F.sum("times").alias("times"))
-    return reduce(DataFrame.unionAll, [*counts, level.select("lang", "phrase", F.lit(0).alias("words"), "times")])
+
+def count_phrases(documents: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
+    """How often every phrase of 1 to ``longest`` words occurs per language, if
+    at least ``least`` times: lang, phrase, words and times.  The empty phrase,
+    with 0 words, stands for every word and so counts all of the language.
+
+    Counts short phrases first.  A phrase can't be frequent unless the shorter
+    ones in it are; a bitmap of fixed size recalls their hashes, and spares most
+    rare phrases the shuffle.  Equal hashes only let a rare phrase through.
+
+    Needs the columns lang and text; a NULL language is ``und``, a NULL text has
+    no words."""
+    dictionary = staged(_parse(documents, longest), "phrase-chunks")
+    all_words = dictionary.groupBy("lang").agg(F.sum(F.col("owned") * F.col("times")).alias("times"))
+    counts, frequent = [all_words.select("lang", F.lit("").alias("phrase"), F.lit(0).alias("words"), "times")], None
+    for words in range(1, longest + 1):
+        bits = documents.sparkSession.sparkContext.broadcast(frequent)
+
+        def expand(batches: Iterator[pa.RecordBatch], words: int = words, bits=bits) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, phrases, weight in chunk_phrases(batch, words, bits.value):
+                    yield pa.record_batch([batch["lang"].take(pa.array(row)), phrases.cast(pa.string()), pa.array(weight)], ["lang", "phrase", "times"])
+
+        found = dictionary.mapInArrow(expand, "lang string, phrase string, times bigint")
+        found = staged(
+            found.groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+            .select("lang", "phrase", F.lit(words).alias("words"), "times"),
+            "frequent-phrases",
+        )
+        counts.append(found)
+        if words < longest:
+            frequent = _phrase_bits(found, words)
+    return reduce(DataFrame.unionAll, counts)
 
 
 def _inner(phrase: Column, words: Column, longest: int) -> Column:
@@ -135,7 +180,7 @@ def mine_phrases(documents: DataFrame, longest: int = 3, least: int = 10, covere
     score there is a * a / (l * r) in millionths, rounded down.  A phrase is left
     out if a longer one around it occurs at least ``covered`` percent as often.
     Equal scores rank by a, then by phrase.  n counts all words of the language."""
-    counts = staged(count_phrases(documents, longest, least), "phrase-counts")
+    counts = count_phrases(documents, longest, least)
     known = broadcast_if_light(counts.select("lang", "phrase", "times"), "phrase")
     phrases = counts.where("words > 1")
     part = lambda name, times: known.select("lang", F.col("phrase").alias(name), F.col("times").alias(times))
