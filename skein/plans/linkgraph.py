@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import graph as G
+from skein.operators.connectivity import bow_tie
 from skein.operators.layout import spread_small_scan
+from skein.session import scratch_path
 from skein.sources.files import write_delimited
+from skein.sources.storage import stored
 from skein.sources.tables import load_table
 
 ITERATIONS = 29
@@ -86,6 +89,16 @@ def rank_contributions(spark: SparkSession, root: str) -> DataFrame:
     return G.rank_contributions(edges, G.initial_ranks(edges))
 
 
+def link_graph_bowtie(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The zone of every page around the largest group of pages that all reach
+    each other.  Writes the malformed lines to ``out_dir``/quarantine, by
+    default in a new folder in the checkpoint folder."""
+    lines = stored(classified_lines(spark, root).where(F.col("kind") != G.COMMENT_KIND), "link-lines")
+    rejected = G.rejected_lines(lines).select("crawl_file", "line_no", "line", "reason")
+    rejected.write.parquet(f"{out_dir or scratch_path(spark, 'bowtie')}/quarantine")
+    return bow_tie(G.accepted_edges(lines))
+
+
 def pagerank_one_step(spark: SparkSession, root: str) -> DataFrame:
     return G.pagerank_ranks(parsed_edges(spark, root), iterations=1, damping=DAMPING)
 
@@ -107,8 +120,6 @@ def pagerank_partitioned_top100(spark: SparkSession, root: str, partitions: int
 def pagerank_resumed(spark: SparkSession, root: str, stops: tuple[int, ...] = (7, 18)) -> DataFrame:
     """Runs the 29 rounds as several calls that stop after the rounds in
     ``stops`` and resume from the saved ranks, ending as one uninterrupted run."""
-    from skein.session import scratch_path
-
     edges = parsed_edges(spark, root)
     state = scratch_path(spark, "pagerank-resume")
     for stop in stops:

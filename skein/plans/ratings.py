@@ -96,6 +96,11 @@ def recommend_all_users(spark: SparkSession, root: str) -> DataFrame:
     return R.recommend_all(model, TOP)
 
 
+def similar_movies_top10(spark: SparkSession, root: str) -> DataFrame:
+    """For every movie, the ten that the same users rate most alike."""
+    return R.similar_items(ratings_parse(spark, root), TOP)
+
+
 def mean_rating_baseline_mse(spark: SparkSession, root: str) -> DataFrame:
     return R.item_mean_error(ratings_parse(spark, root))
 
@@ -195,6 +200,17 @@ MEAN_RATING_BASELINE_MSE_SQL = "WITH clean AS (" + RATINGS_PARSE_SQL + """)
 SELECT count(*) AS n, avg(power(rating - m, 2)) AS mse
 FROM clean JOIN (SELECT movie_id, avg(rating) AS m FROM clean GROUP BY movie_id) USING (movie_id)"""
 
+SIMILAR_MOVIES_TOP10_SQL = "WITH clean AS (" + RATINGS_PARSE_SQL + """),
+distances AS (SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY user_id) AS x FROM clean),
+lengths AS (SELECT movie_id, sqrt(sum(x * x)) AS length FROM distances GROUP BY movie_id HAVING sqrt(sum(x * x)) > 0),
+scaled AS (SELECT user_id, movie_id, x / length AS x FROM distances JOIN lengths USING (movie_id)),
+pairs AS (
+    SELECT a.movie_id, b.movie_id AS similar_movie_id, round(sum(a.x * b.x), 6) AS similarity, count(*) AS common_users
+    FROM scaled a JOIN scaled b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id) AS INT) AS rank,
+    similar_movie_id, similarity, common_users
+FROM pairs WHERE similarity > 0 QUALIFY rank <= 10"""
+
 ALS_CANDIDATE_PAIRS_SQL = "WITH clean AS (" + RATINGS_PARSE_SQL + """)
 SELECT CAST(u AS BIGINT) AS user_id, movie_id FROM (SELECT DISTINCT movie_id FROM clean), (VALUES (1), (1001), (10001)) t(u)"""
 

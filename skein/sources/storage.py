@@ -3,7 +3,9 @@ storage the cluster is configured for (local, HDFS, object stores)."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from skein.session import scratch_path
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -34,3 +36,11 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder in the shared checkpoint folder and read
+    it back: later steps neither compute it again nor depend on an executor."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
