@@ -29,7 +29,12 @@ from skein.sources.tables import load_table
 #: How byte-level BPE cuts text into words: English contractions, then runs of
 #: letters, numbers or other signs with at most one space before, then space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KNOWN_WORDS = 200_000
+#: Memory that one encoder keeps for words it has met, and token pairs it keeps.
+WORD_CACHE_BYTES, KNOWN_PAIRS = 12 << 20, 50_000
+#: Longer texts are encoded piece by piece.  No word reaches over the place
+#: between a visible character and a single space before another one.
+PIECE_LENGTH = 1 << 18
+_PIECE_END = regex.compile(r"(?<=\S)(?= \S)")
 _NEVER = 1 << 32
 
 
@@ -80,6 +85,7 @@ class TrieEncoder:
         self.ids, self.halves, self.joined, self.special = vocabulary
         self.longest = max(map(len, self.ids))
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.apart: dict[tuple[int, int], bool] = {}
         marks = "|".join(regex.escape(s) for s in sorted(self.special, key=len, reverse=True))
         self.marks = regex.compile(f"({marks})") if marks else None
@@ -103,7 +109,7 @@ class TrieEncoder:
                 before, left = left, self.halves[left][1]
             else:
                 result = True
-        if len(self.apart) >= KNOWN_WORDS:
+        if len(self.apart) >= KNOWN_PAIRS:
             self.apart.clear()
         self.apart[pair] = result
         return result
@@ -139,14 +145,16 @@ class TrieEncoder:
         """Packed ids of every text."""
         parts = [self._parts(t) for t in texts]
         new = {w for words in parts for w in words}.difference(self.known)
-        if len(self.known) + len(new) > KNOWN_WORDS:
+        if self.known_bytes > WORD_CACHE_BYTES:
             self.known.clear()
+            self.known_bytes = 0
             new = {w for words in parts for w in words}
         for mark in new & self.special.keys():
             self.known[mark] = np.array([self.special[mark]], "<u4").tobytes()
         plain = {w.encode(): w for w in new - self.special.keys()}
         for word, packed in self.encode_words(plain):
             self.known[plain[word]] = packed
+            self.known_bytes += 150 + len(word) + len(packed)
         return [b"".join(map(self.known.__getitem__, words)) for words in parts]
 
     def _parts(self, text: str) -> list[str]:
@@ -156,6 +164,15 @@ class TrieEncoder:
         return [w for k, p in enumerate(pieces) for w in ([p] if k % 2 else self.split(p))]
 
 
+def pieces(text: str) -> Iterator[str]:
+    """The text in pieces of about PIECE_LENGTH that cut no word."""
+    start = 0
+    while len(text) - start > PIECE_LENGTH and (end := _PIECE_END.search(text, start + PIECE_LENGTH)):
+        yield text[start : end.start()]
+        start = end.start()
+    yield text[start:]
+
+
 def encode_column(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
     """The packed token ids of a text column.  Special tokens written out in a
     text become their own ids.  NULL and the empty text have no tokens."""
@@ -168,7 +185,8 @@ def encode_column(spark: SparkSession, text: Column, tokenizer_path: str) -> Col
             packed = []
             for _, data, offsets in text_slices(column):
                 raw, cuts = data.tobytes(), offsets.tolist()
-                packed += encoder.encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])])
+                texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+                packed += encoder.encode(texts) if len(texts) > 1 else [b"".join(encoder.encode([p])[0] for p in pieces(texts[0]))]
             yield pa.array(packed, pa.binary())
 
     return encode(text)

@@ -6,21 +6,25 @@ are found by format.  These seeds then teach the corpus's own phrases: the two
 or three words before a seed form patterns such as ``token = "``, Spark scores
 every pattern by the share of its distinct strings that are known identifiers,
 and strings that follow a trusted pattern become known in turn, until no new
-pattern is found.  Then every value behind a trusted pattern is reported as
-``identifier``, also one without digits or in spaced groups, unless ordinary
-words outweigh the identifiers behind that pattern.
+pattern is found.  Patterns that mostly stand before ordinary words are given
+up.  Then every value behind a remaining pattern is reported as ``identifier``,
+also one without digits or in spaced groups, unless ordinary words outweigh the
+identifiers behind that pattern.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.staging import broadcast_if_small, staged
+from skein.llm.words import span_hashes, text_slices, window_hashes, word_spans
 from skein.sources.tables import load_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -28,17 +32,21 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 #: share of all distinct strings behind it, speak for it.
 MIN_KNOWN, MIN_SHARE = 5, 0.6
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A run that could begin an email or address is read once, whatever follows it.
+_EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)?")
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _KEY = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})(?![0-9A-Za-z])")
 _OTHER = re.compile(r"(?<![0-9A-Za-z_-])(?=[A-Za-z_-]*[0-9])[0-9A-Za-z_-]{6,}")
-_START = re.compile(r"(?<![\w-])[\w-]|(?<!\S)\S")
+_START = re.compile(r"(?<![0-9A-Za-z_\x80-\U0010ffff-])[0-9A-Za-z_\x80-\U0010ffff-]|(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]")
 _GROUPS = re.compile(r"[A-Za-z]{0,2}[0-9]{2,}(?:[ -][0-9]{2,})+(?![\w-])")
-_QUOTED = {q: re.compile(f"[^{q}\\n]{{1,200}}(?={q})") for q in "\"'`"}
+_QUOTED = {q: re.compile(f"[^{q}\\n]++(?={q})") for q in "\"'`"}
 _PLAIN = re.compile(r"[^\s\"'`<>]+")
 _DIGIT = re.compile(r"[0-9]")
+_SPACE = frozenset(" \t\n\v\f\r")
+_IN_WORD = np.zeros(256, dtype=bool)
+_IN_WORD[[45, 95, *range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 _VALUES = "array<struct<start: int, end: int, value: string, shaped: boolean, fixed: boolean, patterns: array<string>>>"
 _FOUND = "array<struct<kind: string, start: int, end: int, value: string, contexts: array<string>>>"
@@ -55,9 +63,10 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     then in the order of BASE_KINDS.  Kinds may overlap each other."""
     found = []
     if "@" in text:
-        found += [(*m.span(), 0) for m in _EMAIL.finditer(text)]
+        found += [(*m.span(), 0) for m in _EMAIL.finditer(text) if m[1]]
     if _DIGIT.search(text):
-        found += [(*m.span(), 1) for m in _IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        small = lambda part: len(part := part.lstrip("0")) < 3 or len(part) == 3 and part <= "255"
+        found += [(*m.span(), 1) for m in _IP.finditer(text) if all(map(small, m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = re.sub("[^0-9]", "", m[0])
             if 14 <= len(digits) <= 19 and passes_luhn(digits):
@@ -68,22 +77,35 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def _contexts(text: str, start: int) -> list[str]:
-    """The last two and three words before a position, in lower case."""
-    before = text[max(0, start - 60) : start].lower().split()
-    return [" ".join(before[-n:]) for n in (2, 3) if len(before) >= n]
+    """The last two and three words before a position, in lower case, as far as
+    they stand whole within 60 characters."""
+    at = max(0, start - 60)
+    before = text[at:start].encode("utf-8", "replace").lower().split()
+    if at and _SPACE.isdisjoint(text[at - 1 : at + 1]):
+        before = before[1:]
+    return [b" ".join(before[-n:]).decode() for n in (2, 3) if len(before) >= n]
+
+
+def _apart(matches: Iterator[re.Match], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of the matches that overlap none of the taken ones."""
+    ends, starts = [], []
+    for a, b in sorted(taken):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(b, ends[-1])
+        else:
+            starts.append(a)
+            ends.append(b)
+    free = lambda a, b: (i := bisect_left(ends, a + 1)) == len(ends) or starts[i] >= b
+    return [m.span() for m in matches if free(*m.span())]
 
 
 def candidates(text: str) -> list[dict]:
     """Fixed formats, keys, and other strings that may be identifiers (kind
     None): six or more letters, digits, hyphens or underscores with a digit."""
     spans = base_spans(text)
-    taken = [(a, b) for a, b, _ in spans]
     if _DIGIT.search(text):
         for pattern, kind in ((_KEY, "key"), (_OTHER, None)):
-            for m in pattern.finditer(text):
-                if not any(a < m.end() and m.start() < b for a, b in taken):
-                    spans.append((*m.span(), kind))
-                    taken.append(m.span())
+            spans += [(a, b, kind) for a, b in _apart(pattern.finditer(text), [s[:2] for s in spans])]
     return [
         {"kind": k, "start": a, "end": b, "value": text[a:b].lower(), "contexts": _contexts(text, a)}
         for a, b, k in spans
@@ -121,16 +143,69 @@ def values_behind(text: str, patterns: set[str], inner: set[str]) -> list[dict]:
         if start < at or not (behind := [c for c in _contexts(text, start) if c in patterns]):
             continue
         if known is None:
-            known = candidates(text)
-        same = next((c for c in known if c["start"] <= start < c["end"] and c["kind"]), None)
-        at = same["end"] if same else _value_end(text, start)
+            known, reach = sorted(((c["start"], c["end"]) for c in candidates(text) if c["kind"]), reverse=True), 0
+        while known and known[-1][0] <= start:
+            reach = max(reach, known.pop()[1])
+        fixed = reach > start
+        at = reach if fixed else _value_end(text, start)
         if at > start:
             value = text[start:at].lower()
-            shaped = bool(same or _OTHER.fullmatch(text[start:at]) or _GROUPS.fullmatch(text[start:at]))
-            values.append({"start": start, "end": at, "value": value, "shaped": shaped, "fixed": bool(same), "patterns": behind})
+            shaped = bool(fixed or _OTHER.fullmatch(text[start:at]) or _GROUPS.fullmatch(text[start:at]))
+            values.append({"start": start, "end": at, "value": value, "shaped": shaped, "fixed": fixed, "patterns": behind})
     return values
 
 
+def count_behind(column: pa.Array, wanted: np.ndarray) -> np.ndarray:
+    """How often anything at all follows each pattern in these texts.
+    ``wanted`` has the sorted hashes of the patterns' words."""
+    counts = np.zeros(len(wanted), np.int64)
+    for _, data, offsets in text_slices(column):
+        starts, ends, first = word_spans(data, offsets)
+        if not len(starts):
+            continue
+        begins = np.flatnonzero(_IN_WORD[data] & ~np.concatenate(([False], _IN_WORD[data[:-1]])))
+        begins = np.union1d(begins, starts)
+        word = np.searchsorted(starts, begins, "right") - 1
+        whole = span_hashes(data, starts, ends, lower=True)
+        inside = begins > starts[word]
+        cut = np.where(inside, span_hashes(data, starts[word], begins, lower=True), whole[word - 1])
+        row_start = first[np.searchsorted(first, word, "right") - 1]
+        for size in (2, 3):
+            enough = word - row_start + inside >= size
+            parts = [whole[word[enough] - k - 1 + inside[enough]] for k in range(size - 1, 0, -1)]
+            words = np.stack([*parts, cut[enough]], axis=1).reshape(-1)
+            hashes = window_hashes(words, size)[::size]
+            at = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
+            counts += np.bincount(at[wanted[at] == hashes], minlength=len(wanted))
+    return counts
+
+
+def _pattern_hash(pattern: str) -> int:
+    data = np.frombuffer(pattern.encode(), np.uint8)
+    starts, ends, _ = word_spans(data, np.array([0, len(data)]))
+    return int(window_hashes(span_hashes(data, starts, ends, lower=True), len(starts))[0])
+
+
+def telling_patterns(documents: DataFrame, found: DataFrame, trusted: DataFrame) -> set[str]:
+    """The trusted patterns that mostly introduce identifiers: of all that
+    follows them anywhere, ordinary words included, at least MIN_SHARE has the
+    form of one.  Counts are summed within every task before they are sent."""
+    shaped = found.select(F.explode("contexts").alias("pattern")).join(broadcast_if_small(trusted), "pattern", "left_semi")
+    patterns = {_pattern_hash(r.pattern): (r.pattern, r["count"]) for r in shaped.groupBy("pattern").count().toLocalIterator()}
+    if not patterns:
+        return set()
+    wanted = documents.sparkSession.sparkContext.broadcast(np.array(sorted(patterns), np.uint64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((count_behind(b["text"], wanted.value) for b in batches), np.zeros(len(wanted.value), np.int64))
+        at = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(at), pa.array(total[at])], ["pattern", "n"])
+
+    behind = documents.select("text").mapInArrow(count, "pattern bigint, n bigint").groupBy("pattern").agg(F.sum("n").alias("n"))
+    by_place = [patterns[h] for h in sorted(patterns)]
+    return {by_place[r.pattern][0] for r in behind.toLocalIterator() if by_place[r.pattern][1] >= MIN_SHARE * r.n}
+
+
 def trusted_patterns(found: DataFrame) -> DataFrame:
     """Patterns worth trusting, from rows (kind, value, contexts).
 
@@ -176,7 +251,7 @@ def find_private(documents: DataFrame) -> DataFrame:
         "private-found",
     )
     each = found.select("row_key", F.explode("found").alias("f")).select("row_key", "f.*")
-    patterns = {r.pattern for r in trusted_patterns(each).collect()}
+    patterns = telling_patterns(documents, each, trusted_patterns(each))
     inner = {p.split()[-2] for p in patterns}
 
     def find(column: pa.Array) -> pa.Array:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.session import scratch_path
@@ -19,6 +19,13 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def limit_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Let Spark hand texts to Python in batches of at most ``size``, instead of
+    64 MB, in all later queries of the session; each task holds several copies
+    of a batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def broadcast_if_light(df: DataFrame, text: str, rows: int = BROADCAST_ROWS, text_bytes: int = 32 << 20) -> DataFrame:
     """Like broadcast_if_small, for rows with one string column ``text`` whose
     bytes are limited as well."""
