@@ -188,6 +188,8 @@ def encode_column(spark: SparkSession, text: Column, tokenizer_path: str) -> Col
                 texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
                 packed += encoder.encode(texts) if len(texts) > 1 else [b"".join(encoder.encode([p])[0] for p in pieces(texts[0]))]
             yield pa.array(packed, pa.binary())
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     return encode(text)
 

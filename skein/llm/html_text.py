@@ -26,10 +26,13 @@ from skein.sources.tables import load_table
 
 MIN_TEMPLATE_PAGES, MIN_TEMPLATE_SHARE = 5, 0.5
 
+#: Blocks that hold the running text of an article.
+_TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th figcaption".split())
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea|title|noscript|iframe|xmp)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    r"|<(script|style|textarea|title|noscript|iframe|xmp)\b(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -162,8 +165,9 @@ def subtree_digests(root: _Element) -> dict[int, int]:
 
 def main_text(root: _Element, templates: set[int]) -> str:
     """The text of the article elements, or of the whole page if it has none,
-    without the template subtrees.  Words that are only set apart inside a
-    block, as by <b>, always stay.  Blocks are joined by one space."""
+    without the template subtrees.  Paragraphs and headings of an article stay
+    even if many pages share them, as do words that are only set apart inside a
+    block, as by <b>.  Blocks are joined by one space."""
     digests = subtree_digests(root) if templates else {}
     parts: list[str] = []
 
@@ -173,7 +177,10 @@ def main_text(root: _Element, templates: set[int]) -> str:
             e = stack.pop()
             if isinstance(e, str):
                 parts.append(e)
-            elif e.tag in _INLINE or digests.get(id(e)) not in templates or e.holds_main or e is root:
+            elif (
+                e.tag in _INLINE or digests.get(id(e)) not in templates or e.holds_main or e is root
+                or e.main and e.tag in _TEXT_BLOCKS
+            ):
                 inside = [x for x in e.parts if isinstance(x, _Element) or e.main or not only_main]
                 gap = [] if e.tag in _INLINE or not e.tag else [" "]
                 stack += [*gap, *reversed(inside), *gap]

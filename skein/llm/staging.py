@@ -19,7 +19,7 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def limit_batches(spark: SparkSession, size: str = "4m") -> None:
+def limit_batches(spark: SparkSession, size: str = "1m") -> None:
     """Let Spark hand texts to Python in batches of at most ``size``, instead of
     64 MB, in all later queries of the session; each task holds several copies
     of a batch."""

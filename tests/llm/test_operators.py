@@ -287,6 +287,44 @@ def test_template_of_one_section_goes(spark):
     assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {k: f"Text {k}" for k in range(18)}
 
 
+def test_shared_paragraphs_of_articles_stay(spark):
+    page = "<nav>Menu</nav><article><div>Subscribe</div><p>Text {}</p><p class=it's>Thanks</p></article><p>Footer</p>"
+    rows = [(k, f"https://site.example/{k}", page.format(k)) for k in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.text for r in html_text.extract_text(pages).collect()} == {f"Text {k} Thanks" for k in range(8)}
+
+
+def test_private_data_in_extreme_texts():
+    rng, parts = random.Random(3), ["a", "@", ".", "b1", "_", "%", "1", "255", "256", ".", "-", "@", "0001", " "]
+    email, ip = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+    for _ in range(5000):
+        text = "".join(rng.choices(parts, k=rng.randrange(25)))
+        expected = [(*m.span(), "email") for m in re.finditer(email, text)]
+        expected += [(*m.span(), "ip") for m in re.finditer(ip, text) if all(int(p) < 256 for p in m[0].split("."))]
+        assert sorted(expected) == sorted(s for s in private_data.base_spans(text) if s[2] in ("email", "ip")), text
+    assert private_data.base_spans("1" * 5000 + ".1.1.1") == []
+    assert len(private_data.candidates(" ".join(f"id{k:07d}" for k in range(20_000)))) == 20_000
+
+
+def test_prose_before_identifiers_is_no_pattern(spark):
+    # made-up keys; "of the" stands before keys now and then, "key is" always
+    rng = random.Random(5)
+    keys = ["".join(rng.choices("0123456789abcdef", k=32)) for _ in range(40)]
+    texts = [f"of the {k} and of the house, of the tree, the key is {k}" for k in keys] + ["the key is swordfish7, of the sea"]
+    found = private_data.find_private(table(spark, texts)).collect()
+    last = next(r for r in found if r.doc_id == 40)
+    assert [(texts[40][s.start : s.end], s.kind) for s in last.spans] == [("swordfish7", "identifier")]
+
+
+def test_pieces_of_long_texts_cut_no_token(monkeypatch):
+    monkeypatch.setattr(bpe, "PIECE_LENGTH", 10)
+    text = "It's  a test,\nwith 123 \t words  and é " * 20
+    encoder = bpe.TrieEncoder(bpe.read_vocabulary(bpe.default_tokenizer()))
+    parts = list(bpe.pieces(text))
+    assert len(parts) > 20 and "".join(parts) == text
+    assert b"".join(encoder.encode([p])[0] for p in parts) == encoder.encode([text])[0]
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     tree = sharding.even_tree(16)
     rows = sharding.place(spark.range(5000), F.col("id"), tree)
