@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.text import numeral_value
+from skein.sources.storage import per_file
 
 _IDX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -32,7 +33,7 @@ def file_positions(lines: DataFrame, file: str, line: str, name: str = "pos") ->
     failure = F.raise_error(F.concat(F.lit("lines aren't numbered from 1 without gaps: "), F.col(file)))
     before = F.sum("_lines").over(Window.orderBy(file)) - n
     offsets = files.select(file, F.when(dense, before).otherwise(failure.cast("bigint")).alias("_before"))
-    return lines.join(offsets, file).withColumn(name, F.col("_before") + F.col(line) - 1).drop("_before")
+    return lines.join(per_file(offsets, "file-offsets"), file).withColumn(name, F.col("_before") + F.col(line) - 1).drop("_before")
 
 
 def dense_positions(df: DataFrame, order: Sequence[str], name: str = "pos", parts: int | None = None) -> DataFrame:

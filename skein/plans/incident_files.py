@@ -17,6 +17,7 @@ from skein.operators import tabular as T
 from skein.plans.incidents import INCIDENT_COLUMNS
 from skein.session import scratch_path
 from skein.sources.files import read_numbered_lines, write_delimited
+from skein.sources.storage import per_file
 from skein.sources.tables import load_table
 
 COLUMN_TYPES = {
@@ -62,7 +63,7 @@ def parse_incident_lines(lines: DataFrame) -> DataFrame:
     for c, kind in COLUMN_TYPES.items():
         wrong = wrong | (text(c).isNotNull() & _typed(text(c), kind).isNull())
     return (
-        fields.join(headers, "source_file", "left").withColumn("header", header)
+        fields.join(per_file(headers, "file-headers"), "source_file", "left").withColumn("header", header)
         .where("line_no > 1 and header is not null")
         .select("source_file", "line_no", "line", *values, wrong.alias("bad"))
     )

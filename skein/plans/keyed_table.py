@@ -60,9 +60,9 @@ def word_usage_history(spark: SparkSession, root: str) -> DataFrame:
     year in which it had its largest share of all words, with that share.
 
     Lines count if their year is a whole number and their match count a whole
-    number above 0; '120.0' is 120."""
-    whole = lambda c: F.when(F.floor(numeral_value(F.col(c))) == numeral_value(F.col(c)), numeral_value(F.col(c)).cast("bigint"))
-    lines = ngram_tsv_parse(spark, root).select("bgram", whole("year").cast("int").alias("year"), whole("match_count").alias("n"))
+    number above 0; '120.0' is 120.  A year beyond 32 bits doesn't count."""
+    whole = lambda c: F.when(F.floor(numeral_value(F.col(c))) == numeral_value(F.col(c)), numeral_value(F.col(c)).try_cast("bigint"))
+    lines = ngram_tsv_parse(spark, root).select("bgram", whole("year").try_cast("int").alias("year"), whole("match_count").alias("n"))
     yearly = lines.where("year is not null and n > 0").groupBy("bgram", "year").agg(F.sum("n").alias("n"))
     totals = yearly.groupBy("year").agg(F.sum("n").alias("all_words"))
     share = F.struct((F.col("n") / F.col("all_words")).alias("share"), (-F.col("year")).alias("minus_year"))

@@ -4,6 +4,7 @@ storage the cluster is configured for (local, HDFS, object stores)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skein.session import scratch_path
 
@@ -44,3 +45,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def per_file(df: DataFrame, label: str, files: int = 100_000) -> DataFrame:
+    """Store a table of one short row per file for joining it with all lines.
+    Up to ``files`` rows are sent to the lines, which then stay where they are."""
+    df = stored(df, label)
+    return F.broadcast(df) if df.count() <= files else df
