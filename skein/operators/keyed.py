@@ -153,6 +153,32 @@ def delete_rows(table: DataFrame, keys: DataFrame, key: str = "row_key") -> Data
     return table.join(keys.select(key).distinct(), key, "left_anti")
 
 
+def changed_cells(before: DataFrame, after: DataFrame, columns: Sequence[str], key: str = "row_key") -> DataFrame:
+    """One row per cell that differs between two versions of a table: key,
+    column_name, old_value and new_value.  A row that one version lacks has
+    NULL cells there; NULL differs from every text."""
+    old, new = (t.select(key, F.struct(*columns).alias(side)) for t, side in ((before, "old"), (after, "new")))
+    # unchanged rows, nearly all of them, leave before their cells are spread over rows
+    pairs = old.join(new, key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value"))
+        for c in columns
+    ])
+    return pairs.select(key, F.inline(cells)).where("not (old_value <=> new_value)")
+
+
+def apply_changes(
+    table: DataFrame, changes: DataFrame, columns: Sequence[str], undo: bool = False, key: str = "row_key"
+) -> DataFrame:
+    """The table after the changes of ``changed_cells``, or with ``undo`` the
+    table before them.  Rows left without any cell are removed."""
+    value = "old_value" if undo else "new_value"
+    edits = changes.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("column_name", value))).alias("_edits"))
+    edited = lambda c: F.coalesce(F.map_contains_key("_edits", c), F.lit(False))
+    cells = [F.when(edited(c), F.col("_edits")[c]).otherwise(F.col(c)).alias(c) for c in columns]
+    return table.join(edits, key, "full").select(key, *cells).dropna("all", subset=list(columns))
+
+
 def store_key_ranges(table: DataFrame, path: str, ranges: int, key: str = "row_key") -> DataFrame:
     """Write a table that lies in many key ranges, as ``reduce_cells`` leaves
     it, as ``ranges`` wider ones: folders ``part=0`` and up in key order, their

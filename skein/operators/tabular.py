@@ -9,10 +9,13 @@ map task, whatever the skew of the input.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.sources.storage import stored
+
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -81,3 +84,32 @@ def top_k_per_group(
     shuffle, so each task keeps at most ``k`` rows per group."""
     w = Window.partitionBy(*_cols(group)).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def yearly_changes(df: DataFrame, year: str, item: str, groups: Sequence[str]) -> DataFrame:
+    """Different ``item`` values per year for every combination of ``groups`` and
+    all its subtotals, with the year before and the relative change.
+
+    ``level`` names the columns that a row is grouped by, joined by '_', or is
+    'all'.  NULL is a value of every group column.  One scan serves all levels,
+    and items are told apart before the rows of a group meet in one task."""
+    unique = df.select(year, item, *groups).distinct()
+    level = F.concat_ws("_", *[F.when(F.grouping(g) == 0, F.lit(g)) for g in groups])
+    counts = stored(
+        unique.groupingSets([[year, *kept] for kept in _subsets(groups)], year, *groups)
+        .agg(F.count_distinct(item).alias("n"), F.when(level == "", "all").otherwise(level).alias("level")),
+        "yearly-counts",
+    )
+    first, last = counts.agg(F.min(year), F.max(year)).first()
+    keys = ["level", *groups]
+    # a zero for every year of every group, added to the counts: no join needed
+    years = F.explode(F.sequence(F.lit(first), F.lit(last)).cast("array<int>"))
+    zeros = counts.select(*keys).distinct().select(years.alias(year), *keys, F.lit(0).cast("bigint").alias("n"))
+    filled = counts.select(year, *keys, "n").unionByName(zeros).groupBy(year, *keys).agg(F.sum("n").alias("n"))
+    before = F.lag("n").over(Window.partitionBy(*keys).orderBy(year))
+    change = F.when(F.col("n_before") > 0, (F.col("n") - F.col("n_before")) / F.col("n_before"))
+    return filled.withColumn("n_before", before).withColumn("change", change)
+
+
+def _subsets(names: Sequence[str]) -> list[list[str]]:
+    return [list(kept) for size in range(len(names) + 1) for kept in combinations(names, size)]

@@ -122,6 +122,17 @@ def district_shift_modes(spark: SparkSession, root: str) -> DataFrame:
     return T.group_modes(incidents(spark, root), "district", "shift")
 
 
+def incident_year_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Cases per year for every offence and district, with subtotals by offence,
+    by district and over all, and the change from the year before.
+
+    A case (``ccn``) filed several times counts once in each group.  Records
+    without a case number or report date don't count.  Every group has a row
+    for each year from the first to the last, also without cases."""
+    cases = incidents(spark, root).where("ccn is not null").select("ccn", "offense", "district", utc_year(F.col("report_dat")).alias("year"))
+    return T.yearly_changes(cases.where("year is not null"), "year", "ccn", ["offense", "district"])
+
+
 def run_incident_report(spark: SparkSession, root: str, out_dir: str) -> None:
     """The incident job: merged table plus the tab-separated reports."""
     incident_files_merge(spark, root).write.mode("overwrite").parquet(f"{out_dir}/incidents_merged")
@@ -189,3 +200,21 @@ SELECT {g}, shift, n FROM c WHERE n = (SELECT max(n) FROM c c2 WHERE c2.{g} = c.
 
 OFFENSE_SHIFT_MODES_ALL_YEARS_SQL = _MODES_SQL.format(g="offense")
 DISTRICT_SHIFT_MODES_SQL = _MODES_SQL.format(g="district")
+
+INCIDENT_YEAR_CHANGES_SQL = """
+WITH cases AS (
+  SELECT ccn, offense, district, CAST(year(report_dat AT TIME ZONE 'UTC') AS INTEGER) AS year FROM incidents
+  WHERE ccn IS NOT NULL AND report_dat IS NOT NULL
+), counts AS (
+  SELECT year, offense, district, count(DISTINCT ccn) AS n,
+         CASE GROUPING(offense, district) WHEN 0 THEN 'offense_district' WHEN 1 THEN 'offense' WHEN 2 THEN 'district' ELSE 'all' END AS level
+  FROM cases GROUP BY GROUPING SETS ((year, offense, district), (year, offense), (year, district), (year))
+), slots AS (
+  SELECT * FROM (SELECT DISTINCT level, offense, district FROM counts),
+                (SELECT CAST(unnest(generate_series(min(year), max(year))) AS INTEGER) AS year FROM counts)
+), filled AS (
+  SELECT s.year, s.level, s.offense, s.district, coalesce(c.n, 0) AS n
+  FROM slots s LEFT JOIN counts c ON s.year = c.year AND s.level = c.level
+    AND s.offense IS NOT DISTINCT FROM c.offense AND s.district IS NOT DISTINCT FROM c.district
+), compared AS (SELECT *, lag(n) OVER (PARTITION BY level, offense, district ORDER BY year) AS n_before FROM filled)
+SELECT *, (n - n_before) / nullif(n_before, 0)::DOUBLE AS change FROM compared"""

@@ -8,11 +8,12 @@ text) and ``cell_puts`` (seq, row_key, column_name, value).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.functions.text import numeral_value
 from skein.operators import keyed as K
+from skein.operators.tabular import top_k_per_group
 from skein.sources.tables import load_table
 
 CELLS = ("bgram", "year", "match_count", "volume_count")
@@ -55,14 +56,19 @@ def ngram_row_keys(spark: SparkSession, root: str) -> DataFrame:
     return pos.select("source_file", "line_no", F.col("pos").cast("string").alias("row_key"))
 
 
+def whole_number(cell: str) -> F.Column:
+    """The value of a cell that holds a whole number, also written like '120.0'; else NULL."""
+    value = numeral_value(F.col(cell))
+    return F.when(F.floor(value) == value, value.try_cast("bigint"))
+
+
 def word_usage_history(spark: SparkSession, root: str) -> DataFrame:
     """Per word: first and last year in use, occurrences, and the (earliest)
     year in which it had its largest share of all words, with that share.
 
     Lines count if their year is a whole number and their match count a whole
     number above 0; '120.0' is 120.  A year beyond 32 bits doesn't count."""
-    whole = lambda c: F.when(F.floor(numeral_value(F.col(c))) == numeral_value(F.col(c)), numeral_value(F.col(c)).try_cast("bigint"))
-    lines = ngram_tsv_parse(spark, root).select("bgram", whole("year").try_cast("int").alias("year"), whole("match_count").alias("n"))
+    lines = ngram_tsv_parse(spark, root).select("bgram", whole_number("year").try_cast("int").alias("year"), whole_number("match_count").alias("n"))
     yearly = lines.where("year is not null and n > 0").groupBy("bgram", "year").agg(F.sum("n").alias("n"))
     totals = yearly.groupBy("year").agg(F.sum("n").alias("all_words"))
     share = F.struct((F.col("n") / F.col("all_words")).alias("share"), (-F.col("year")).alias("minus_year"))
@@ -75,6 +81,32 @@ def word_usage_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def words_of_the_decade(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """Per decade: the words whose share of all words has grown most since the
+    decade before, in which a word may be missing.  Decades without an earlier
+    neighbour give no rows.
+
+    Lines count as in ``word_usage_history``, for the years 1 to 9999.  Growth is
+    compared in whole numbers, so that ties don't depend on rounding."""
+    lines = ngram_tsv_parse(spark, root).select("bgram", whole_number("year").alias("year"), whole_number("match_count").alias("n"))
+    decade = (F.col("year") - F.col("year") % 10).cast("int")
+    counts = lines.where("year between 1 and 9999 and n > 0").groupBy("bgram", decade.alias("decade")).agg(F.sum("n").alias("n"))
+    totals = counts.groupBy("decade").agg(F.sum("n").alias("words"))
+    earlier = totals.select((F.col("decade") + 10).alias("decade"), F.col("words").alias("words_before"))
+    last = Window.partitionBy("bgram").orderBy("decade")
+    followed = F.lag("decade").over(last) == F.col("decade") - 10
+    # at most 1,000 decades, so their totals are sent to the words
+    shares = (
+        counts.withColumn("n_before", F.when(followed, F.lag("n").over(last)).otherwise(0))
+        .join(F.broadcast(totals.join(earlier, "decade")), "decade")
+    )
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    growth = exact("n") * exact("words_before") - exact("n_before") * exact("words")
+    grown = shares.withColumn("growth", growth).where("growth > 0")
+    return top_k_per_group(grown, "decade", [F.desc("growth"), F.asc("bgram")], top).select(
+        "decade", "rank", "bgram", (F.col("n") / F.col("words")).alias("share"), (F.col("n_before") / F.col("words_before")).alias("share_before"))
+
+
 def row_keys_for_files(spark: SparkSession, paths, start: int = 0) -> DataFrame:
     """Raw 1-gram TSV files (gzip read directly) as keyed rows: each line's
     position over all files in name order, plus ``start``, is its row key.
@@ -167,6 +199,16 @@ def keyed_table_session(spark: SparkSession, root: str, out_dir: str | None = No
     return spark.read.parquet(final_v)
 
 
+def keyed_table_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every cell that an editing session changed: its text in the loaded table
+    and in the session's final version, for checking and undoing the session."""
+    from skein.session import scratch_path
+
+    base = out_dir or scratch_path(spark, "keyed-table")
+    final = keyed_table_session(spark, root, base)
+    return K.changed_cells(spark.read.parquet(f"{base}/table/v=0001"), final, CELLS)
+
+
 # ---- reference SQL (DuckDB) over the stored tables -------------------------
 
 _KEYS_SQL = """
@@ -239,3 +281,29 @@ WHERE bgram IS NULL OR year IS NULL OR match_count IS NULL OR volume_count IS NU
 PUT_QUARANTINE_SQL = """
 SELECT seq, row_key, column_name, value FROM cell_puts
 WHERE column_name NOT IN ('bgram', 'year', 'match_count', 'volume_count') OR value IS NULL"""
+
+
+KEYED_TABLE_CHANGES_SQL = _EDITED_SQL + """,
+final AS (SELECT * FROM edited WHERE row_key NOT IN (SELECT row_key FROM numeric_scan)),
+old_cells AS (UNPIVOT loaded ON bgram, year, match_count, volume_count INTO NAME column_name VALUE old_value),
+new_cells AS (UNPIVOT final ON bgram, year, match_count, volume_count INTO NAME column_name VALUE new_value)
+SELECT row_key, column_name, old_value, new_value
+FROM old_cells FULL OUTER JOIN new_cells USING (row_key, column_name) WHERE old_value IS DISTINCT FROM new_value"""
+
+WORDS_OF_THE_DECADE_SQL = """
+WITH numbers AS (
+  SELECT bgram, TRY_CAST(trim(year) AS DOUBLE) AS y, TRY_CAST(trim(match_count) AS DOUBLE) AS m FROM ngram_rows
+  WHERE bgram IS NOT NULL AND volume_count IS NOT NULL
+), counts AS (
+  SELECT bgram, CAST(floor(y / 10) * 10 AS INTEGER) AS decade, CAST(sum(m) AS HUGEINT) AS n FROM numbers
+  WHERE y = floor(y) AND y BETWEEN 1 AND 9999 AND m = floor(m) AND m > 0 GROUP BY 1, 2
+), totals AS (SELECT decade, CAST(sum(n) AS HUGEINT) AS words FROM counts GROUP BY 1),
+grown AS (
+  SELECT c.decade, c.bgram, c.n, t.words, coalesce(b.n, 0) AS n_before, p.words AS words_before
+  FROM counts c JOIN totals t USING (decade) JOIN totals p ON p.decade = c.decade - 10
+  LEFT JOIN counts b ON b.bgram = c.bgram AND b.decade = c.decade - 10
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY decade ORDER BY n * words_before - n_before * words DESC, bgram) AS INTEGER) AS rank
+  FROM grown WHERE n * words_before > n_before * words
+)
+SELECT decade, rank, bgram, n / words AS share, n_before / words_before AS share_before FROM ranked WHERE rank <= 10"""

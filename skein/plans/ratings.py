@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import recommend as R
+from skein.operators.activity import active_users, add_active_days
+from skein.session import scratch_path
 from skein.sources.tables import load_table
 
 RANK, ITERATIONS, REG, SEED = 50, 10, 0.01, 42
@@ -101,6 +103,14 @@ def similar_movies_top10(spark: SparkSession, root: str) -> DataFrame:
     return R.similar_items(ratings_parse(spark, root), TOP)
 
 
+def active_raters_by_day(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Users who rated per day, per 7 and per 30 days, whatever they rated.  Adds
+    the ratings to ``store``, by default a new one, and counts all that it holds."""
+    store = store or scratch_path(spark, "active-raters")
+    add_active_days(raw_ratings(spark, root), store)
+    return active_users(spark, store)
+
+
 def mean_rating_baseline_mse(spark: SparkSession, root: str) -> DataFrame:
     return R.item_mean_error(ratings_parse(spark, root))
 
@@ -231,3 +241,13 @@ SELECT (SELECT count(*) FROM split WHERE NOT held_out) AS training_ratings,
        (SELECT count(*) FROM split WHERE held_out) AS heldout_ratings,
        count(*) AS scored_ratings, avg(power(rating - m, 2)) AS movie_mean_mse
 FROM split JOIN means USING (movie_id) WHERE held_out"""
+
+ACTIVE_RATERS_BY_DAY_SQL = """
+WITH pairs AS (SELECT DISTINCT CAST(to_timestamp(rated_at) AT TIME ZONE 'UTC' AS DATE) AS day, user_id FROM ratings),
+spans AS (
+  SELECT d.day, p.user_id, d.day - p.day AS age
+  FROM (SELECT DISTINCT day FROM pairs) d JOIN pairs p ON p.day BETWEEN d.day - 29 AND d.day
+)
+SELECT day, count(DISTINCT user_id) FILTER (age = 0) AS users_1d, count(DISTINCT user_id) FILTER (age < 7) AS users_7d,
+       count(DISTINCT user_id) AS users_30d
+FROM spans GROUP BY day"""
