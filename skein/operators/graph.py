@@ -25,6 +25,7 @@ and every task gets a bounded share of the edges.
 from __future__ import annotations
 
 import math
+import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -269,6 +270,16 @@ def latest_saved_round(spark: SparkSession, state_dir: str) -> int | None:
     return max(rounds) if rounds else None
 
 
+def _check_same_run(lt: LinkTable, damping: float, state_dir: str, resumed: bool) -> None:
+    """Note which links and damping the saved ranks belong to, or compare them with the note."""
+    spark, path = lt.links.sparkSession, f"{state_dir.rstrip('/')}/run"
+    run = lt.links.agg(F.count(F.lit(1)).alias("links"), F.bit_xor(F.xxhash64("src", "dst")).alias("hash")).withColumn("damping", F.lit(damping))
+    if not resumed:
+        run.write.mode("overwrite").parquet(path)
+    elif spark.read.schema(run.schema).parquet(path).first() != run.first():
+        raise ValueError(f"the ranks saved in {state_dir} belong to other links or another damping")
+
+
 class _ShufflePartitions:
     """Run a block with ``spark.sql.shuffle.partitions`` equal to the links'
     partition count, so each round's aggregation lands in the links'
@@ -307,6 +318,7 @@ def pagerank_ranks(
     edges_per_task: int | None = None,
     dense_ids: bool = False,
     adaptive: bool = True,
+    seconds: list[float] | None = None,
 ) -> DataFrame:
     """Ranks of every vertex that holds one after ``iterations`` rounds.
 
@@ -315,11 +327,13 @@ def pagerank_ranks(
     last round; each save records its round in the folder name and cuts the
     lineage, so a lost executor never recomputes more than ``save_every``
     rounds.  With ``resume`` the run continues from the latest committed round
-    of ``state_dir`` instead of round 0.  ``stop_after`` ends the run after
+    of ``state_dir`` instead of round 0, and fails if that was saved for other
+    links or another damping.  ``stop_after`` ends the run after
     that round (saving it), as a stop that a later call resumes; the returned
     frame then holds that round's ranks.  Text ids are numbered for the
     iteration (``dense_ids`` forces positions instead of hashes) and the
-    result carries the original ids.
+    result carries the original ids.  The time from each save to the next is
+    added to ``seconds``.
     """
     from skein.session import scratch_path
 
@@ -334,11 +348,13 @@ def pagerank_ranks(
     start = latest_saved_round(spark, state) if resume else None
     if start is not None and start > iterations:
         raise ValueError(f"saved round {start} is past the requested {iterations} rounds")
+    _check_same_run(lt, damping, state, resumed=start is not None)
     ranks = salted(lt, spark.read.parquet(_round_dir(state, start))) if start is not None else salted_initial_ranks(lt)
     done = start or 0
     last = iterations if stop_after is None else min(stop_after, iterations)
     try:
         with _ShufflePartitions(spark, lt.partitions, adaptive):
+            began = time.perf_counter()
             for i in range(done + 1, last + 1):
                 # each round reads the previous ranks once, so rounds between
                 # saves are planned as one job without caching
@@ -347,6 +363,9 @@ def pagerank_ranks(
                     out = _round_dir(state, i)
                     unsalted(ranks).write.mode("overwrite").parquet(out)
                     ranks = salted(lt, spark.read.parquet(out))
+                    if seconds is not None:
+                        seconds.append(time.perf_counter() - began)
+                        began = time.perf_counter()
                 done = i
         if done == 0:
             # zero rounds: the initial vector, saved like any other round

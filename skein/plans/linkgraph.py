@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import graph as G
 from skein.operators.connectivity import bow_tie
+from skein.operators.distances import distances
 from skein.operators.layout import spread_small_scan
 from skein.session import scratch_path
 from skein.sources.files import write_delimited
@@ -89,14 +90,26 @@ def rank_contributions(spark: SparkSession, root: str) -> DataFrame:
     return G.rank_contributions(edges, G.initial_ranks(edges))
 
 
+def checked_edges(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Accepted edges (src, dst), parsed once and stored; the malformed lines go
+    to ``out_dir``/quarantine."""
+    lines = stored(classified_lines(spark, root).where(F.col("kind") != G.COMMENT_KIND), "link-lines")
+    rejected = G.rejected_lines(lines).select("crawl_file", "line_no", "line", "reason")
+    rejected.write.parquet(f"{out_dir}/quarantine")
+    return G.accepted_edges(lines).select("src", "dst")
+
+
 def link_graph_bowtie(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The zone of every page around the largest group of pages that all reach
     each other.  Writes the malformed lines to ``out_dir``/quarantine, by
     default in a new folder in the checkpoint folder."""
-    lines = stored(classified_lines(spark, root).where(F.col("kind") != G.COMMENT_KIND), "link-lines")
-    rejected = G.rejected_lines(lines).select("crawl_file", "line_no", "line", "reason")
-    rejected.write.parquet(f"{out_dir or scratch_path(spark, 'bowtie')}/quarantine")
-    return bow_tie(G.accepted_edges(lines))
+    return bow_tie(checked_edges(spark, root, out_dir or scratch_path(spark, "bowtie")))
+
+
+def link_graph_distances(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """How many links apart the pages are, in one row; malformed lines as in
+    ``link_graph_bowtie``."""
+    return distances(checked_edges(spark, root, out_dir or scratch_path(spark, "distances")))
 
 
 def pagerank_one_step(spark: SparkSession, root: str) -> DataFrame:
@@ -104,23 +117,43 @@ def pagerank_one_step(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pagerank_all_ranks(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
-    return G.pagerank_ranks(parsed_edges(spark, root), iterations=ITERATIONS, damping=DAMPING, partitions=partitions)
+    edges = stored(parsed_edges(spark, root).select("src", "dst"), "links")
+    return G.pagerank_ranks(edges, iterations=ITERATIONS, damping=DAMPING, partitions=partitions)
 
 
-def pagerank_top100(spark: SparkSession, root: str) -> DataFrame:
-    return G.top_ranked(pagerank_all_ranks(spark, root), TOP)
+def pagerank_top100(spark: SparkSession, root: str, partitions: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """The 100 pages with the highest rank.  Also writes them as tab-separated
+    text to ``out_dir``/top100 and the malformed lines to ``out_dir``/quarantine,
+    by default in a new folder in the checkpoint folder."""
+    return _ranked_report(spark, root, partitions, out_dir)
 
 
-def pagerank_partitioned_top100(spark: SparkSession, root: str, partitions: int = 3) -> DataFrame:
+def pagerank_partitioned_top100(spark: SparkSession, root: str, partitions: int = 3, out_dir: str | None = None) -> DataFrame:
     """The top 100 with the links split by source hash into ``partitions`` parts
     for every round; the rows do not depend on ``partitions``."""
-    return G.top_ranked(pagerank_all_ranks(spark, root, partitions=partitions), TOP)
+    return _ranked_report(spark, root, partitions, out_dir)
+
+
+def pagerank_top100_timed(spark: SparkSession, root: str, partitions: int = 3, out_dir: str | None = None) -> DataFrame:
+    """The partitioned top 100 with the seconds that each round took.  Every
+    round is saved before the next begins, so no work moves between rounds."""
+    seconds: list[float] = []
+    top = _ranked_report(spark, root, partitions, out_dir, save_every=1, seconds=seconds)
+    return top.withColumn("round_seconds", F.array(*map(F.lit, seconds)))
+
+
+def _ranked_report(spark: SparkSession, root: str, partitions: int | None, out_dir: str | None, **how) -> DataFrame:
+    out = out_dir or scratch_path(spark, "pagerank-report")
+    edges = checked_edges(spark, root, out)
+    top = G.top_ranked(G.pagerank_ranks(edges, iterations=ITERATIONS, damping=DAMPING, partitions=partitions, **how), TOP)
+    write_delimited(top, f"{out}/top100")
+    return top
 
 
 def pagerank_resumed(spark: SparkSession, root: str, stops: tuple[int, ...] = (7, 18)) -> DataFrame:
     """Runs the 29 rounds as several calls that stop after the rounds in
     ``stops`` and resume from the saved ranks, ending as one uninterrupted run."""
-    edges = parsed_edges(spark, root)
+    edges = stored(parsed_edges(spark, root).select("src", "dst"), "links")
     state = scratch_path(spark, "pagerank-resume")
     for stop in stops:
         G.pagerank_ranks(edges, iterations=ITERATIONS, damping=DAMPING, state_dir=state, stop_after=stop)
@@ -133,7 +166,7 @@ def pagerank_partition_sweep(
     """Wall time of the partitioned top-100 PageRank for each partition count,
     with the leading page, to confirm every run gives the same answer."""
     rows = []
-    edges = parsed_edges(spark, root)
+    edges = stored(parsed_edges(spark, root).select("src", "dst"), "links")
     for p in partitions:
         t0 = time.perf_counter()
         top = G.top_ranked(G.pagerank_ranks(edges, iterations=ITERATIONS, damping=DAMPING, partitions=p), TOP)

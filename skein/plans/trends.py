@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skein.sources.tables import load_table, table_path
 from skein.streaming import posts as P
+from skein.streaming.sessions import reported_sessions, run_session_stream
 
 
 def posts(spark: SparkSession, root: str) -> DataFrame:
@@ -89,6 +90,15 @@ def post_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return P.read_output(spark, _streamed(spark, root), "ingest", P.INGEST_SCHEMA)
 
 
+def author_sessions_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Closed posting sessions of every author; ``out_dir`` holds the stream's tables."""
+    from skein.session import scratch_path
+
+    out = out_dir or scratch_path(spark, "sessions")
+    run_session_stream(spark, table_path(root, "posts"), out)
+    return reported_sessions(spark, out)
+
+
 def distinct_tags_per_window_approx(spark: SparkSession, root: str, bits: int = 14) -> DataFrame:
     """Estimated distinct tags per closed window (a HyperLogLog sketch of 2**bits registers), over the
     kept posts of the arrival-ordered late rule."""
@@ -192,3 +202,17 @@ POST_STREAM_INGEST_SQL = """
 SELECT post_id, arg_min(ts, arrived_at) AS ts, min(arrived_at) AS arrived_at, arg_min(author, arrived_at) AS author,
        arg_min(lang, arrived_at) AS lang, arg_min(text, arrived_at) AS text
 FROM posts GROUP BY post_id"""
+
+AUTHOR_SESSIONS_SQL = """
+WITH firsts AS (
+  SELECT post_id, arg_min(ts, arrived_at) AS ts, min(arrived_at) AS arrived_at, arg_min(author, arrived_at) AS author
+  FROM posts GROUP BY post_id
+), seen AS (
+  SELECT *, max(ts) OVER (ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS newest
+  FROM firsts
+), kept AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY author ORDER BY ts) >= INTERVAL 30 MINUTE, true) AS starts
+  FROM seen WHERE newest IS NULL OR ts >= newest - INTERVAL 2 MINUTE
+), numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY author ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM kept)
+SELECT author, min(ts) AS session_start, max(ts) AS session_end, count(*) AS posts FROM numbered GROUP BY author, session
+HAVING max(ts) + INTERVAL 32 MINUTE <= (SELECT max(ts) FROM kept)"""

@@ -264,7 +264,7 @@ class TrendState:
         return f"{self.out}/{table}"
 
 
-def _latest_state(spark: SparkSession, st: TrendState, batch_id: int):
+def latest_state(spark: SparkSession, st: TrendState, batch_id: int):
     """(open window counts, progress) saved by the latest committed batch
     before ``batch_id``; (None, Progress()) before the first batch."""
     from skein.sources.storage import is_committed, list_subdirs
@@ -297,7 +297,7 @@ def process_batch(
     new = batch.where("_new").drop("_new").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new.write.mode("overwrite").parquet(st.part("ingest", batch_id))
-        open_counts, prior = _latest_state(spark, st, batch_id)
+        open_counts, prior = latest_state(spark, st, batch_id)
         marked = mark_late(keyword_posts(new, keywords), prior, lateness_seconds).persist(StorageLevel.MEMORY_AND_DISK)
         late_rows(marked).write.mode("overwrite").parquet(st.part("late", batch_id))
         kept = marked.where(~F.col("late"))
