@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.text import utc_year
 from skein.operators import tabular as T
+from skein.operators.near_repeats import near_repeats
 from skein.sources.files import write_delimited
 from skein.sources.tables import load_table
 
@@ -133,6 +134,15 @@ def incident_year_changes(spark: SparkSession, root: str) -> DataFrame:
     return T.yearly_changes(cases.where("year is not null"), "year", "ccn", ["offense", "district"])
 
 
+def near_repeat_incidents(spark: SparkSession, root: str, metres: float = 400, days: int = 14) -> DataFrame:
+    """For every incident, how many cases of the same offence began close by in
+    the two weeks before, and when the last of them did.  Incidents without a
+    case number, offence, start or valid position are left out."""
+    placed = incidents(spark, root).where("latitude between -90 and 90 and longitude between -180 and 180").select(
+        F.col("ccn").alias("case"), F.col("offense").alias("kind"), F.col("start_date").alias("began"), "latitude", "longitude")
+    return near_repeats(placed.dropna(), metres, days).withColumnsRenamed({"case": "ccn", "kind": "offense", "began": "start_date"})
+
+
 def run_incident_report(spark: SparkSession, root: str, out_dir: str) -> None:
     """The incident job: merged table plus the tab-separated reports."""
     incident_files_merge(spark, root).write.mode("overwrite").parquet(f"{out_dir}/incidents_merged")
@@ -218,3 +228,21 @@ WITH cases AS (
     AND s.offense IS NOT DISTINCT FROM c.offense AND s.district IS NOT DISTINCT FROM c.district
 ), compared AS (SELECT *, lag(n) OVER (PARTITION BY level, offense, district ORDER BY year) AS n_before FROM filled)
 SELECT *, (n - n_before) / nullif(n_before, 0)::DOUBLE AS change FROM compared"""
+
+NEAR_REPEAT_INCIDENTS_SQL = """
+WITH records AS (
+  SELECT DISTINCT ccn, offense, start_date, latitude, longitude FROM incidents
+  WHERE ccn IS NOT NULL AND offense IS NOT NULL AND start_date IS NOT NULL
+    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), pairs AS (
+  SELECT a.*, b.ccn AS other, b.start_date AS other_start
+  FROM records a JOIN records b ON a.offense = b.offense AND a.ccn <> b.ccn
+    AND b.start_date < a.start_date AND b.start_date >= a.start_date - INTERVAL 336 HOUR
+  WHERE 2 * 6371000 * asin(sqrt(least(1, sin(radians(b.latitude - a.latitude) / 2) ** 2
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2))) <= 400
+), found AS (
+  SELECT ccn, offense, start_date, latitude, longitude, count(DISTINCT other) AS nearby_before, max(other_start) AS last_before
+  FROM pairs GROUP BY ALL
+)
+SELECT r.*, coalesce(nearby_before, 0) AS nearby_before, last_before
+FROM records r LEFT JOIN found USING (ccn, offense, start_date, latitude, longitude)"""

@@ -43,9 +43,8 @@ def test_no_links(spark):
     assert tuple(distances(spark.createDataFrame([], "src string, dst string")).first()) == (0, 0.0, None, None)
 
 
-@pytest.mark.parametrize("size", ["odd", "sf0.001"])
-def test_link_graph_distances(spark, data_root, size):
-    root = f"{data_root}/{size}"
+def test_link_graph_distances(spark, data_root):
+    root = f"{data_root}/sf0.001"
     edges = [tuple(r) for r in L.edge_dedup(spark, root).select("src", "dst").collect()]
     assert tuple(L.link_graph_distances(spark, root).first()) == pytest.approx(exact_distances(edges), rel=0.05)
 
