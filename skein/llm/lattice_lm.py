@@ -156,6 +156,20 @@ def count_training(documents: DataFrame, model: bytes) -> DataFrame:
     return counted.groupBy("kind", "key").agg(F.sum("count").alias("count")).where("count > 0")
 
 
+def frequent_from(words: DataFrame, limit: int) -> int:
+    """A count that at most ``limit`` words reach, found from the number of words
+    per eighth of a doubling of the count, so that no task sorts words."""
+    step = F.floor(F.log2("count") * 8)
+    steps = words.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("count").alias("least")).collect()
+    reached, least = 0, None
+    for s in sorted(steps, key=lambda s: -s["step"]):
+        reached += s["words"]
+        if reached > limit:
+            break
+        least = s["least"]
+    return least or 2**63 - 1
+
+
 def score_documents(documents: DataFrame, training: DataFrame, model: bytes) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every
     document; both scores are log10 probabilities.
@@ -176,7 +190,7 @@ def score_documents(documents: DataFrame, training: DataFrame, model: bytes) ->
     pieces = weigh_pieces(model, {r["key"]: r["count"] for r in counts.where("kind = 'piece'").collect()}, ends)
     unseen = ((totals["word"]["once"] if "word" in totals else 0) + 1) / (n + 1)
     per_count = (1 - unseen) / max(n, 1)
-    top = words.orderBy(F.desc("count"), "key").limit(FREQUENT_WORDS).toArrow().sort_by("key")
+    top = words.where(F.col("count") >= frequent_from(words, FREQUENT_WORDS)).toArrow().sort_by("key")
     shared = spark.sparkContext.broadcast((pieces, top["key"].to_numpy(), top["count"].to_numpy()))
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

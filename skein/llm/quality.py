@@ -33,6 +33,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 MIN_CHARACTERS_JUDGED = 100
+#: Documents that a language needs before its texts are compared with what is usual in it.
+MIN_REFERENCE_DOCUMENTS = 20
 MIN_WORDS_JUDGED = 100
 MAX_CHARACTER_DISTANCE = 0.2
 MAX_WORD_DISTANCE = 0.27
@@ -158,8 +160,8 @@ def _base_failed(counts: Column) -> Column:
 
 def language_references(documents: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """The usual character and common-word histograms of each language: mean
-    shares over its documents that pass the base rules.  One row per language
-    reaches the driver."""
+    shares over its documents that pass the base rules, if there are at least
+    MIN_REFERENCE_DOCUMENTS.  One row per language reaches the driver."""
     counts = F.col("counts")
     share = lambda column, k, total: F.avg(counts[column][k] / total)
     rows = (
@@ -171,7 +173,9 @@ def language_references(documents: DataFrame) -> dict[str, tuple[np.ndarray, np.
         .agg(
             F.array(*(share("characters", k, F.col("n_characters")) for k in range(8))).alias("characters"),
             F.array(*(share("common", k, counts["n_words"]) for k in range(len(_listed_words())))).alias("common"),
+            F.count("*").alias("documents"),
         )
+        .where(F.col("documents") >= MIN_REFERENCE_DOCUMENTS)
         .collect()
     )
     return {r["lang"]: (np.array(r["characters"]), np.array(r["common"])) for r in rows}

@@ -170,10 +170,21 @@ def test_clean_texts_of_any_language_are_kept(spark):
     latin, cyrillic = "abcdefghilmnoprstu", "абвгдежзиклмнопрст"
     rows = [(k, write(latin), "en") for k in range(50)] + [(k, write(cyrillic), "ru") for k in range(50, 100)]
     rows += [(100, write("0123456789#"), "en"), (101, write("0123456789#"), "ru"), (102, write(cyrillic), None)]
+    rows += [(103 + k, write("αβγδεζηθικλμ"), "el") for k in range(3)]
     judged = {r.doc_id: r.quality for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert [k for k, q in judged.items() if not q.kept] == [100, 101]
     assert all(judged[k].word_distance is None and judged[k].character_distance < 0.2 for k in range(50, 100))
     assert judged[102].character_distance is None and judged[0].word_distance is not None
+    assert all(judged[k].character_distance is None for k in range(103, 106))
+
+
+def test_frequent_words_stay_within_their_limit(spark):
+    counts = [1] * 50 + [2] * 20 + [40, 41, 700]
+    words = spark.createDataFrame([(c,) for c in counts], "count long")
+    for limit in (0, 1, 3, 25, 73):
+        least = lattice_lm.frequent_from(words, limit)
+        chosen = sum(c >= least for c in counts)
+        assert chosen <= limit and (chosen or limit < 1)
 
 
 def test_js_distance_bounds():
