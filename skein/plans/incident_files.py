@@ -73,9 +73,9 @@ def import_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Writes the typed rows to ``incidents`` and the bad lines to
     ``bad_lines`` under ``out_dir``; returns the written rows."""
     parsed = parse_incident_lines(lines)
-    parsed.where("bad").select("source_file", "line_no", "line").write.mode("overwrite").parquet(f"{out_dir}/bad_lines")
+    parsed.where("bad").select("source_file", "line_no", "line").write.parquet(f"{out_dir}/bad_lines")
     good = parsed.where("not bad").select("source_file", "line_no", *INCIDENT_COLUMNS)
-    good.write.mode("overwrite").parquet(f"{out_dir}/incidents")
+    good.write.parquet(f"{out_dir}/incidents")
     return lines.sparkSession.read.schema(good.schema).parquet(f"{out_dir}/incidents")
 
 

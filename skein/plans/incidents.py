@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from skein.functions.text import utc_year
 from skein.operators import tabular as T
 from skein.operators.near_repeats import near_repeats
-from skein.sources.files import write_delimited
+from skein.session import scratch_path
+from skein.sources.files import reported
+from skein.sources.storage import written
 from skein.sources.tables import load_table
 
 # the columns of every yearly file, in header order
@@ -52,9 +54,17 @@ def file_2013(spark: SparkSession, root: str) -> DataFrame:
     return incidents(spark, root).where(F.col("source_file") == FILE_2013)
 
 
-def incident_files_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Every row of every yearly file, unchanged, with the file's year."""
-    return with_file_year(check_same_header(incidents(spark, root)).select(*INCIDENT_COLUMNS, "source_file"))
+def _report(report: DataFrame, out_dir: str | None, name: str, *order: F.Column) -> DataFrame:
+    """The rows of a report, also written as text to ``out_dir``/``name``, by
+    default in a new folder in the checkpoint folder."""
+    return reported(report, f"{out_dir or scratch_path(report.sparkSession, 'incidents')}/{name}", *order)
+
+
+def incident_files_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every row of every yearly file, unchanged, with the file's year; written
+    as a table to ``out_dir``/incidents_merged."""
+    rows = with_file_year(check_same_header(incidents(spark, root)).select(*INCIDENT_COLUMNS, "source_file"))
+    return written(rows, f"{out_dir or scratch_path(spark, 'incidents')}/incidents_merged")
 
 
 def incident_extract_2013(spark: SparkSession, root: str) -> DataFrame:
@@ -64,25 +74,26 @@ def incident_extract_2013(spark: SparkSession, root: str) -> DataFrame:
     return extract
 
 
-def offense_counts_2013(spark: SparkSession, root: str) -> DataFrame:
-    return T.frequency_table(file_2013(spark, root), "offense")
+def offense_counts_2013(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    counts = T.count_by_keys(file_2013(spark, root), "offense")
+    return _report(counts, out_dir, "offense_counts_2013", F.col("n").desc(), F.col("offense").asc_nulls_last())
 
 
-def busiest_shift_2013(spark: SparkSession, root: str) -> DataFrame:
-    return T.most_frequent(file_2013(spark, root), "shift")
+def busiest_shift_2013(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _report(T.most_frequent(file_2013(spark, root), "shift"), out_dir, "busiest_shift_2013")
 
 
-def offense_shift_modes_2013(spark: SparkSession, root: str) -> DataFrame:
-    return T.group_modes(file_2013(spark, root), "offense", "shift").orderBy(
-        F.col("n").desc(), F.col("offense"), F.col("shift").asc_nulls_last()
-    )
+def offense_shift_modes_2013(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    modes = T.group_modes(file_2013(spark, root), "offense", "shift")
+    order = F.col("n").desc(), F.col("offense"), F.col("shift").asc_nulls_last()
+    return _report(modes, out_dir, "offense_shift_modes_2013", *order)
 
 
-def gun_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+def gun_share_by_year(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Each report year's share of all 'GUN' incidents (over all years)."""
     guns = incidents(spark, root).where(F.col("method") == "GUN")
     counts = T.count_by_keys(guns.select(utc_year(F.col("report_dat")).alias("year")), "year")
-    return T.share_of_total(counts, "n", "fraction").orderBy("year")
+    return _report(T.share_of_total(counts, "n", "fraction"), out_dir, "gun_share_by_year", F.col("year"))
 
 
 def method_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -145,11 +156,8 @@ def near_repeat_incidents(spark: SparkSession, root: str, metres: float = 400, d
 
 def run_incident_report(spark: SparkSession, root: str, out_dir: str) -> None:
     """The incident job: merged table plus the tab-separated reports."""
-    incident_files_merge(spark, root).write.mode("overwrite").parquet(f"{out_dir}/incidents_merged")
-    write_delimited(offense_counts_2013(spark, root), f"{out_dir}/offense_counts_2013")
-    write_delimited(busiest_shift_2013(spark, root), f"{out_dir}/busiest_shift_2013")
-    write_delimited(offense_shift_modes_2013(spark, root), f"{out_dir}/offense_shift_modes_2013")
-    write_delimited(gun_share_by_year(spark, root), f"{out_dir}/gun_share_by_year")
+    for step in (incident_files_merge, offense_counts_2013, busiest_shift_2013, offense_shift_modes_2013, gun_share_by_year):
+        step(spark, root, out_dir)
 
 
 # ---- reference SQL (DuckDB) over the stored tables -------------------------

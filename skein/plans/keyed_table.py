@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from skein.functions.text import numeral_value
 from skein.operators import keyed as K
 from skein.operators.tabular import top_k_per_group
+from skein.session import scratch_path
+from skein.sources.storage import written
 from skein.sources.tables import load_table
 
 CELLS = ("bgram", "year", "match_count", "volume_count")
@@ -39,12 +41,22 @@ def bad_line(df: DataFrame) -> F.Column:
     return cond
 
 
-def ngram_tsv_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Good lines with their four fields unchanged; lines missing a field are skipped."""
+def good_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines with all four fields, unchanged."""
     df = ngram_rows(spark, root)
     return df.where(~bad_line(df))
 
 
+def ngram_tsv_parse(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Good lines with their four fields unchanged.  Lines missing a field are
+    written to ``out_dir``/quarantine/lines, their number per file to
+    ``out_dir``/quarantine/counts."""
+    base = out_dir or scratch_path(spark, "ngram-lines")
+    bad = written(ngram_quarantine(spark, root), f"{base}/quarantine/lines")
+    bad.groupBy("source_file").agg(F.count(F.lit(1)).alias("bad_lines")).write.parquet(f"{base}/quarantine/counts")
+    return good_lines(spark, root)
+
+
 def ngram_quarantine(spark: SparkSession, root: str) -> DataFrame:
     df = ngram_rows(spark, root)
     return df.where(bad_line(df))
@@ -68,7 +80,7 @@ def word_usage_history(spark: SparkSession, root: str) -> DataFrame:
 
     Lines count if their year is a whole number and their match count a whole
     number above 0; '120.0' is 120.  A year beyond 32 bits doesn't count."""
-    lines = ngram_tsv_parse(spark, root).select("bgram", whole_number("year").try_cast("int").alias("year"), whole_number("match_count").alias("n"))
+    lines = good_lines(spark, root).select("bgram", whole_number("year").try_cast("int").alias("year"), whole_number("match_count").alias("n"))
     yearly = lines.where("year is not null and n > 0").groupBy("bgram", "year").agg(F.sum("n").alias("n"))
     totals = yearly.groupBy("year").agg(F.sum("n").alias("all_words"))
     share = F.struct((F.col("n") / F.col("all_words")).alias("share"), (-F.col("year")).alias("minus_year"))
@@ -88,7 +100,7 @@ def words_of_the_decade(spark: SparkSession, root: str, top: int = 10) -> DataFr
 
     Lines count as in ``word_usage_history``, for the years 1 to 9999.  Growth is
     compared in whole numbers, so that ties don't depend on rounding."""
-    lines = ngram_tsv_parse(spark, root).select("bgram", whole_number("year").alias("year"), whole_number("match_count").alias("n"))
+    lines = good_lines(spark, root).select("bgram", whole_number("year").alias("year"), whole_number("match_count").alias("n"))
     decade = (F.col("year") - F.col("year") % 10).cast("int")
     counts = lines.where("year between 1 and 9999 and n > 0").groupBy("bgram", decade.alias("decade")).agg(F.sum("n").alias("n"))
     totals = counts.groupBy("decade").agg(F.sum("n").alias("words"))
@@ -120,7 +132,7 @@ def row_keys_for_files(spark: SparkSession, paths, start: int = 0) -> DataFrame:
     return keyed.select((F.col("pos") + F.lit(start)).cast("string").alias("row_key"), "source_file", "line_no", *CELLS)
 
 
-def ngram_bulk_load(spark: SparkSession, root: str) -> DataFrame:
+def loaded_table(spark: SparkSession, root: str) -> DataFrame:
     """Good lines keyed by row_key, in key ranges sorted by key.
 
     Each source file is one load; a later file (in name order) would win a
@@ -133,12 +145,18 @@ def ngram_bulk_load(spark: SparkSession, root: str) -> DataFrame:
     return K.reduce_cells(cells, CELLS, "row_key", "_order", load_tasks(spark))
 
 
+def ngram_bulk_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the loaded table as version 1 under ``out_dir``/table and the
+    skipped lines to ``out_dir``/quarantine/lines; returns the stored version."""
+    base = out_dir or scratch_path(spark, "keyed-table")
+    ngram_quarantine(spark, root).write.parquet(f"{base}/quarantine/lines")
+    return written(loaded_table(spark, root), f"{base}/table/v=0001")
+
+
 def keyed_range_partition(spark: SparkSession, root: str) -> DataFrame:
     """Stores the loaded table in 12 key ranges, each apart, and describes them."""
-    from skein.session import scratch_path
-
     path = scratch_path(spark, "key-ranges")
-    stored = K.store_key_ranges(ngram_bulk_load(spark, root), path, RANGES)
+    stored = K.store_key_ranges(loaded_table(spark, root), path, RANGES)
     return K.describe_key_ranges(stored).orderBy("part")
 
 
@@ -146,8 +164,18 @@ def cell_puts(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "cell_puts").select("seq", "row_key", "column_name", "value")
 
 
-def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return K.upsert_cells(ngram_bulk_load(spark, root), cell_puts(spark, root), CELLS, parts=load_tasks(spark))
+def edited_table(spark: SparkSession, root: str) -> DataFrame:
+    """The loaded table after all puts, without storing a version."""
+    return K.upsert_cells(loaded_table(spark, root), cell_puts(spark, root), CELLS, parts=load_tasks(spark))
+
+
+def keyed_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Loads the table, applies all puts and writes the result as version 2;
+    unusable puts go to ``out_dir``/quarantine/puts."""
+    base = out_dir or scratch_path(spark, "keyed-table")
+    loaded, puts = ngram_bulk_load(spark, root, base), cell_puts(spark, root)
+    K.invalid_puts(puts, CELLS).write.parquet(f"{base}/quarantine/puts")
+    return written(K.upsert_cells(loaded, puts, CELLS, parts=load_tasks(spark)), f"{base}/table/v=0002")
 
 
 def put_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -155,55 +183,44 @@ def put_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_get(spark: SparkSession, root: str) -> DataFrame:
-    return K.get_rows(keyed_upsert(spark, root), cell_puts(spark, root))
+    return K.get_rows(edited_table(spark, root), cell_puts(spark, root))
 
 
 def keyed_scan_numeric(spark: SparkSession, root: str) -> DataFrame:
-    return K.scan_numeric(keyed_upsert(spark, root), {"year": SCAN_YEAR}, {"match_count": SCAN_MIN_MATCHES})
+    return K.scan_numeric(edited_table(spark, root), {"year": SCAN_YEAR}, {"match_count": SCAN_MIN_MATCHES})
 
 
 def keyed_scan_binary(spark: SparkSession, root: str) -> DataFrame:
-    return K.scan_binary(keyed_upsert(spark, root), {"year": str(SCAN_YEAR)}, {"match_count": str(SCAN_MIN_MATCHES)})
+    return K.scan_binary(edited_table(spark, root), {"year": str(SCAN_YEAR)}, {"match_count": str(SCAN_MIN_MATCHES)})
+
+
+def without_rows(spark: SparkSession, edited: DataFrame, found: DataFrame, base: str) -> DataFrame:
+    """Writes the edited table without the found rows as version 3."""
+    left = K.delete_rows(edited, found).repartitionByRange(load_tasks(spark), "row_key").sortWithinPartitions("row_key")
+    return written(left, f"{base}/table/v=0003")
 
 
-def keyed_delete_rows(spark: SparkSession, root: str) -> DataFrame:
-    edited = keyed_upsert(spark, root)
+def keyed_delete_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Deletes the rows that the byte-comparing scan finds from the edited table."""
+    base = out_dir or scratch_path(spark, "keyed-table")
+    edited = keyed_upsert(spark, root, base)
     found = K.scan_binary(edited, {"year": str(SCAN_YEAR)}, {"match_count": str(SCAN_MIN_MATCHES)})
-    return K.delete_rows(edited, found)
+    return without_rows(spark, edited, found, base)
 
 
 def keyed_table_session(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Load, put, get, scan and delete, each step read from the version the
     previous step wrote.  Returns the final version."""
-    from skein.session import scratch_path
-
     base = out_dir or scratch_path(spark, "keyed-table")
-    load_table_v = f"{base}/table/v=0001"
-    ngram_quarantine(spark, root).write.mode("overwrite").parquet(f"{base}/quarantine/lines")
-    ngram_bulk_load(spark, root).write.mode("overwrite").parquet(load_table_v)
-    loaded = spark.read.parquet(load_table_v)
-
-    puts = cell_puts(spark, root)
-    K.invalid_puts(puts, CELLS).write.mode("overwrite").parquet(f"{base}/quarantine/puts")
-    edited_v = f"{base}/table/v=0002"
-    K.upsert_cells(loaded, puts, CELLS, parts=load_tasks(spark)).write.mode("overwrite").parquet(edited_v)
-    edited = spark.read.parquet(edited_v)
-
-    K.get_rows(edited, puts).write.mode("overwrite").parquet(f"{base}/reports/get")
+    edited = keyed_upsert(spark, root, base)
+    K.get_rows(edited, cell_puts(spark, root)).write.parquet(f"{base}/reports/get")
     found = K.scan_numeric(edited, {"year": SCAN_YEAR}, {"match_count": SCAN_MIN_MATCHES})
-    found.write.mode("overwrite").parquet(f"{base}/reports/scan")
-    found = spark.read.parquet(f"{base}/reports/scan")
-    final_v = f"{base}/table/v=0003"
-    K.delete_rows(edited, found).repartitionByRange(load_tasks(spark), "row_key").sortWithinPartitions("row_key") \
-        .write.mode("overwrite").parquet(final_v)
-    return spark.read.parquet(final_v)
+    return without_rows(spark, edited, written(found, f"{base}/reports/scan"), base)
 
 
 def keyed_table_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Every cell that an editing session changed: its text in the loaded table
     and in the session's final version, for checking and undoing the session."""
-    from skein.session import scratch_path
-
     base = out_dir or scratch_path(spark, "keyed-table")
     final = keyed_table_session(spark, root, base)
     return K.changed_cells(spark.read.parquet(f"{base}/table/v=0001"), final, CELLS)

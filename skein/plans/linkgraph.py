@@ -65,8 +65,9 @@ def edge_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantined_lines(spark, root)
 
 
-def edge_list_parse(spark: SparkSession, root: str) -> DataFrame:
-    return parsed_edges(spark, root)
+def edge_list_parse(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted edges; the malformed lines go to ``out_dir``/quarantine."""
+    return checked_edges(spark, root, out_dir or scratch_path(spark, "edge-list"))
 
 
 def edge_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -91,12 +92,12 @@ def rank_contributions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checked_edges(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Accepted edges (src, dst), parsed once and stored; the malformed lines go
+    """Accepted edges (crawl_file, line_no, src, dst), parsed once and stored; the malformed lines go
     to ``out_dir``/quarantine."""
     lines = stored(classified_lines(spark, root).where(F.col("kind") != G.COMMENT_KIND), "link-lines")
     rejected = G.rejected_lines(lines).select("crawl_file", "line_no", "line", "reason")
     rejected.write.parquet(f"{out_dir}/quarantine")
-    return G.accepted_edges(lines).select("src", "dst")
+    return G.accepted_edges(lines).select("crawl_file", "line_no", "src", "dst")
 
 
 def link_graph_bowtie(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -215,14 +216,6 @@ def link_graph_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_pagerank(spark: SparkSession, root: str, out_dir: str, partitions: int | None = None) -> DataFrame:
-    """The link-analysis job: parse, quarantine, 29 rounds, top 100 as TSV."""
-    quarantined_lines(spark, root).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    top = G.top_ranked(pagerank_all_ranks(spark, root, partitions), TOP)
-    write_delimited(top, f"{out_dir}/top100")
-    return top
-
-
 # ---- reference SQL (DuckDB) over the stored tables -------------------------
 
 _EDGES_SQL = r"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from skein.operators import recommend as R
 from skein.operators.activity import active_users, add_active_days
 from skein.session import scratch_path
+from skein.sources.files import reported
+from skein.sources.storage import written
 from skein.sources.tables import load_table
 
 RANK, ITERATIONS, REG, SEED = 50, 10, 0.01, 42
@@ -43,13 +45,21 @@ def rating_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return bad.unionByName(unknown)
 
 
-def ratings_parse(spark: SparkSession, root: str) -> DataFrame:
+def clean_ratings(spark: SparkSession, root: str) -> DataFrame:
     """One latest valid rating per (user, movie); equal times go to the larger rating."""
     valid = raw_ratings(spark, root).where(_valid_rating()).join(movies(spark, root), "movie_id", "left_semi")
     latest = valid.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating")).alias("l"))
     return latest.select("user_id", "movie_id", F.col("l.rating").alias("rating"), F.col("l.rated_at").alias("rated_at"))
 
 
+def ratings_parse(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The clean ratings, written to ``out_dir``/clean_ratings; unusable ones go
+    to ``out_dir``/quarantine."""
+    base = out_dir or scratch_path(spark, "ratings")
+    rating_quarantine(spark, root).write.parquet(f"{base}/quarantine")
+    return written(clean_ratings(spark, root), f"{base}/clean_ratings")
+
+
 def ratings_summary(spark: SparkSession, root: str) -> DataFrame:
     return raw_ratings(spark, root).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"),
@@ -62,9 +72,9 @@ def ratings_summary_approx(spark: SparkSession, root: str, rsd: float = 0.005) -
         F.approx_count_distinct("movie_id", rsd).alias("n_movies_est"))
 
 
-def trained_model(spark: SparkSession, root: str):
-    # ALS caches its own rating blocks, so the clean ratings are not cached here
-    clean = ratings_parse(spark, root)
+def trained_model(spark: SparkSession, root: str, out_dir: str | None = None):
+    """The factor model and the stored clean ratings that it was trained on."""
+    clean = ratings_parse(spark, root, out_dir)
     return R.train_als(clean, RANK, ITERATIONS, REG, SEED), clean
 
 
@@ -82,25 +92,33 @@ def als_score_pairs(spark: SparkSession, root: str) -> DataFrame:
 def als_candidate_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Each chosen user with every movie of the clean ratings (an explode of the
     fixed user list per movie, not a join)."""
-    movies_rated = ratings_parse(spark, root).select("movie_id").distinct()
+    movies_rated = clean_ratings(spark, root).select("movie_id").distinct()
     users = F.array(*[F.lit(u).cast("bigint") for u in CHOSEN_USERS])
     return movies_rated.select(F.explode(users).alias("user_id"), "movie_id")
 
 
-def movie_recommend_top10(spark: SparkSession, root: str) -> DataFrame:
-    model, clean = trained_model(spark, root)
+def _chosen_top10(model, clean: DataFrame, base: str) -> DataFrame:
     users = clean.select("user_id").where(F.col("user_id").isin(list(CHOSEN_USERS))).distinct()
-    return R.recommend_for_users(model, users, TOP)
+    return reported(R.recommend_for_users(model, users, TOP), f"{base}/top10")
 
 
-def recommend_all_users(spark: SparkSession, root: str) -> DataFrame:
-    model, _ = trained_model(spark, root)
-    return R.recommend_all(model, TOP)
+def movie_recommend_top10(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The ten best-scored movies of the chosen users, also written as text to
+    ``out_dir``/top10 beside the clean and the unusable ratings."""
+    base = out_dir or scratch_path(spark, "recommendations")
+    return _chosen_top10(*trained_model(spark, root, base), base)
+
+
+def recommend_all_users(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The ten best-scored movies of every user, written to ``out_dir``/recommendations."""
+    base = out_dir or scratch_path(spark, "recommendations")
+    model, _ = trained_model(spark, root, base)
+    return written(R.recommend_all(model, TOP), f"{base}/recommendations")
 
 
 def similar_movies_top10(spark: SparkSession, root: str) -> DataFrame:
     """For every movie, the ten that the same users rate most alike."""
-    return R.similar_items(ratings_parse(spark, root), TOP)
+    return R.similar_items(clean_ratings(spark, root), TOP)
 
 
 def active_raters_by_day(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -112,7 +130,7 @@ def active_raters_by_day(spark: SparkSession, root: str, store: str | None = Non
 
 
 def mean_rating_baseline_mse(spark: SparkSession, root: str) -> DataFrame:
-    return R.item_mean_error(ratings_parse(spark, root))
+    return R.item_mean_error(clean_ratings(spark, root))
 
 
 def als_training_mse(spark: SparkSession, root: str) -> DataFrame:
@@ -121,15 +139,20 @@ def als_training_mse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def als_cross_validate(spark: SparkSession, root: str) -> DataFrame:
-    _, table = R.cross_validate(ratings_parse(spark, root), REG_GRID, folds=2, parallelism=2, seed=SEED)
+    _, table = R.cross_validate(clean_ratings(spark, root), REG_GRID, folds=2, parallelism=2, seed=SEED)
     return table.orderBy(F.col("reg").desc())
 
 
-def als_predict_training(spark: SparkSession, root: str) -> DataFrame:
-    """Tune, refit the best regularisation on all clean ratings, score every clean rating."""
-    clean = ratings_parse(spark, root).persist()
-    cv_model, _ = R.cross_validate(clean, REG_GRID, folds=2, parallelism=2, seed=SEED)
-    return R.score_ratings(cv_model.bestModel, clean.select("user_id", "movie_id", "rating"))
+def als_predict_training(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The tuning job: cross-validate the grid, refit the best regularisation on
+    all clean ratings and score each of them.  Writes clean and unusable
+    ratings, the grid's errors and the predictions under ``out_dir``."""
+    base = out_dir or scratch_path(spark, "tuning")
+    clean = ratings_parse(spark, root, base)
+    cv_model, table = R.cross_validate(clean, REG_GRID, folds=2, parallelism=2, seed=SEED)
+    table.write.parquet(f"{base}/grid")
+    scored = R.score_ratings(cv_model.bestModel, clean.select("user_id", "movie_id", "rating"))
+    return written(scored, f"{base}/predictions")
 
 
 def split_latest(clean: DataFrame) -> DataFrame:
@@ -149,11 +172,9 @@ def recommender_holdout(spark: SparkSession, root: str, out_dir: str | None = No
     folder in the checkpoint folder.  A held-out rating is scored if its movie
     has a training rating; then its user has one too, so every prediction
     exists."""
-    from skein.session import scratch_path
-
     base = out_dir or scratch_path(spark, "holdout")
     rating_quarantine(spark, root).write.parquet(f"{base}/quarantine")
-    split_latest(ratings_parse(spark, root)).write.parquet(f"{base}/split")
+    split_latest(clean_ratings(spark, root)).write.parquet(f"{base}/split")
     split = spark.read.parquet(f"{base}/split")
     training = split.where(~F.col("held_out"))
 
@@ -171,29 +192,12 @@ def recommender_holdout(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 def run_recommendations(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """The recommendation job: validate, report counts, train, write the top 10s."""
-    from skein.sources.files import write_delimited
-
-    rating_quarantine(spark, root).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    ratings_parse(spark, root).write.mode("overwrite").parquet(f"{out_dir}/clean_ratings")
-    ratings_summary(spark, root).write.mode("overwrite").parquet(f"{out_dir}/summary")
-    top = movie_recommend_top10(spark, root)
-    write_delimited(top, f"{out_dir}/top10")
-    recommend_all_users(spark, root).write.mode("overwrite").parquet(f"{out_dir}/recommendations")
-    return top
-
-
-def run_tuning(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """The tuning job: cross-validate the grid, refit the best setting on all
-    clean ratings and write the grid table and the training predictions."""
-    clean = ratings_parse(spark, root)
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean_ratings")
-    clean = spark.read.parquet(f"{out_dir}/clean_ratings")
-    cv_model, table = R.cross_validate(clean, REG_GRID, folds=2, parallelism=2, seed=SEED)
-    table.write.mode("overwrite").parquet(f"{out_dir}/grid")
-    scored = R.score_ratings(cv_model.bestModel, clean.select("user_id", "movie_id", "rating"))
-    scored.write.mode("overwrite").parquet(f"{out_dir}/predictions")
-    return spark.read.parquet(f"{out_dir}/predictions")
+    """The recommendation job: validate, count, train once and write the top
+    tens of the chosen users and of all users."""
+    ratings_summary(spark, root).write.parquet(f"{out_dir}/summary")
+    model, clean = trained_model(spark, root, out_dir)
+    written(R.recommend_all(model, TOP), f"{out_dir}/recommendations")
+    return _chosen_top10(model, clean, out_dir)
 
 
 # ---- reference SQL (DuckDB) over the stored tables -------------------------

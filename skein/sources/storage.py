@@ -42,7 +42,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a new folder in the shared checkpoint folder and read
     it back: later steps neither compute it again nor depend on an executor."""
-    path = scratch_path(df.sparkSession, label)
+    return written(df, scratch_path(df.sparkSession, label))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and return the stored rows."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
