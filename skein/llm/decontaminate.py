@@ -4,12 +4,13 @@ Texts are compared as sets of five-word shingles.  An item counts as leaked
 into a document that contains at least 80 % of the item's shingles.
 
 The search is a MinHash containment search.  Each of k hash functions picks
-one shingle of an item, its minimum; a document that contains a share c of
-the item contains such a pick with probability c, however long the document
-is.  With 12 picks, a document holding 80 % of an item misses all of them
-with a probability of about 4 in a billion.  Items are partitioned by size:
-a document is only searched for the size classes that it is long enough to
-contain.  Candidates are confirmed on all shingles of both sides.
+one shingle of an item, its minimum, from the half of its shingles that the
+fewest items share; a stock phrase common to many items so leads nowhere.  A
+document that holds 80 % of an item holds at least 60 % of that half, however
+long the document is, and misses all 16 picks with a probability below one in
+a million.  Items are partitioned by size: a document is only searched for the
+size classes that it is long enough to contain.  Candidates are confirmed on
+all shingles of both sides; those of a document are computed once.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from skein.sources.tables import load_table
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-PICKS = 12
+PICKS = 16
 
 
 def shingle_hashes(text: Column, size: int = SHINGLE_WORDS) -> Column:
@@ -49,6 +50,20 @@ def document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def item_picks(wanted: DataFrame, picks: int = PICKS) -> DataFrame:
+    """The minima of ``picks`` hash functions over the rarer half of every
+    item's shingles, one row each: item_key, size_class and shingle."""
+    held = wanted.select("item_key", F.explode("shingles").alias("shingle"))
+    shared = staged(held.groupBy("shingle").agg(F.count("*").alias("items")).where("items > 1"), "leak-shared-shingles")
+    by_items = F.sort_array(F.collect_list(F.struct(F.coalesce("items", F.lit(1)).alias("items"), "shingle")))
+    ranked = held.join(broadcast_if_small(shared), "shingle", "left").groupBy("item_key").agg(by_items["shingle"].alias("all"))
+    n = F.size("all")
+    rare = ranked.select("item_key", _size_class(n).alias("size_class"), F.slice("all", F.lit(1), F.ceil(n / 2).cast("int")).alias("rare"))
+    pick = lambda k: F.array_min(F.transform("rare", lambda s: F.struct(F.xxhash64(s, k).alias("rank"), s.alias("s"))))["s"]
+    chosen = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(picks)), pick))
+    return rare.select("item_key", "size_class", F.explode(chosen).alias("shingle"))
+
+
 def _leaks(documents: DataFrame, items: DataFrame, containment: float, picks: int) -> DataFrame:
     """Every leak with the ``doc_key`` of its document.  Rows are told apart by
     id and text together, so ids may repeat or be NULL."""
@@ -62,15 +77,7 @@ def _leaks(documents: DataFrame, items: DataFrame, containment: float, picks: in
         .withColumn("item_shingles", F.size("shingles")),
         "leak-items",
     )
-    pick = lambda k: F.array_min(F.transform("shingles", lambda s: F.struct(F.xxhash64(s, k).alias("rank"), s.alias("s"))))["s"]
-    sketches = staged(
-        wanted.select(
-            "item_key",
-            _size_class(F.col("item_shingles")).alias("size_class"),
-            F.explode(F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(picks)), pick))).alias("shingle"),
-        ),
-        "leak-sketches",
-    )
+    sketches = staged(item_picks(wanted, picks), "leak-sketches")
     hashed = documents.select("doc_key", shingle_hashes(F.col("text")).alias("hashes"))
     longest = _size_class(F.greatest(F.size("hashes"), F.lit(1)) / F.lit(containment))
     candidates = staged(
@@ -80,12 +87,17 @@ def _leaks(documents: DataFrame, items: DataFrame, containment: float, picks: in
         .select("doc_key", "item_key").distinct(),
         "leak-candidates",
     )
+    matched = staged(
+        documents.join(broadcast_if_small(candidates), "doc_key", "left_semi")
+        .select("doc_key", "doc_id", shingle_hashes(F.col("text")).alias("hashes")),
+        "leak-documents",
+    )
     return (
-        documents.join(broadcast_if_small(candidates), "doc_key")
+        matched.join(broadcast_if_small(candidates), "doc_key")
         .join(broadcast_if_small(wanted, 10_000), "item_key")
         .select(
             "doc_key", "doc_id", "item_id", "item_shingles",
-            F.size(F.array_intersect("shingles", shingle_hashes(F.col("text")))).alias("shared_shingles"),
+            F.size(F.array_intersect("shingles", "hashes")).alias("shared_shingles"),
         )
         .withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
         .where(F.col("containment") >= containment)

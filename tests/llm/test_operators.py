@@ -77,6 +77,17 @@ def test_one_of_each_group_keeps_columns_and_one_of_repeated_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
 
 
+def test_a_phrase_shared_by_many_items_finds_no_candidates(spark):
+    stock = "choose the one right answer to this question "
+    items = spark.createDataFrame([(i, stock + " ".join(f"w{i}x{k}" for k in range(12))) for i in range(30)], "item_id long, text string")
+    hashes = decontaminate.shingle_hashes(F.col("text"))
+    picks = decontaminate.item_picks(items.select(F.col("item_id").alias("item_key"), hashes.alias("shingles")))
+    assert picks.groupBy("shingle").count().where("count > 1").count() == 0
+    assert picks.select("item_key").distinct().count() == 30
+    docs = spark.createDataFrame([(1, "so " + stock + "and no more"), (2, "so " + items.collect()[7].text + " end")], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()] == [(2, 7)]
+
+
 def test_leaks_match_set_containment(spark):
     items = [" ".join(word_list(s, n)) for s, n in ((1, 12), (2, 30), (3, 60))] + [None, "", "one"]
     long_text = " ".join(word_list(9, 4000, 9000))
