@@ -10,9 +10,12 @@ the work of 396.  Two sets at the threshold share no key with a probability
 of about 2 in 10,000, and far less above it.
 
 Documents that share keys form clusters.  All links inside a cluster are
-confirmed on the full sets; a large cluster is cut into blocks, and every
-pair of blocks is one task of bounded size.  Tasks return only as many links
-as are needed to connect what is linked, never all pairs.
+confirmed on the full sets; a large cluster is cut into blocks, and a pair of
+blocks is one task of bounded size.  Its members are first compared with a few
+pivots among them.  What a pivot links is connected already, so afterwards only
+blocks that may still be apart meet, and a group of near copies of one text
+costs in proportion to its size.  Tasks return only as many links as are needed
+to connect what is linked, never all pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.llm.components import connected_components
@@ -34,6 +37,8 @@ SIMILAR_PERCENT = 85
 COLLECTIONS, MINIMA = 12, 3
 #: Shingles of all documents of a block together.
 BLOCK_SHINGLES = 200_000
+#: Members of a large cluster that all others are compared with first.
+PIVOTS = 4
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, COLLECTIONS * MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = "n_shingles long, fingerprint binary, collections array<long>"
@@ -94,8 +99,9 @@ def _links(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> list[tup
     return found
 
 
-def _confirmed(clusters: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (a, b) of rows (cluster, node, text, blocks)."""
+def _confirmed(documents: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) of ``rows`` (cluster, node, block, low, high):
+    each cluster's blocks ``low`` and ``high`` are compared by one task."""
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
@@ -105,15 +111,58 @@ def _confirmed(clusters: DataFrame, percent: int) -> DataFrame:
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": nodes[a], "b": nodes[b]})
 
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
+    texts = documents.select(F.col("doc_id").alias("node"), "text").join(broadcast_if_small(staged(rows, "near-blocks")), "node")
+    return texts.groupBy("cluster", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+
+
+def _with_pivots(large: DataFrame) -> DataFrame:
+    """Rows that compare every block with the pivots of its cluster, block -1."""
+    draws = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("draw"), "node"))["node"] for k in range(PIVOTS)]
+    pivots = large.groupBy("cluster", "blocks").agg(F.array_distinct(F.array(*draws)).alias("pivots"))
+    blocks = F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)
+    copies = pivots.select("cluster", "blocks", F.explode("pivots").alias("node")).select("cluster", "node", F.explode(blocks).alias("high"))
+    own = large.select("cluster", "node", _block("blocks").alias("block"), F.lit(-1).alias("low"), _block("blocks").alias("high"))
+    return own.unionByName(copies.withColumns({"block": F.lit(-1), "low": F.lit(-1)}))
+
+
+def _still_apart(large: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows that compare all blocks of a cluster, but for pairs of blocks whose
+    members ``known`` links connect already."""
+    stars = connected_components(known)
+    labels = stars.toDF("node", "label").union(stars.select("b", "b").distinct())
+    labelled = staged(large.select("cluster", "node", "size").join(labels, "node", "left"), "near-labels")
+    # a connected group that fills a block gets blocks of its own; part 0 holds the rest
+    full = labelled.where("label is not null").groupBy("label").agg(F.sum("size").alias("n")).where(F.col("n") >= BLOCK_SHINGLES)
+    full = staged(full.select("label", F.xxhash64("label").alias("part")), "near-connected")
+    parted = labelled.join(broadcast_if_small(full), "label", "left").select("cluster", "node", "size", F.coalesce("part", F.lit(0)).alias("part"))
+    parts = parted.groupBy("cluster", "part").agg(F.ceil(F.sum("size") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    before = F.sum("blocks").over(Window.partitionBy("cluster").orderBy("part")) - F.col("blocks")
+    parts = staged(parts.withColumn("first", before.cast("int")), "near-parts")
+    others = parts.toDF("cluster", "other_part", "other_blocks", "other_first")
+    pairs = staged(parts.join(others, "cluster").where("part <> other_part or part = 0"), "near-part-pairs")
+    other = F.explode(F.sequence(F.col("other_first"), F.col("other_first") + F.col("other_blocks") - 1))
     return (
-        clusters.withColumn("block", block).withColumn("other", other)
-        .select("cluster", "node", "text", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .groupBy("cluster", "low", "high").applyInArrow(compare, "a long, b long")
+        parted.join(broadcast_if_small(pairs), ["cluster", "part"])
+        .select("cluster", "node", (F.col("first") + _block("blocks")).alias("block"), other.alias("other"))
+        .select("cluster", "node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
 
 
+def _all_links(documents: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links that connect what is linked in clusters (cluster, node, size, blocks)."""
+    one = F.lit(0)
+    rows = members.where("blocks = 1").select("cluster", "node", one.alias("block"), one.alias("low"), one.alias("high"))
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return _confirmed(documents, rows, percent)
+    known = staged(_confirmed(documents, _with_pivots(large), percent), "near-pivot-links")
+    return known.union(_confirmed(documents, rows.unionByName(_still_apart(large, known)), percent))
+
+
 def group_near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest id
     that links lead to, its own included) and kept (whether that is itself).
@@ -137,9 +186,8 @@ def group_near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT)
     members = stars.select(F.col("a").alias("node"), F.col("b").alias("cluster")).union(stars.select("b", "b").distinct())
     members = members.join(sets.select("node", "size"), "node")
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("size") / F.lit(BLOCK_SHINGLES)).alias("blocks"))
-    members = staged(members.join(blocks, "cluster").select("cluster", "node", "blocks"), "near-clusters")
-    texts = documents.select(F.col("doc_id").alias("node"), "text").join(broadcast_if_small(members), "node")
-    linked = connected_components(_confirmed(texts, percent))
+    members = staged(members.join(blocks, "cluster").select("cluster", "node", "size", "blocks"), "near-clusters")
+    linked = connected_components(_all_links(documents, members, percent))
 
     of_set = sets.select("fingerprint", "node").join(
         linked.select(F.col("a").alias("node"), F.col("b").alias("lowest")), "node", "left"

@@ -57,6 +57,32 @@ def test_near_duplicates_match_all_pairs(spark):
     }
 
 
+def test_large_clusters_are_compared_through_pivots(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(300)]
+
+    def copy(words, changes):
+        words = list(words)
+        for k in rng.sample(range(len(words)), changes):
+            words[k] = f"x{rng.random()}"
+        return " ".join(words)
+
+    other = copy(base, 7).split()  # near both groups
+    texts = [copy(base, rng.choice([1, 2, 3, 9])) for _ in range(60)] + [copy(other, rng.choice([1, 2, 9])) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = sorted(map(tuple, near_duplicates.group_near_duplicates(docs).collect()))
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
+    assert sorted(map(tuple, near_duplicates.group_near_duplicates(docs).collect())) == expected
+    assert len({r[2] for r in expected}) > 1
+
+    members = spark.range(90).selectExpr("0L as cluster", "id as node", "296L as size", "14L as blocks")
+    linked = spark.range(1, 90).selectExpr("id as a", "0L as b")
+    assert near_duplicates._still_apart(members, linked).isEmpty()
+    left = near_duplicates._still_apart(members, linked.where("a < 80"))
+    assert left.where("low = high").select("node").distinct().count() == 10
+    assert left.select("node").distinct().count() == 90
+
+
 def test_blocks_of_a_cluster_find_the_same_links():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 60, 100, dtype=np.uint64)
