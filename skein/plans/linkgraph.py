@@ -159,11 +159,11 @@ def _numbered_edges(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
 def pagerank_resumed(spark: SparkSession, root: str, stops: tuple[int, ...] = (7, 18)) -> DataFrame:
     """Runs the 29 rounds as several calls that stop after the rounds in
     ``stops`` and resume from the saved ranks, ending as one uninterrupted run."""
-    edges = stored(parsed_edges(spark, root).select("src", "dst"), "links")
+    edges, vertices = _numbered_edges(spark, root)
     state = scratch_path(spark, "pagerank-resume")
     for stop in stops:
         G.pagerank_ranks(edges, iterations=ITERATIONS, damping=DAMPING, state_dir=state, stop_after=stop)
-    return G.pagerank_ranks(edges, iterations=ITERATIONS, damping=DAMPING, state_dir=state)
+    return G.with_text_ids(G.pagerank_ranks(edges, iterations=ITERATIONS, damping=DAMPING, state_dir=state), vertices)
 
 
 def pagerank_partition_sweep(
