@@ -191,13 +191,15 @@ def link_graph_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("kind") == G.REJECTED_KIND, 1)).alias("rejected_lines"),
         F.count(F.when(F.col("kind") == G.EDGE_KIND, 1)).alias("edges"),
     )
-    distinct = G.distinct_edges(G.accepted_edges(classified))
+    edges = G.accepted_edges(classified)
+    distinct = G.distinct_edges(edges)
     edge_stats = distinct.agg(
         F.count(F.lit(1)).alias("distinct_edges"),
         F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("self_loops"),
     )
-    # per-vertex in/out flags in one aggregation over both ends of each edge
-    ends = distinct.select(
+    # per-vertex in/out flags in one aggregation over both ends of each edge; repeated
+    # edges don't change them, so no task holds distinct edges and vertices at once
+    ends = edges.select(
         F.explode(
             F.array(
                 F.struct(F.col("src").alias("id"), F.lit(1).alias("is_src"), F.lit(0).alias("is_dst")),

@@ -105,3 +105,11 @@ def test_partition_sweep_reports_each_count_with_same_answer(spark, data_root):
     assert all(r["seconds"] > 0 for r in rows)
     assert len({r["top_id"] for r in rows}) == 1
     assert rows[0]["top_rank"] == pytest.approx(rows[1]["top_rank"], rel=1e-9)
+
+
+def test_summary_counts_vertices_without_holding_distinct_edges(spark, data_root):
+    plan = L.link_graph_summary(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    after = plan.split("Generate explode")
+    assert len(after) > 1
+    for part in after[1:]:
+        assert "Aggregate" not in part.split("Relation")[0]
