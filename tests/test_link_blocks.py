@@ -35,3 +35,17 @@ def test_no_links_give_no_ranks(spark):
 def test_resumed_run_accepts_repeated_links(spark, tmp_path):
     G.pagerank_ranks(edges(spark, [(1, 2), (2, 1)]), 4, state_dir=str(tmp_path), stop_after=2)
     assert G.pagerank_ranks(edges(spark, [(1, 2), (2, 1), (1, 2)]), 4, partitions=2, state_dir=str(tmp_path)).count() == 2
+
+
+def test_a_search_sends_each_target_once(spark, monkeypatch):
+    # a chain with links back to its first page, so that the search meets that page in every step
+    chain = [(i, i + 1) for i in range(8)] + [(i, 0) for i in range(1, 9)]
+    packed = B.split_links(B.pack_links(edges(spark, [*chain, (20, 3), (30, 31)]), 2), 2)
+    steps, store = [], B.stored
+    monkeypatch.setattr(B, "stored", lambda df, label: steps.append(store(df, label)) or steps[-1])
+    found = {r.id: (r.ahead, r.behind) for r in B.connected_pages(packed, 4).collect()}
+    assert found == {i: (True, True) for i in range(9)} | {20: (False, True)}
+    sent = lambda way: sum(s.where("other >= 0").agg(F.coalesce(F.sum(F.length(way)), F.lit(0))).first()[0] for s in steps)
+    targets = packed.links.where("kind = 'in'").agg(F.sum(F.length("first"))).first()[0]
+    assert 0 < sent("ahead") <= targets and 0 < sent("behind") <= targets
+    packed.links.unpersist()
