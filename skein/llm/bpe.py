@@ -30,7 +30,7 @@ from skein.sources.tables import load_table
 #: letters, numbers or other signs with at most one space before, then space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Memory that one encoder keeps for words it has met, and token pairs it keeps.
-WORD_CACHE_BYTES, KNOWN_PAIRS = 12 << 20, 50_000
+WORD_CACHE_BYTES, KNOWN_PAIRS = 24 << 20, 200_000
 #: Longer texts are encoded piece by piece.  No word reaches over the place
 #: between a visible character and a single space before another one.
 PIECE_LENGTH = 1 << 18
@@ -84,9 +84,12 @@ class TrieEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self.ids, self.halves, self.joined, self.special = vocabulary
         self.longest = max(map(len, self.ids))
+        # when the newer half of the cache is full, the older one goes; words met again stay
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.known_bytes = 0
-        self.apart: dict[tuple[int, int], bool] = {}
+        # a pair is one number, which takes less memory than a tuple
+        self.apart: dict[int, bool] = {}
         marks = "|".join(regex.escape(s) for s in sorted(self.special, key=len, reverse=True))
         self.marks = regex.compile(f"({marks})") if marks else None
         self.split = regex.compile(WORD_PATTERN).findall
@@ -97,7 +100,7 @@ class TrieEncoder:
         Undoes the merges next to the border, latest first; the tokens would
         have grown together if a merge across the border came before them.
         Of equal merges the left one comes first."""
-        pair, before, result = (left, right), _NEVER, None
+        pair, before, result = left << 32 | right, _NEVER, None
         while result is None:
             if self.joined.get((left, right), _NEVER) < before:
                 result = False
@@ -130,8 +133,8 @@ class TrieEncoder:
                 for start in range(end - 1, max(-1, end - longest - 1), -1):
                     if (token := ids(word[start:end])) is None:
                         continue
-                    if start and (apart := known(pair := (last[start][0], token))) is None:
-                        apart = stay_apart(*pair)
+                    if start and (apart := known(last[start][0] << 32 | token)) is None:
+                        apart = stay_apart(last[start][0], token)
                     if not start or apart:
                         last.append((token, start))
                         break
@@ -144,19 +147,23 @@ class TrieEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of every text."""
         parts = [self._parts(t) for t in texts]
-        new = {w for words in parts for w in words}.difference(self.known)
-        if self.known_bytes > WORD_CACHE_BYTES:
-            self.known.clear()
-            self.known_bytes = 0
-            new = {w for words in parts for w in words}
+        if self.known_bytes > WORD_CACHE_BYTES // 2:
+            self.known, self.older, self.known_bytes = {}, self.known, 0
+        new = set().union(*parts).difference(self.known)
+        for word in new & self.older.keys():
+            self._keep(word, self.older.pop(word))
+            new.remove(word)
         for mark in new & self.special.keys():
-            self.known[mark] = np.array([self.special[mark]], "<u4").tobytes()
+            self._keep(mark, np.array([self.special[mark]], "<u4").tobytes())
         plain = {w.encode(): w for w in new - self.special.keys()}
         for word, packed in self.encode_words(plain):
-            self.known[plain[word]] = packed
-            self.known_bytes += 150 + len(word) + len(packed)
+            self._keep(plain[word], packed)
         return [b"".join(map(self.known.__getitem__, words)) for words in parts]
 
+    def _keep(self, word: str, packed: bytes) -> None:
+        self.known[word] = packed
+        self.known_bytes += 150 + len(word) + len(packed)
+
     def _parts(self, text: str) -> list[str]:
         if self.marks is None or not any(s in text for s in self.special):
             return self.split(text)

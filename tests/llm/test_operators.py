@@ -389,3 +389,16 @@ def test_empty_tables(spark):
     assert decontaminate.clean_documents(table(spark, ODD), items).count() == len(ODD)
     assert private_data.mask_private(empty).count() == repeated_spans.remove_repeats(empty).count() == 0
     assert classifier.train([])[1] == 0
+
+
+def test_words_in_use_stay_known_when_the_cache_is_full(monkeypatch):
+    encoder = bpe.TrieEncoder(bpe.read_vocabulary(bpe.default_tokenizer()))
+    monkeypatch.setattr(bpe, "WORD_CACHE_BYTES", 10_000)
+    encoded, encode_words = [], encoder.encode_words
+    monkeypatch.setattr(encoder, "encode_words", lambda words: encode_words(encoded.extend(words) or words))
+    # the same two words in every text, beside 20 that are new each time
+    texts = ["often used" + "".join(f" new{chr(97 + n % 26)}{chr(97 + n // 26)}{chr(97 + k)}" for k in range(20)) for n in range(50)]
+    packed = [encoder.encode([text])[0] for text in texts]
+    assert encoded.count(b"often") == encoded.count(b" used") == 1 and len(encoder.known) + len(encoder.older) < 150
+    monkeypatch.undo()
+    assert packed == bpe.TrieEncoder(bpe.read_vocabulary(bpe.default_tokenizer())).encode(texts)
