@@ -8,6 +8,8 @@ text) and ``cell_puts`` (seq, row_key, column_name, value).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from skein.functions.text import numeral_value
 from skein.operators import keyed as K
 from skein.operators.tabular import top_k_per_group
 from skein.session import scratch_path
-from skein.sources.storage import written
+from skein.sources.storage import stored, written
 from skein.sources.tables import load_table
 
 CELLS = ("bgram", "year", "match_count", "volume_count")
@@ -68,10 +70,14 @@ def ngram_row_keys(spark: SparkSession, root: str) -> DataFrame:
     return pos.select("source_file", "line_no", F.col("pos").cast("string").alias("row_key"))
 
 
+def _once(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """``use(value)``, with the value worked out once however often it is used there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def whole_number(cell: str) -> F.Column:
     """The value of a cell that holds a whole number, also written like '120.0'; else NULL."""
-    value = numeral_value(F.col(cell))
-    return F.when(F.floor(value) == value, value.try_cast("bigint"))
+    return _once(numeral_value(F.col(cell)), lambda value: F.when(F.floor(value) == value, value.try_cast("bigint")))
 
 
 def word_usage_history(spark: SparkSession, root: str) -> DataFrame:
@@ -100,9 +106,10 @@ def words_of_the_decade(spark: SparkSession, root: str, top: int = 10) -> DataFr
 
     Lines count as in ``word_usage_history``, for the years 1 to 9999.  Growth is
     compared in whole numbers, so that ties don't depend on rounding."""
-    lines = good_lines(spark, root).select("bgram", whole_number("year").alias("year"), whole_number("match_count").alias("n"))
-    decade = (F.col("year") - F.col("year") % 10).cast("int")
-    counts = lines.where("year between 1 and 9999 and n > 0").groupBy("bgram", decade.alias("decade")).agg(F.sum("n").alias("n"))
+    decade = _once(whole_number("year"), lambda year: F.when(year.between(1, 9999), (year - year % 10).cast("int")))
+    lines = good_lines(spark, root).select("bgram", decade.alias("decade"), whole_number("match_count").alias("n"))
+    # read three times below
+    counts = stored(lines.where("decade is not null and n > 0").groupBy("bgram", "decade").agg(F.sum("n").alias("n")), "decade-counts")
     totals = counts.groupBy("decade").agg(F.sum("n").alias("words"))
     earlier = totals.select((F.col("decade") + 10).alias("decade"), F.col("words").alias("words_before"))
     last = Window.partitionBy("bgram").orderBy("decade")

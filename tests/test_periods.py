@@ -8,6 +8,7 @@ from skein.operators import keyed as K
 from skein.operators.activity import active_users, add_active_days
 from skein.operators.tabular import yearly_changes
 from skein.plans import incidents, keyed_table, ratings
+from skein.plans.keyed_table import whole_number
 from tests.oracle import assert_same_rows, duck
 
 QUERIES = {
@@ -53,3 +54,10 @@ def test_changes_redo_and_undo_a_session(spark, sf001, tmp_path):
         end = end.dropna("all", subset=list(keyed_table.CELLS))
         assert got.exceptAll(end).isEmpty() and end.exceptAll(got).isEmpty()
     assert not changes.isEmpty()
+
+
+def test_a_cell_is_read_once_however_often_its_value_is_used(spark, capsys):
+    cells = spark.createDataFrame([(" 120.0 ",), ("1.5",), ("x",), (None,)], "cell string").select(whole_number("cell").alias("n"))
+    cells.explain()
+    assert 0 < capsys.readouterr().out.count("regexp_replace(") <= 2
+    assert [r.n for r in cells.collect()] == [120, None, None, None]
