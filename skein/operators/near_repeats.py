@@ -15,32 +15,51 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.sources.storage import stored
+
 EARTH_METRES = 6_371_000
 _CELL_METRES = 1_000
-_PLACE = ("kind", "latitude", "longitude", "span")
+#: Events on the timelines that one task sorts, about; they fit in its memory.
+_TASK_EVENTS = 1_000_000
+_CELL = ("kind", "span", "cube_x", "cube_y", "cube_z")
+#: All rows of a part of a cell stay in one task from the first comparison on.
+_PLACE = (*_CELL, "part", "latitude", "longitude")
 
 
-def _neighbours(places: DataFrame, metres: float) -> DataFrame:
-    """Pairs of a place and span with every place near it that has events in
-    the same span or the one before (columns near_latitude, near_longitude and
-    near_span).
+def _timelines(events: DataFrame, metres: float) -> DataFrame:
+    """Every place and span with the events near it in the same span or the one
+    before: ``_PLACE``, case, at, and whether the event is the place's ``own``.
 
     Points in space need no care at the poles or the date line.  A place is
-    looked up in its own cube and entered in all cubes within reach."""
+    looked up in its own cube and an event is entered in all cubes within reach.
+    Only events are moved, never the pairs found; a crowded cell has its places
+    dealt into parts, each of which gets all events near the cell."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     point = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    placed = places.select(*_PLACE, *[(v * EARTH_METRES).alias(a) for a, v in point.items()])
+    placed = events.withColumns({a: v * EARTH_METRES for a, v in point.items()})
     cube = lambda metre: F.floor(metre / _CELL_METRES)
-    near = placed.select("kind", *[F.col(c).alias(f"near_{c}") for c in ("latitude", "longitude", "span", "x", "y", "z")])
+    places = placed.groupBy("kind", "span", "latitude", "longitude", *point).agg(F.count("*").alias("events"))
+    places = places.withColumns({f"cube_{a}": cube(F.col(a)) for a in point})
+    cells = stored(places.groupBy(*_CELL).agg((F.count("*").cast("double") * F.sum("events")).alias("size")), "cells")
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, math.ceil((cells.agg(F.sum("size")).first()[0] or 0) / _TASK_EVENTS))
+    crowded = F.broadcast(cells.where(F.col("size") > _TASK_EVENTS).select(*_CELL, F.ceil(F.col("size") / _TASK_EVENTS).cast("int").alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+
+    near = placed.withColumnsRenamed({c: f"near_{c}" for c in ("latitude", "longitude", "span", *point)})
     for axis in point:
-        reach = F.sequence(cube(F.col(f"near_{axis}") - metres), cube(F.col(f"near_{axis}") + metres))
-        near = near.withColumn(f"cube_{axis}", F.explode(reach))
-        placed = placed.withColumn(f"cube_{axis}", cube(F.col(axis)))
+        near = near.withColumn(f"cube_{axis}", F.explode(F.sequence(cube(F.col(f"near_{axis}") - metres), cube(F.col(f"near_{axis}") + metres))))
     near = near.withColumn("span", F.explode(F.array("near_span", F.col("near_span") + 1)))
+    near = near.join(crowded, list(_CELL), "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    places = places.join(crowded, list(_CELL), "left").withColumn("part", F.pmod(F.xxhash64("latitude", "longitude"), parts).cast("int")).drop("parts", "events")
+    keys = [*_CELL, "part"]
     straight = 2 * EARTH_METRES * math.sin(metres / (2 * EARTH_METRES))
     apart = sum((F.col(a) - F.col(f"near_{a}")) ** 2 for a in point)
-    pairs = placed.join(near, ["kind", "span", *[f"cube_{a}" for a in point]]).where(apart <= straight**2)
-    return pairs.select(*_PLACE, "near_latitude", "near_longitude", "near_span")
+    own = F.struct("latitude", "longitude", "span") == F.struct("near_latitude", "near_longitude", "near_span")
+    found = places.repartition(tasks, *keys).join(near.repartition(tasks, *keys), keys).where(apart <= straight**2).select(*_PLACE, "case", "at", own.alias("own"))
+    # a case entered at several places near by at the same time counts once
+    entries = Window.partitionBy(*_PLACE).orderBy("at", "case", F.desc("own"))
+    again = (F.lag("at").over(entries) == F.col("at")) & (F.lag("case").over(entries) == F.col("case"))
+    return found.withColumn("entered", F.coalesce(again, F.lit(False))).where("not entered").drop("entered")
 
 
 def near_repeats(events: DataFrame, metres: float, days: int) -> DataFrame:
@@ -51,13 +70,7 @@ def near_repeats(events: DataFrame, metres: float, days: int) -> DataFrame:
     look_back = days * 86_400_000_000
     at = F.unix_micros("began")
     events = events.select("case", "kind", "latitude", "longitude", at.alias("at"), F.floor(at / look_back).alias("span")).distinct()
-    pairs = _neighbours(events.select(*_PLACE).distinct(), metres)
-    around = events.select("case", "kind", "at", *[F.col(c).alias(f"near_{c}") for c in ("latitude", "longitude", "span")])
-    own = F.struct("latitude", "longitude", "span") == F.struct("near_latitude", "near_longitude", "near_span")
-    timeline = (
-        pairs.join(around, ["kind", "near_latitude", "near_longitude", "near_span"])
-        .groupBy(*_PLACE, "case", "at").agg(F.max(own).alias("own"))
-    )
+    timeline = _timelines(stored(events, "events"), metres)
     # the latest event of another case, seen from each event in order of time
     in_order = Window.partitionBy(*_PLACE).orderBy("at", "case")
     changed = F.when(F.lag("case").over(in_order) != F.col("case"), F.lag("at").over(in_order))

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from skein.operators import near_repeats
 from skein.plans import incidents
 from tests.oracle import assert_same_rows, duck
 
@@ -16,7 +17,15 @@ def test_near_repeats_match_sql(spark, data_root, size):
     assert_same_rows(incidents.near_repeat_incidents(spark, root), duck(root, incidents.NEAR_REPEAT_INCIDENTS_SQL))
 
 
-def test_busy_places_repeated_cases_and_edges_of_the_map(spark, tmp_path):
+def test_pairs_are_not_moved(spark, data_root):
+    plan = incidents.near_repeat_incidents(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    after_comparison = plan[:plan.index("Join")]
+    assert "Window" in after_comparison and "Exchange" not in after_comparison
+
+
+@pytest.mark.parametrize("task_events", [1_000_000, 40])
+def test_busy_places_repeated_cases_and_edges_of_the_map(spark, tmp_path, monkeypatch, task_events):
+    monkeypatch.setattr(near_repeats, "_TASK_EVENTS", task_events)
     rng = random.Random(4)
     day = lambda: dt.datetime(2015, 1, 1) + dt.timedelta(hours=rng.randrange(0, 24 * 45, 6))
     # made-up incidents: one busy place, places around it, the date line, a pole, and cases filed again elsewhere
