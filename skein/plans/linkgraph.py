@@ -94,7 +94,9 @@ def rank_contributions(spark: SparkSession, root: str) -> DataFrame:
 def checked_edges(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Accepted edges (crawl_file, line_no, src, dst), parsed once and stored; the malformed lines go
     to ``out_dir``/quarantine."""
-    lines = stored(classified_lines(spark, root).where(F.col("kind") != G.COMMENT_KIND), "link-lines")
+    lines = classified_lines(spark, root).where(F.col("kind") != G.COMMENT_KIND)
+    # an accepted line is stored as its two ids, not as text besides
+    lines = stored(lines.withColumn("line", F.when(F.col("kind") == G.REJECTED_KIND, F.col("line"))), "link-lines")
     rejected = G.rejected_lines(lines).select("crawl_file", "line_no", "line", "reason")
     rejected.write.parquet(f"{out_dir}/quarantine")
     return G.accepted_edges(lines).select("crawl_file", "line_no", "src", "dst")

@@ -62,6 +62,16 @@ def test_timed_ranks_and_written_report(spark, data_root, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/{name}/quarantine").count() == L.edge_quarantine(spark, root).count()
 
 
+def test_accepted_links_are_stored_without_their_text(spark, data_root, tmp_path, monkeypatch):
+    kept, stored = [], L.stored
+    monkeypatch.setattr(L, "stored", lambda df, label: kept.append(stored(df, label)) or kept[-1])
+    links = L.edge_list_parse(spark, f"{data_root}/sf0.001", str(tmp_path))
+    assert links.count() == kept[0].where("kind = 'edge'").count() > 0
+    assert kept[0].where("kind = 'edge' and line is not null").isEmpty()
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert not rejected.isEmpty() and rejected.where("line is null").isEmpty()
+
+
 def test_resuming_with_other_links_fails(spark, tmp_path):
     edges = lambda *rows: spark.createDataFrame(rows, "src string, dst string")
     G.pagerank_ranks(edges(("a", "b"), ("b", "a")), 4, state_dir=str(tmp_path), stop_after=2)
